@@ -60,7 +60,7 @@ def skew_join(
     on = keys
     if hot:
         # The salt comes from the row's content, so a retried task sends it to the same place.
-        salts = hot.by_rank([2 * count for count in hot.slice_counts], ordinary=1)
+        salts = 2 * hot.slice_count() - 1
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts).cast("int"))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on = [*keys, "_salt"]
@@ -168,12 +168,11 @@ def range_join(points: DataFrame, ranges: DataFrame, *, at: str, start: str, end
     edge_count = edges.count()
     axis = cut_into_shares(edges, [], ["edge"], edge_count, min(edge_count, _MAX_SEGMENTS))
 
-    last_segment = F.lit(max(axis.slice_counts, default=1) - 1)
-    end_segment = F.when(F.isnull(end), last_segment).otherwise(axis.slice_within_key([end]))
-    segments = F.explode(F.sequence(axis.slice_within_key([start]), end_segment))
+    ranges = axis.with_slice(axis.with_slice(ranges, "_first", [start]), "_last", [end])
+    last = F.when(F.isnull(end), sum(axis.slice_counts)).otherwise(F.col("_last"))
     return (
-        points.withColumn("_segment", axis.slice_within_key([at]))
-        .join(ranges.withColumn("_segment", segments), "_segment")
+        axis.with_slice(points, "_segment", [at])
+        .join(ranges.withColumn("_segment", F.explode(F.sequence("_first", last))), "_segment")
         .where((F.col(at) >= F.col(start)) & (F.isnull(end) | (F.col(at) < F.col(end))))
-        .drop("_segment")
+        .drop("_segment", "_first", "_last")
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
 from tillmark.functions.columns import ColumnOrName, as_column
 from tillmark.session import shuffle_partitions
@@ -23,6 +23,7 @@ _MAX_SHARES = 20_000
 _SAMPLED_PER_SHARE = 64
 
 _EXACT_JSON = {
+    "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
@@ -34,7 +35,7 @@ class HotKeys:
 
     Attributes:
         rank: 1 for rows of the hottest key, 2 for the next, and 0 for all ordinary keys.
-        cuts: For a row of a hot key, the sorted positions at which that key is cut.
+        cuts: A sorted constant array of the rank and position at which each later slice starts.
         slice_counts: Into how many slices each hot key is cut, by rank.
         has_hot_ties: Whether a single position holds so many rows that no cut can spread them.
     """
@@ -47,27 +48,27 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slice_counts)
 
-    def by_rank(self, values: Sequence[int], ordinary: int) -> Column:
-        """Pick a row's entry of ``values``, which has one per hot key, or else ``ordinary``."""
-        return F.get(_int_array([ordinary, *values]), self.rank)
+    def slice_count(self) -> Column:
+        """Return into how many slices a row's key is cut; 1 for an ordinary key."""
+        return F.get(F.expr(f"array({', '.join(map(str, (1, *self.slice_counts)))})"), self.rank)
 
-    def slice_within_key(self, position: Sequence[ColumnOrName]) -> Column:
-        """Return the slice of its key, from 0, that a position lies in, by binary search."""
-        if not self:
-            return F.lit(0)
-        target = _as_struct(position)
-        steps = [2**power for power in reversed(range((max(self.slice_counts) - 1).bit_length()))]
-
-        def search(cuts: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                further = passed + step
-                return F.when(F.try_element_at(cuts, further) <= target, further).otherwise(passed)
+    def with_slice(self, rows: DataFrame, name: str, position: Sequence[ColumnOrName]) -> DataFrame:
+        """Add each row's slice: 0 for ordinary keys, and numbered through from 1 for hot ones.
 
-            return F.aggregate(_int_array(steps), F.lit(0), advance)
-
-        # Passing the cuts through a one-element array looks them up once instead of per step.
-        found = F.get(F.transform(F.array(self.cuts), search), 0)
-        return F.when(self.rank > 0, found).otherwise(0)
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        rows = rows.withColumn(name, self.rank)
+        if not self:
+            return rows
+        rows = rows.withColumn("_cuts", self.cuts)
+        target = _as_struct([name, *position]).cast(rows.schema["_cuts"].dataType.elementType)
+        rows = rows.withColumns({"_target": target, "_passed": F.lit(0)})
+        cut_count = sum(self.slice_counts) - len(self.slice_counts)
+        for power in reversed(range(cut_count.bit_length())):
+            further = f"_passed + {2**power}"
+            is_passed = f"{name} > 0 AND try_element_at(_cuts, {further}) <= _target"
+            rows = rows.withColumn("_passed", F.expr(f"if({is_passed}, {further}, _passed)"))
+        return rows.withColumn(name, F.expr(f"{name} + _passed")).drop("_cuts", "_target", "_passed")
 
 
 def find_hot_keys(
@@ -99,10 +100,11 @@ def cut_into_shares(
     per_share = max(1, int(row_count * fraction / shares))
 
     key = _as_struct(keys or [F.lit(0)])
-    sample = rows.select(key.alias("key"), _as_struct(position).alias("position"))
+    sample = rows.where(F.rand(seed=0) < fraction).select(
+        key.alias("key"), _as_struct(position, first=1).alias("position")
+    )
     found = (
-        sample.sample(fraction, seed=0)
-        .groupBy("key")
+        sample.groupBy("key")
         .agg(F.expr("sort_array(collect_list(position)) AS seen"))
         .where(f"size(seen) > {per_share}")
         .selectExpr("*", f"ceil(size(seen) / {per_share}) AS slices")
@@ -113,7 +115,7 @@ def cut_into_shares(
         )
         .select(
             F.to_json("key", _EXACT_JSON).alias("key"),
-            F.to_json("cuts", _EXACT_JSON).alias("cuts"),
+            F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON)).alias("cuts"),
             F.xxhash64("key").alias("fingerprint"),
             "slices",
             "has_ties",
@@ -128,21 +130,20 @@ def cut_into_shares(
     hot_keys = _literal_array([hot.key for hot in found], sample.schema["key"].dataType)
     may_be_hot = F.xxhash64(key).isin([hot.fingerprint for hot in found])
     rank = F.when(may_be_hot, F.array_position(hot_keys, key).cast("int")).otherwise(0)
-    cut_list_type = ArrayType(sample.schema["position"].dataType)
+    cuts = [
+        f'{{"c0":{number},{cut[1:]}' for number, hot in enumerate(found, 1) for cut in hot.cuts
+    ]
+    cut_type = StructType([StructField("c0", IntegerType()), *sample.schema["position"].dataType])
     return HotKeys(
-        rank=rank,
-        cuts=F.get(_literal_array([hot.cuts for hot in found], cut_list_type), rank - 1),
+        rank=rank if keys else F.lit(1),
+        cuts=_literal_array(cuts, cut_type),
         slice_counts=tuple(hot.slices for hot in found),
         has_hot_ties=any(hot.has_ties for hot in found),
     )
 
 
-def _as_struct(values: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*(as_column(value).alias(f"c{index}") for index, value in enumerate(values)))
-
-
-def _int_array(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})")
+def _as_struct(values: Sequence[ColumnOrName], first: int = 0) -> Column:
+    return F.struct(*(as_column(value).alias(f"c{at}") for at, value in enumerate(values, first)))
 
 
 def _literal_array(json_elements: Sequence[str], element_type: DataType) -> Column:

@@ -11,7 +11,6 @@ on. Ordinary keys are one slice and need no summary; without hot keys the plan i
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -236,15 +235,13 @@ def ordered_groups(
     rows = rows.withColumns(computed)
     hot = find_hot_keys(rows, keys, names)
 
-    # Slices of hot keys are numbered through from 0; every ordinary key has the one slice -1.
-    first_slice = hot.by_rank(list(accumulate(hot.slice_counts, initial=0))[:-1], ordinary=-1)
     if deduplicate and hot.has_hot_ties:
         rows, deduplicate = rows.distinct(), False
-    rows = rows.withColumn(_SLICE, first_slice + hot.slice_within_key(names))
-    if not keys:
-        rows = rows.repartitionById(sum(hot.slice_counts) or 1, _SLICE)
+    rows = hot.with_slice(rows, _SLICE, names)
+    if hot and not keys:
+        rows = rows.repartitionById(sum(hot.slice_counts) + 1, _SLICE)
     elif deduplicate:
-        rows = rows.repartition(*keys, *([_SLICE] if hot else []))
+        rows = rows.repartition(*keys, _SLICE) if hot or not keys else rows.repartition(*keys)
     if deduplicate:
         rows = rows.distinct()
     return OrderedGroups(rows, keys, names, hot, [_SLICE, *computed])

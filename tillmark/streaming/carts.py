@@ -44,7 +44,7 @@ def advance_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _summarize_stretches(events: DataFrame) -> DataFrame:
-    stretch = find_hot_keys(events, ["shopper_id"], _ORDER).slice_within_key(_ORDER)
+    hot = find_hot_keys(events, ["shopper_id"], _ORDER)
     so_far = (
         Window.partitionBy("shopper_id", "stretch")
         .orderBy(_ORDER)
@@ -53,7 +53,7 @@ def _summarize_stretches(events: DataFrame) -> DataFrame:
     added = F.sum(F.expr("if(event_type = 'cart', coalesce(amount_cents, 0), 0)")).over(so_far)
     bought = F.last(F.expr("if(event_type = 'purchase', added, NULL)"), True).over(so_far)
     return (
-        events.withColumn("stretch", stretch)
+        hot.with_slice(events, "stretch", _ORDER)
         .withColumns({"added": added, "step": F.count("*").over(so_far)})
         .withColumn("bought", bought)
         .groupBy("shopper_id", "stretch")

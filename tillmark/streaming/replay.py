@@ -16,10 +16,17 @@ from tillmark.sources.loads import MIN_LOADS, plan_loads
 from tillmark.sources.versions import VersionedFolder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_REPLAY_SETTINGS = {
+    # The next load follows at once and releases old state, so no batch is spent on that alone.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A hot key then sends sessions through the shuffle, not events.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 _HEAP_STATE_ROWS_PER_TASK = 100_000
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted folder renames atomically, so the default manager's shell calls per file are not needed.
 _MOUNTED_CHECKPOINTS = {
@@ -27,10 +34,7 @@ _MOUNTED_CHECKPOINTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
-# Sessions are merged before their shuffle too, so that a hot key sends sessions, not events.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_ATOMIC_MOVES = ("file", "hdfs")
 
 
 def end_of_stream() -> Column:
@@ -42,8 +46,8 @@ class Replay:
     """A table, cut by its ``arrival`` column and fed to one streaming query.
 
     Loads wait in ``<folder>/waiting`` and are moved one at a time to ``<folder>/inbox``, which
-    ``stream`` reads. The query catches up after each move and is stopped during it, so it never
-    sees half a load. Running again with the same folder goes on where the last run stopped.
+    ``stream`` reads. Where a folder does not move all at once, as on object stores, the query is
+    stopped during each move. Running again with the same folder goes on where the last run ended.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: str, min_loads: int = MIN_LOADS):
@@ -73,47 +77,51 @@ class Replay:
 
     def _run(self, writer: DataStreamWriter, close: bool) -> None:
         waiting = self._stage(close)
-        loads = [name for name in folders.child_names(self.spark, waiting) if "=" in name]
-        for load in loads[:-1]:
-            self._deliver(f"{waiting}/{load}")
-            self._catch_up(writer, flush=False)
-        for load in loads[-1:]:
-            self._deliver(f"{waiting}/{load}")
-        self._catch_up(writer, flush=close)
+        names = [name for name in folders.child_names(self.spark, waiting) if "=" in name]
+        loads = [f"{waiting}/{name}" for name in sorted(names, key=len)]
+        with session_settings(self.spark, self._default_settings()):
+            if not loads or folders.scheme(self.spark, self.folder) in _ATOMIC_MOVES:
+                self._feed(writer, loads)
+            else:
+                for load in loads:
+                    self._feed(writer, [load])
 
     def _stage(self, close: bool) -> str:
         """Write the loads, unless an earlier run did, and return their folder."""
         waiting = VersionedFolder(self.spark, f"{self.folder}/waiting")
         if staged := waiting.current():
             return staged.path
-        rows = self.rows
+        rows = self.rows.withColumn("load", self.plan.load_number())
         if close:
-            last_row = self.spark.range(1, numPartitions=1).select(end_of_stream())
-            rows = rows.unionByName(last_row.toDF(self.arrival), allowMissingColumns=True)
-        number = F.least(self.plan.load_number(), F.lit(self.plan.count - 1))
-        numbered = rows.withColumn("load", F.lpad(number.cast("string"), 9, "0"))
+            # One row in the last load moves the watermark; a load after it lets that take effect.
+            numbers = self.spark.range(self.plan.count - 1, self.plan.count + 1, numPartitions=1)
+            endings = numbers.select(end_of_stream(), "id").toDF(self.arrival, "load")
+            rows = rows.unionByName(endings, allowMissingColumns=True)
         with waiting.publishing() as path:
-            numbered.write.partitionBy("load").parquet(path)
+            rows.write.partitionBy("load").parquet(path)
         return path
 
+    def _feed(self, writer: DataStreamWriter, loads: list[str]) -> None:
+        """Run the query over ``loads``, of which the first is delivered before it starts."""
+        for load in loads[:1]:
+            self._deliver(load)
+        query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        try:
+            query.processAllAvailable()
+            for load in loads[1:]:
+                self._deliver(load)
+                query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"the stream in {self.folder} was stopped; run again to resume")
+        finally:
+            query.stop()
+
     def _deliver(self, load: str) -> None:
         folders.move(self.spark, load, f"{self.inbox}/{uuid4().hex}")
 
-    def _catch_up(self, writer: DataStreamWriter, flush: bool) -> None:
-        """Process the inbox. ``flush`` adds a batch without data, to act on the last watermark."""
-        settings = self._default_settings()
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(flush).lower()
-        with session_settings(self.spark, settings):
-            writer.trigger(availableNow=True)
-            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
-
     def _default_settings(self) -> dict[str, str]:
         """Return settings that suit this table and folder, except those the session has chosen."""
-        settings = dict(_MERGE_SESSIONS_EARLY)
+        settings = dict(_REPLAY_SETTINGS)
         if self.plan.row_count > _HEAP_STATE_ROWS_PER_TASK * shuffle_partitions(self.spark):
             settings |= _STATE_ON_DISK
         if folders.scheme(self.spark, self.folder) == "file":
