@@ -91,7 +91,8 @@ def write_awkward_shop(folder: Path, seed: int = 0) -> None:
 
 def _events(dice: _Dice) -> list[dict]:
     bound = timedelta(hours=2)
-    delays = [bound, bound, bound + MICRO, -MICRO, timedelta(days=2), timedelta(days=-400)]
+    delays = [bound, bound, bound + MICRO, -MICRO, timedelta(days=2)]
+    wrong_clocks = [None, datetime(1969, 12, 31), datetime(2031, 1, 1)]
     rows = []
     for event_id in range(-10, 2500):
         happened = dice.mostly(dice.moment(3), [START + timedelta(hours=26, minutes=30)])
@@ -102,7 +103,7 @@ def _events(dice: _Dice) -> list[dict]:
             {
                 "event_id": event_id,
                 "received_ts": happened + dice.mostly(bound * dice.randrange(4) / 4, delays),
-                "event_ts": dice.choices([happened, None, datetime(1969, 12, 31)], [30, 1, 1])[0],
+                "event_ts": dice.choices([happened, *wrong_clocks], [30, 1, 1, 1])[0],
                 "shopper_id": shopper_id,
                 "device_id": dice.mostly(home + dice.randrange(2), [None, home]),
                 "event_type": dice.mostly(kind, [None, "CART", "view ", ""]),

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.expected import expected_sql
+from tillmark.session import session_settings
 from tillmark.sources.tables import SCHEMAS
 
 
@@ -27,6 +28,12 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan with its scans described in full."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tillmark.catalog import all_jobs
 from tillmark.expected import expected_sql
 
@@ -20,7 +20,7 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward_shop, at_scale, na
     result = JOBS[name](spark, awkward_shop)
     assert_matches_sql(result, JOBS[name], awkward_shop)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan

@@ -23,7 +23,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    is_object = F.col(text).rlike(r"\A[ \t\r\n]*+\{")
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     return rows.withColumn(name, F.when(is_object, F.try_parse_json(sealed))).withColumn(
         name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
     )

@@ -1,6 +1,7 @@
 """Exact aggregates that never gather a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,38 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
 
 
+def count_distinct_ids(
+    rows: DataFrame, keys: Sequence[str], counts: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Count per key the different values of several integer columns, or tuples of them, exactly.
+
+    A tuple with a null in it is skipped. Every 64 neighbouring ids travel as the bits of one
+    number, so ids that are handed out in sequence shrink the shuffle up to 64 times. They are
+    shuffled together with their key, which spreads a hot key over all tasks.
+    """
+    prefix_length = max(map(len, counts.values())) - 1
+    prefix = [f"_id_{place}" for place in range(prefix_length)]
+    tuples = (
+        [str(number), *["0L"] * (prefix_length + 1 - len(ids)), *(f"bigint(`{id_}`)" for id_ in ids)]
+        for number, ids in enumerate(counts.values())
+    )
+    stacked = F.stack(F.lit(len(counts)), *map(F.expr, chain.from_iterable(tuples)))
+    totals = (
+        F.expr(f"sum(if(_count_no = {number}, bit_count(_bits), 0))").alias(name)
+        for number, name in enumerate(counts)
+    )
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in [*prefix, "_id"])
+    # Incomplete tuples of the first count stay, without a bit, so that no key is lost.
+    return (
+        rows.select(*keys, stacked.alias("_count_no", *prefix, "_id"))
+        .where(f"_count_no = 0 OR {is_complete}")
+        .groupBy(*keys, "_count_no", *prefix, F.shiftright("_id", 6))
+        .agg(F.expr(f"bit_or(if({is_complete}, shiftleft(1L, int(_id & 63)), 0)) AS _bits"))
+        .groupBy(*keys)
+        .agg(*totals)
+    )
+
+
 def varies(value: str) -> Column:
     """Tell whether a group has different values; a computed variance may miss zero slightly."""
     return F.min(value) < F.max(value)

@@ -1,22 +1,23 @@
 """Hierarchies and connected components of any depth, in a logarithmic number of passes.
 
-Every pass ends in a table in the shared folder, so a lost executor costs at most that pass. The
-joins are between such stored tables, which lets adaptive execution split the rows of a hub.
+Every pass ends in a table in the shared folder, so a lost executor costs at most that pass, and
+the rows of a hub are salted before they are joined.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.sources.scratch import materialize
-
-# Following a pointer three more times per pass multiplies its reach by four.
-_HOPS_PER_PASS = 3
+from tillmark.operators.joins import fits_broadcast, skew_join
+from tillmark.sources.scratch import discard, materialize
 
 
 def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` from every ``node``; return ``node``, ``root_id`` and ``depth``.
 
     A root has a null or unknown parent. Both results are null for nodes in or leading into a loop.
+    Every node points some way up its chain, and each pass adds the pointer found at that target.
     """
     pointers = materialize(
         _known_parents(rows, node, parent).selectExpr(
@@ -31,14 +32,14 @@ def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
     while reach == 1 or not pointers.where(f"at_root AND depth = {reach - 1}").isEmpty():
         onward = pointers.toDF("target", "next_target", "next_depth", "at_root")
         moving = pointers.where("NOT at_root")
-        for _ in range(_HOPS_PER_PASS):
-            moving = (
-                moving.drop("at_root")
-                .join(onward, "target")
-                .selectExpr("node", "next_target AS target", "depth + next_depth AS depth", "at_root")
+        # Without a shuffle further hops are nearly free, and save passes.
+        hops = 3 if fits_broadcast(onward) else 1
+        for _ in range(hops):
+            moving = skew_join(moving.drop("at_root"), onward, ["target"]).selectExpr(
+                "node", "next_target AS target", "depth + next_depth AS depth", "at_root"
             )
-        pointers = materialize(pointers.where("at_root").unionByName(moving))
-        reach *= _HOPS_PER_PASS + 1
+        pointers = _replace(pointers, pointers.where("at_root").unionByName(moving))
+        reach *= hops + 1
     return pointers.select(
         F.col("node").alias(node),
         F.expr("if(at_root, target, NULL) AS root_id"),
@@ -64,7 +65,7 @@ def ancestors(rows: DataFrame, node: str, parent: str) -> DataFrame:
             .selectExpr("node", "ancestor", f"distance + {reach} AS distance")
         )
         merged = pairs.unionByName(beyond).groupBy("node", "ancestor")
-        pairs = materialize(merged.agg(F.min("distance").alias("distance")))
+        pairs = _replace(pairs, merged.agg(F.min("distance").alias("distance")))
         reach *= 2
     return pairs.toDF(node, "ancestor_id", "distance")
 
@@ -76,40 +77,44 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataF
     keeps only the edges between different leaders, so the graph shrinks by a constant factor and
     the work of all passes together stays proportional to the number of edges.
     """
-    edges = _distinct_edges(edges)
+    edges = materialize(_distinct_edges(edges))
     merges = []
     while not edges.isEmpty():
         leaders = _choose_leaders(edges)
         merges.append(leaders)
-        edges = _distinct_edges(
-            edges.join(leaders.toDF("low", "a"), "low")
-            .join(leaders.toDF("high", "b"), "high")
-            .select("a", "b")
-        )
+        low_moved = skew_join(edges, leaders.toDF("low", "a"), ["low"])
+        both_moved = skew_join(low_moved, leaders.toDF("high", "b"), ["high"], like=edges)
+        edges = _replace(edges, _distinct_edges(both_moved.select("a", "b")))
+    if not merges:
+        return nodes.withColumn("component", F.col(node))
 
     # Later passes are smaller, so their merges are applied to each other first.
-    labels = nodes.withColumn("component", F.col(node))
-    merges = [labels, *(leaders.toDF("node", "component") for leaders in merges)]
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = (
-            earlier.join(labels.toDF("component", "_final"), "component", "left")
-            .withColumn("component", F.coalesce("_final", "component"))
-            .select(earlier.columns)
+    final = merges[-1]
+    for later, earlier in pairwise(reversed(merges)):
+        onward = final.toDF("leader", "last")
+        final = skew_join(earlier, onward, ["leader"], "left", right_bound=later).selectExpr(
+            "node", "coalesce(last, leader) AS leader"
         )
-    return labels
+    labelled = nodes.join(final.toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def _replace(table: DataFrame, successor: DataFrame) -> DataFrame:
+    stored = materialize(successor)
+    discard(table)
+    return stored
 
 
 def _known_parents(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """Return ``node`` and ``parent``, with null for a parent that is not itself a node."""
     links = rows.select(node, parent).toDF("node", "named")
-    known = rows.select(F.col(node).alias("parent"))
-    return links.join(known, F.expr("named = parent"), "left").drop("named")
+    known = rows.select(node, node).toDF("named", "parent")
+    return skew_join(links, known, ["named"], "left").drop("named")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     between_two = edges.toDF("a", "b").where("a <> b")
-    return materialize(between_two.selectExpr("least(a, b) low", "greatest(a, b) high").distinct())
+    return between_two.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct()
 
 
 def _choose_leaders(edges: DataFrame) -> DataFrame:
@@ -124,4 +129,5 @@ def _choose_leaders(edges: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("min_by(best, xxhash64(best)) AS via"))
     )
-    return materialize(steps.join(steps.toDF("via", "leader"), "via").select("node", "leader"))
+    leaders = skew_join(steps, steps.toDF("via", "leader"), ["via"])
+    return _replace(steps, leaders.select("node", "leader"))

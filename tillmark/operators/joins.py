@@ -10,15 +10,19 @@ from tillmark.functions import times
 from tillmark.functions.numbers import quotient
 from tillmark.operators import windows
 from tillmark.operators.skew import HotKeys, cut_into_shares, find_hot_keys
+from tillmark.sources.scratch import materialize
 
 _MAX_SEGMENTS = 1_024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Tell whether ``copies`` times the planner's size for ``rows`` is within the broadcast limit.
+
+    The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    return int(str(size)) * copies <= limit
 
 
 def find_hot_join_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -33,11 +37,12 @@ def skew_join(
     how: str = "inner",
     *,
     like: DataFrame | HotKeys | None = None,
+    right_bound: DataFrame | None = None,
     deduplicate: bool = False,
 ) -> DataFrame:
     """Return ``left.join(right, keys, how)`` with the hot keys of ``left`` spread over tasks.
 
-    A small ``right`` is left for Spark to broadcast. Otherwise the rows of each hot key, null
+    A ``right`` that fits the limit is broadcast. Otherwise the rows of each hot key, null
     included, get one of several salts, and only that key's ``right`` rows are repeated per salt.
     Unlike adaptive skew handling, this also covers full joins and joins with an aggregate.
 
@@ -45,12 +50,14 @@ def skew_join(
         how: ``inner``, ``left``, ``right``, ``full``, ``left_semi`` or ``left_anti``.
         like: Stands in for ``left`` when looking for hot keys: a table that is cheaper to scan and
             has about the same keys, or an earlier result of :func:`find_hot_join_keys`.
+        right_bound: A stored table at least as large as ``right``, whose size is checked instead.
+            The planner cannot size the result of a join.
         deduplicate: Count identical ``left`` rows once, in the join's own shuffle.
     """
     keys = list(keys)
     keeps_right = how in ("right", "full")
-    if not keeps_right and fits_broadcast(right):
-        return (left.distinct() if deduplicate else left).join(right, keys, how)
+    if not keeps_right and fits_broadcast(right if right_bound is None else right_bound):
+        return (left.distinct() if deduplicate else left).join(F.broadcast(right), keys, how)
 
     like = left if like is None else like
     hot = like if isinstance(like, HotKeys) else find_hot_join_keys(like, keys)
@@ -160,19 +167,26 @@ def range_join(points: DataFrame, ranges: DataFrame, *, at: str, start: str, end
     """Pair each point with every range that has ``start <= at < end``; a null end is open.
 
     The ranges' own end points cut the axis into segments, and the sides are joined on the segment.
-    That makes it an equi-join, which Spark broadcasts while ``ranges`` is small and shuffles, with
-    adaptive skew handling, beyond that. Filter the result to add further conditions.
+    That makes it an equi-join: a broadcast while the ranges fit even if each spans every segment,
+    and a salted shuffle beyond that. Filter the result to add further conditions.
     """
     ranges = ranges.where(F.coalesce(F.col(start) < F.col(end), F.isnotnull(start)))
     edges = ranges.select(F.explode(F.array(start, end)).alias("edge")).dropna()
     edge_count = edges.count()
     axis = cut_into_shares(edges, [], ["edge"], edge_count, min(edge_count, _MAX_SEGMENTS))
 
-    ranges = axis.with_slice(axis.with_slice(ranges, "_first", [start]), "_last", [end])
-    last = F.when(F.isnull(end), sum(axis.slice_counts)).otherwise(F.col("_last"))
-    return (
-        axis.with_slice(points, "_segment", [at])
-        .join(ranges.withColumn("_segment", F.explode(F.sequence("_first", last))), "_segment")
-        .where((F.col(at) >= F.col(start)) & (F.isnull(end) | (F.col(at) < F.col(end))))
-        .drop("_segment", "_first", "_last")
+    segment_count = sum(axis.slice_counts)
+    last = F.when(F.isnull(end), segment_count).otherwise(F.col("_last"))
+    pieces = (
+        axis.with_slice(axis.with_slice(ranges, "_first", [start]), "_last", [end])
+        .withColumn("_segment", F.explode(F.sequence("_first", last)))
+        .drop("_first", "_last")
     )
+    points = axis.with_slice(points, "_segment", [at])
+    if fits_broadcast(ranges, copies=max(segment_count, 1)):
+        candidates = points.join(F.broadcast(pieces), "_segment")
+    else:
+        # Stored, because the planner does not see that exploding has made the table larger.
+        candidates = skew_join(points, materialize(pieces), ["_segment"])
+    contains = (F.col(at) >= F.col(start)) & (F.isnull(end) | (F.col(at) < F.col(end)))
+    return candidates.where(contains).drop("_segment")

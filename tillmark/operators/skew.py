@@ -8,12 +8,13 @@ spread: whatever it says, every row is processed and the result is the same.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
 from tillmark.functions.columns import ColumnOrName, as_column
 from tillmark.session import shuffle_partitions
+from tillmark.sources.formats import MICROSECOND_TIMES
 
 MIN_SHARE_ROWS_SETTING = "spark.tillmark.minShareRows"
 _DEFAULT_MIN_SHARE_ROWS = 5_000
@@ -22,27 +23,22 @@ _DEFAULT_MIN_SHARE_ROWS = 5_000
 _MAX_SHARES = 20_000
 _SAMPLED_PER_SHARE = 64
 
-_EXACT_JSON = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-}
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, as expressions that any row can evaluate by itself.
+    """The hot keys of a table, in a form that any row can evaluate by itself.
 
     Attributes:
         rank: 1 for rows of the hottest key, 2 for the next, and 0 for all ordinary keys.
-        cuts: A sorted constant array of the rank and position at which each later slice starts.
         slice_counts: Into how many slices each hot key is cut, by rank.
+        cuts: In ascending order, the rank and position of every cut, as JSON of ``cut_type``.
         has_hot_ties: Whether a single position holds so many rows that no cut can spread them.
     """
 
     rank: Column = field(default_factory=lambda: F.lit(0))
-    cuts: Column | None = None
-    slice_counts: tuple[int, ...] = ()
+    slice_counts: Sequence[int] = ()
+    cuts: Sequence[str] = ()
+    cut_type: StructType | None = None
     has_hot_ties: bool = False
 
     def __bool__(self) -> bool:
@@ -56,19 +52,22 @@ class HotKeys:
         """Add each row's slice: 0 for ordinary keys, and numbered through from 1 for hot ones.
 
         This is a binary search with one projection per step, which keeps it in generated code.
+        Each step finds one more bit of the number of cuts at or before the row.
         """
         rows = rows.withColumn(name, self.rank)
         if not self:
             return rows
-        rows = rows.withColumn("_cuts", self.cuts)
-        target = _as_struct([name, *position]).cast(rows.schema["_cuts"].dataType.elementType)
+        target = F.struct(name, *position).cast(self.cut_type)
         rows = rows.withColumns({"_target": target, "_passed": F.lit(0)})
-        cut_count = sum(self.slice_counts) - len(self.slice_counts)
-        for power in reversed(range(cut_count.bit_length())):
-            further = f"_passed + {2**power}"
-            is_passed = f"{name} > 0 AND try_element_at(_cuts, {further}) <= _target"
-            rows = rows.withColumn("_passed", F.expr(f"if({is_passed}, {further}, _passed)"))
-        return rows.withColumn(name, F.expr(f"{name} + _passed")).drop("_cuts", "_target", "_passed")
+        is_passed = f"{name} > 0 AND get(_cuts, _passed) <= _target"
+        next_bit = F.expr(f"2 * _passed + if({is_passed}, 1, 0)")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            level = _literal_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.cut_type)
+            rows = rows.withColumn("_cuts", level).withColumn("_passed", next_bit)
+
+        # Filters stop at an explode. Pushed further, one on the slice would double with every step.
+        found = F.expr(f"explode(array({name} + _passed))")
+        return rows.withColumn(name, found).drop("_cuts", "_target", "_passed")
 
 
 def find_hot_keys(
@@ -96,56 +95,57 @@ def cut_into_shares(
     """Do the work of :func:`find_hot_keys` for a known row count and number of shares."""
     if shares < 2:
         return HotKeys()
-    fraction = min(1.0, shares * _SAMPLED_PER_SHARE / row_count)
-    per_share = max(1, int(row_count * fraction / shares))
-
+    sample_size = min(row_count, shares * _SAMPLED_PER_SHARE)
     key = _as_struct(keys or [F.lit(0)])
-    sample = rows.where(F.rand(seed=0) < fraction).select(
-        key.alias("key"), _as_struct(position, first=1).alias("position")
-    )
-    found = (
-        sample.groupBy("key")
-        .agg(F.expr("sort_array(collect_list(position)) AS seen"))
-        .where(f"size(seen) > {per_share}")
-        .selectExpr("*", f"ceil(size(seen) / {per_share}) AS slices")
-        .selectExpr(
-            "*",
-            "transform(sequence(1, slices - 1), n -> seen[int(n * size(seen) div slices)]) AS cuts",
-            f"size(filter(seen, (at, i) -> at = get(seen, i + {per_share}))) > 0 AS has_ties",
-        )
-        .select(
-            F.to_json("key", _EXACT_JSON).alias("key"),
-            F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON)).alias("cuts"),
-            F.xxhash64("key").alias("fingerprint"),
-            "slices",
-            "has_ties",
-        )
-        .collect()
-    )
+    sample = rows.where(f"rand(0) < {sample_size} / {row_count}").select(key, _as_struct(position))
+    found = _cut_sample(sample.toDF("key", "position"), per_share=max(1, sample_size // shares))
     if not found:
         return HotKeys()
-    found.sort(key=lambda hot: (-hot.slices, hot.key))
 
     # The fingerprints are a constant-time test that spares ordinary rows the search of the list.
-    hot_keys = _literal_array([hot.key for hot in found], sample.schema["key"].dataType)
+    key_type, position_type = (column.dataType for column in sample.schema)
+    hot_keys = _literal_array([hot.key for hot in found], key_type)
     may_be_hot = F.xxhash64(key).isin([hot.fingerprint for hot in found])
     rank = F.when(may_be_hot, F.array_position(hot_keys, key).cast("int")).otherwise(0)
-    cuts = [
-        f'{{"c0":{number},{cut[1:]}' for number, hot in enumerate(found, 1) for cut in hot.cuts
-    ]
-    cut_type = StructType([StructField("c0", IntegerType()), *sample.schema["position"].dataType])
     return HotKeys(
         rank=rank if keys else F.lit(1),
-        cuts=_literal_array(cuts, cut_type),
-        slice_counts=tuple(hot.slices for hot in found),
+        slice_counts=[len(hot.cuts) + 1 for hot in found],
+        cuts=[
+            cut.replace("{", f'{{"rank":{number},', 1)
+            for number, hot in enumerate(found, start=1)
+            for cut in hot.cuts
+        ],
+        cut_type=StructType([StructField("rank", IntegerType()), *position_type.toNullable()]),
         has_hot_ties=any(hot.has_ties for hot in found),
     )
 
 
-def _as_struct(values: Sequence[ColumnOrName], first: int = 0) -> Column:
-    return F.struct(*(as_column(value).alias(f"c{at}") for at, value in enumerate(values, first)))
+def _cut_sample(sample: DataFrame, per_share: int) -> list[Row]:
+    """Return the keys with over ``per_share`` sampled rows, hottest first, with even cuts."""
+    as_json = {**MICROSECOND_TIMES, "ignoreNullFields": "false"}
+    cuts = F.expr("transform(sequence(1, slices - 1), n -> seen[int(n * size(seen) div slices)])")
+    has_ties = f"size(filter(seen, (at, i) -> at = get(seen, i + {per_share}))) > 0"
+    found = (
+        sample.groupBy("key")
+        .agg(F.expr("sort_array(collect_list(position)) AS seen"))
+        .selectExpr("*", f"ceil(size(seen) / {per_share}) AS slices")
+        .where("slices > 1")
+        .select(
+            F.to_json("key", as_json),
+            F.xxhash64("key"),
+            F.transform(cuts, lambda cut: F.to_json(cut, as_json)),
+            F.expr(has_ties),
+        )
+        .toDF("key", "fingerprint", "cuts", "has_ties")
+    )
+    return sorted(found.collect(), key=lambda hot: (-len(hot.cuts), hot.key))
+
+
+def _as_struct(values: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(as_column(value).alias(f"c{index}") for index, value in enumerate(values)))
 
 
 def _literal_array(json_elements: Sequence[str], element_type: DataType) -> Column:
     """Return an array that the optimizer folds into a constant, whatever its element type."""
-    return F.from_json(F.lit(f"[{','.join(json_elements)}]"), ArrayType(element_type), _EXACT_JSON)
+    text = F.lit(f"[{','.join(json_elements)}]")
+    return F.from_json(text, ArrayType(element_type), MICROSECOND_TIMES)

@@ -9,7 +9,7 @@ on. Ordinary keys are one slice and need no summary; without hot keys the plan i
     groups.with_columns(spent=running(SUM, "amount_cents"), before=lag("event_type")).rows
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -183,11 +183,9 @@ class OrderedGroups:
 
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one new column per window function."""
+        window = _windows([*self.keys, _SLICE], self.order, functions.values())
         rows = self.sliced.withColumns(
-            {
-                name: function.within(_window([*self.keys, _SLICE], self.order, function))
-                for name, function in functions.items()
-            }
+            {name: each.within(window[each.is_backward]) for name, each in functions.items()}
         )
         values = {name: F.col(name) for name in functions}
         if self.hot:
@@ -211,10 +209,9 @@ class OrderedGroups:
             function.summarize(F.col(name), position).alias(name)
             for name, function in functions.items()
         )
+        window = _windows(self.keys, [_SLICE], functions.values())
         carried = (
-            function.carry(F.col(name), _window(self.keys, [_SLICE], function)).alias(
-                f"_carried_{name}"
-            )
+            function.carry(F.col(name), window[function.is_backward]).alias(f"_carried_{name}")
             for name, function in functions.items()
         )
         slices = rows.where(self.hot.rank > 0).groupBy(*self.keys, _SLICE).agg(*summaries)
@@ -247,6 +244,12 @@ def ordered_groups(
     return OrderedGroups(rows, keys, names, hot, [_SLICE, *computed])
 
 
-def _window(keys: Sequence[str], order: Sequence[str], function: WindowFunction) -> WindowSpec:
-    direction = F.desc if function.is_backward else F.asc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order))
+def _windows(
+    keys: Sequence[str], order: Sequence[str], functions: Iterable[WindowFunction]
+) -> dict[bool, WindowSpec]:
+    """Return the windows that ``functions`` need, by whether they run backward."""
+    partition = Window.partitionBy(*keys)
+    return {
+        is_backward: partition.orderBy(*map(F.desc if is_backward else str, order))
+        for is_backward in {function.is_backward for function in functions}
+    }

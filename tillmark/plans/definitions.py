@@ -11,14 +11,16 @@ def is_cancelled() -> Column:
     return F.expr("status <=> 'cancelled'")
 
 
-def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each line with a price and a positive quantity once, with its ``revenue_cents``."""
-    return (
-        read_table(spark, data_dir, "purchase_lines")
-        .where("quantity > 0 AND unit_cents IS NOT NULL")
-        .distinct()
-        .withColumn("revenue_cents", F.expr("quantity * unit_cents"))
-    )
+def sold_lines(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> DataFrame:
+    """Return the lines with a price and a positive quantity, with their ``revenue_cents``.
+
+    Turn off ``deduplicate`` where a later shuffle removes the repeated lines anyway.
+    """
+    lines = read_table(spark, data_dir, "purchase_lines")
+    lines = lines.where("quantity > 0 AND unit_cents IS NOT NULL")
+    if deduplicate:
+        lines = lines.distinct()
+    return lines.withColumn("revenue_cents", F.expr("quantity * unit_cents"))
 
 
 def account_changes(change_log: DataFrame) -> DataFrame:

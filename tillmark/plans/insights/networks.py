@@ -54,16 +54,15 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sightings = read_table(spark, data_dir, "shop_events", "shopper_id", "device_id")
     links = materialize(sightings.where("shopper_id IS NOT NULL").distinct())
-    devices = materialize(
-        links.where("device_id IS NOT NULL").groupBy("device_id").agg(F.expr("min(shopper_id) owner"))
-    )
+    uses = links.where("device_id IS NOT NULL")
+    devices = materialize(uses.groupBy("device_id").agg(F.min("shopper_id").alias("owner")))
     shoppers = (
         links.selectExpr("shopper_id", "0 AS devices")
         .union(devices.selectExpr("owner", "1"))
         .groupBy("shopper_id")
         .agg(F.sum("devices").alias("devices"))
     )
-    edges = links.join(devices, "device_id").select("shopper_id", "owner")
+    edges = skew_join(uses, devices, ["device_id"]).select("shopper_id", "owner")
     members = materialize(connected_components(shoppers, edges, "shopper_id"))
     clusters = members.groupBy("component").agg(
         F.min("shopper_id").alias("cluster_id"),

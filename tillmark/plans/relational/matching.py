@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.times import micros_between
 from tillmark.operators.joins import asof_join, interval_join, range_join, skew_join
 from tillmark.plans.definitions import is_cancelled
-from tillmark.sources.tables import read_table
+from tillmark.sources.tables import ROW_IN_FILE, read_table
 
 
 def purchases_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +16,7 @@ def purchases_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = read_table(
         spark, data_dir, "purchases", "purchase_id", "order_ref", "true AS has_purchase"
     )
-    # The place in the file makes copies of a line differ, so that even those can be spread.
-    lines = read_table(spark, data_dir, "purchase_lines", "*", "_metadata.row_index")
+    lines = read_table(spark, data_dir, "purchase_lines", "*", ROW_IN_FILE)
     side = (
         F.when(F.isnull("has_purchase"), "line_only")
         .when(F.isnull("line_no"), "purchase_only")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import finite, hundredths
-from tillmark.sources.tables import read_table
+from tillmark.operators.joins import skew_join
+from tillmark.sources.tables import ROW_IN_FILE, read_table
 
 
 def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,29 +13,36 @@ def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Prices and discounts are taken to two decimals and summed as whole numbers, so the total does
     not depend on the order of the rows. A line with an unusable amount is counted but adds nothing.
-    The small tables are joined first, which leaves one join for the lines.
+    Orders get their nation first, which leaves one join for the lines; regions come in at the end.
     """
     price, discount = hundredths("l_extendedprice", digits=12), hundredths("l_discount", digits=4)
     lines = (
         read_table(spark, data_dir, "lineitem")
         .where("l_returnflag <> 'R'")
-        .select("l_orderkey", (price * (100 - discount)).alias("ten_thousandths"))
+        .selectExpr("l_orderkey AS orderkey", "l_extendedprice", "l_discount", ROW_IN_FILE)
     )
-    nations = read_table(spark, data_dir, "nation").join(
-        read_table(spark, data_dir, "region"), F.expr("n_regionkey = r_regionkey")
+    orders = read_table(
+        spark, data_dir, "orders", "o_orderkey AS orderkey", "o_custkey AS custkey", "o_orderdate"
     )
-    customers = read_table(spark, data_dir, "customer").join(
-        nations, F.expr("c_nationkey = n_nationkey")
+    customers = read_table(spark, data_dir, "customer", "c_custkey AS custkey", "c_nationkey")
+    placed = skew_join(orders, customers, ["custkey"]).selectExpr(
+        "orderkey", "c_nationkey", "bigint(year(o_orderdate)) AS order_year"
+    )
+    by_nation = (
+        skew_join(lines, placed, ["orderkey"], right_bound=orders)
+        .groupBy("c_nationkey", "order_year")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum((price * (100 - discount)).cast("decimal(22,0)")).alias("ten_thousandths"),
+        )
     )
-    orders = read_table(
-        spark, data_dir, "orders", "o_orderkey", "o_custkey", "bigint(year(o_orderdate)) order_year"
-    ).join(customers, F.expr("o_custkey = c_custkey"))
     return (
-        lines.join(orders, F.expr("l_orderkey = o_orderkey"))
+        by_nation.join(read_table(spark, data_dir, "nation"), F.expr("c_nationkey = n_nationkey"))
+        .join(read_table(spark, data_dir, "region"), F.expr("n_regionkey = r_regionkey"))
         .groupBy("r_name", "order_year")
         .agg(
-            F.count("*").alias("line_count"),
-            F.expr("double(sum(CAST(ten_thousandths AS decimal(22,0))) * 0.0001) AS revenue"),
+            F.sum("lines").alias("line_count"),
+            F.expr("double(sum(ten_thousandths) * 0.0001) AS revenue"),
         )
     )
 

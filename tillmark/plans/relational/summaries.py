@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import is_finite, is_measurement
-from tillmark.operators.aggregates import correlation, exact_quantiles
+from tillmark.operators.aggregates import correlation, count_distinct_ids, exact_quantiles
+from tillmark.operators.joins import skew_join
 from tillmark.operators.sets import compare_bags
 from tillmark.sources.tables import read_table
 
@@ -12,21 +13,16 @@ LATENCY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exactly the different events, shoppers, devices, products and pairs of each day.
-
-    The values are shuffled together with their day, so a busy day is spread over all tasks.
-    """
-    return (
-        read_table(spark, data_dir, "shop_events")
-        .groupBy(F.to_date("received_ts").alias("received_date"))
-        .agg(
-            F.count_distinct("event_id").alias("event_count"),
-            F.count_distinct("shopper_id").alias("shopper_count"),
-            F.count_distinct("device_id").alias("device_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("shopper_id", "product_id").alias("pair_count"),
-        )
-    )
+    """Count exactly each day's different events, shoppers, devices, products and pairs of those."""
+    events = read_table(spark, data_dir, "shop_events", "*", "date(received_ts) AS received_date")
+    counts = {
+        "event_count": ["event_id"],
+        "shopper_count": ["shopper_id"],
+        "device_count": ["device_id"],
+        "product_count": ["product_id"],
+        "pair_count": ["shopper_id", "product_id"],
+    }
+    return count_distinct_ids(events, ["received_date"], counts)
 
 
 def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +82,10 @@ def carted_versus_bought(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("event_id", *pair)
         .distinct()
     )
-    bought = (
-        read_table(spark, data_dir, "purchase_lines", "purchase_id", "line_no", "product_id")
-        .distinct()
-        .join(read_table(spark, data_dir, "purchases"), "purchase_id")
+    bought = skew_join(
+        read_table(spark, data_dir, "purchase_lines", "purchase_id", "line_no", "product_id"),
+        read_table(spark, data_dir, "purchases", "purchase_id", "shopper_id"),
+        ["purchase_id"],
+        deduplicate=True,
     )
     return compare_bags(carted.select(pair), bought.select(pair))

@@ -1,10 +1,14 @@
 """A daily activity table that is kept current load by load."""
 
+import posixpath
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark.sources import folders
-from tillmark.sources.layout import replace_partitions
+from tillmark.sources.layout import read_partitioned, replace_partitions
 from tillmark.sources.loads import plan_loads
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
@@ -25,9 +29,14 @@ class DailyActivity:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.ledger = f"{path}/ledger"
+        self.table = f"{path}/activity"
+        folders.make_folder(spark, self.table)
 
     def load(self, name: str, events: DataFrame) -> None:
         """Add ``events``, unless a load of this ``name`` has already finished."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+            raise ValueError(f"a load's name must be a plain folder name, not {name!r}")
         marker = f"{self.path}/finished/{name}"
         if folders.exists(self.spark, marker):
             return
@@ -38,19 +47,19 @@ class DailyActivity:
             "amount_cents",
             "date(received_ts) > date(event_ts) AS is_late",
             "date(event_ts) AS event_date",
-        ).withColumn("load", F.lit(name))
-        ledger = replace_partitions(entries, f"{self.path}/ledger", "event_date", "load")
+            f"'{name}' AS load",
+        )
+        replace_partitions(entries, self.ledger, "event_date", "load")
 
-        # One value per folder of the load. As constants they let the scan skip all other dates.
-        day = F.expr("coalesce(string(event_date), 'unknown')")
-        touched = ledger.where(F.col("load") == name).select(day).distinct().collect()
-        recount = ledger.where(day.isin([row[0] for row in touched])).drop("load")
-        replace_partitions(_summarize(recount), f"{self.path}/activity", "event_date")
+        written = folders.matching(self.spark, f"{self.ledger}/event_date=*/load={name}")
+        if touched_dates := [posixpath.dirname(folder) for folder in written]:
+            ledger = self.spark.read.schema(entries.schema).option("basePath", self.ledger)
+            recounted = _summarize(ledger.parquet(*touched_dates).drop("load"))
+            replace_partitions(recounted, self.table, "event_date")
         folders.write_marker(self.spark, marker)
 
     def read(self) -> DataFrame:
-        table = self.spark.read.schema(_ACTIVITY_SCHEMA).parquet(f"{self.path}/activity")
-        return table.select("event_date", *table.drop("event_date").columns)
+        return read_partitioned(self.spark, self.table, StructType.fromDDL(_ACTIVITY_SCHEMA))
 
 
 def refresh_daily_activity(

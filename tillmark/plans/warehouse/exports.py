@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import nulls_last
 from tillmark.sources.formats import read_files, write_files
-from tillmark.sources.layout import replace_partitions, write_numbered
+from tillmark.sources.layout import read_partitioned, replace_partitions, write_numbered
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
@@ -36,8 +36,9 @@ def partition_events(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the events with one folder per event date, and count what each folder holds."""
     events = read_table(spark, data_dir, "shop_events", "*", "date(event_ts) AS event_date")
     path = out_dir or new_folder(spark, "events-by-date")
+    replace_partitions(events, path, "event_date")
     return (
-        replace_partitions(events, path, "event_date")
+        read_partitioned(spark, path, events.schema)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.operators.joins import skew_join
 from tillmark.plans.definitions import is_cancelled, sold_lines
-from tillmark.sources.layout import replace_partitions
+from tillmark.sources.layout import read_partitioned, replace_partitions
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
 
@@ -13,27 +14,28 @@ def build_revenue_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the revenue of standing purchases by date, product category and shopper segment.
 
     Lines with an unknown product or shopper stay, under a null category or segment. The table has
-    one folder per date, which a rerun replaces. Each join is on a key that its inputs are not yet
-    partitioned by, so adaptive execution is free to split a hot shopper, purchase or product.
+    one folder per date, which a rerun replaces.
     """
     shoppers = read_table(spark, data_dir, "shoppers", "shopper_id", "segment")
     products = read_table(spark, data_dir, "products", "product_id", "category_id")
     categories = read_table(spark, data_dir, "categories", "category_id", "category_name")
-    purchases = (
+    standing = (
         read_table(spark, data_dir, "purchases")
         .where(~is_cancelled())
-        .join(shoppers, "shopper_id", "left")
-        .selectExpr("purchase_id", "date(placed_ts) AS placed_date", "segment")
+        .selectExpr("purchase_id", "shopper_id", "date(placed_ts) AS placed_date")
     )
-    sales_by_purchase = (
-        sold_lines(spark, data_dir)
-        .join(products, "product_id", "left")
+    purchases = skew_join(standing, shoppers, ["shopper_id"], "left")
+    lines = sold_lines(spark, data_dir, deduplicate=False).drop("unit_cents")
+
+    # One row per purchase and category: no purchase is hot any more, and they can simply be counted.
+    sales = (
+        skew_join(lines, products, ["product_id"], "left", deduplicate=True)
         .groupBy("purchase_id", "category_id")
         .agg(F.sum("quantity").alias("units"), F.sum("revenue_cents").alias("revenue_cents"))
     )
     grain = ["placed_date", "category_id", "segment"]
     mart = (
-        sales_by_purchase.join(purchases, "purchase_id")
+        sales.join(purchases, "purchase_id")
         .groupBy(grain)
         .agg(
             F.count("*").alias("purchase_count"),
@@ -43,4 +45,6 @@ def build_revenue_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
         .join(categories, "category_id", "left")
         .select(*grain, "category_name", "purchase_count", "units", "revenue_cents")
     )
-    return replace_partitions(mart, out_dir or new_folder(spark, "revenue-mart"), "placed_date")
+    path = out_dir or new_folder(spark, "revenue-mart")
+    replace_partitions(mart, path, "placed_date")
+    return read_partitioned(spark, path, mart.schema)

@@ -1,7 +1,11 @@
 """Folder operations on any file system that Spark can write to."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +30,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):
@@ -42,3 +52,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def fresh_path(parent: str, label: str) -> str:
+    """Return a path in ``parent`` whose random name nobody else has used."""
+    path = f"{parent}/{label}-{uuid4().hex}"
+    _made_in_this_run.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made at a :func:`fresh_path`; any other path is refused."""
+    if path not in _made_in_this_run:
+        raise PermissionError(f"{path} was not made by this run")
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    _made_in_this_run.remove(path)

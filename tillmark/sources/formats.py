@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 # Spark's text formats keep only milliseconds unless told otherwise.
-_MICROSECOND_TIMES = {
+MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
 FORMAT_OPTIONS = {
     "csv": {
-        **_MICROSECOND_TIMES,
+        **MICROSECOND_TIMES,
         "header": "true",
         "escape": '"',
         "multiLine": "true",
@@ -22,7 +22,7 @@ FORMAT_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": _MICROSECOND_TIMES,
+    "json": MICROSECOND_TIMES,
     "orc": {},
     "parquet": {},
 }
@@ -43,7 +43,9 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     if file_format != "csv":
         return reader.load(path)
 
-    # The CSV reader would turn "" into null too, so it hands over a one-off stand-in instead.
+    # Left at its default, NUL, this option makes the reader drop NULs from quoted fields.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    # The reader would turn "" into null too, so it hands over a one-off stand-in instead.
     stand_in = uuid4().hex
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     rows = reader.option("emptyValue", stand_in).load(path)

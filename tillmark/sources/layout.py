@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import ColumnOrName
 from tillmark.operators import windows
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write one folder per value of ``partition_by`` and return the whole table.
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write one folder per value of ``partition_by``, replacing only those that ``rows`` has.
 
-    Only the folders that ``rows`` has values for are replaced. Rebalancing gathers small values
-    into few files and spreads a large one over many tasks.
+    Rebalancing gathers small values into few files and spreads a large one over many tasks.
     """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned table with its columns in the order of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def write_numbered(

@@ -13,17 +13,22 @@ from tillmark.session import shuffle_partitions
 
 MIN_LOADS = 3
 _ROWS_PER_TASK = 2_000_000
+_TRACKED_INSTANTS = 512
 
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """``count`` adjoining periods of ``width`` microseconds from ``start`` that hold all rows."""
+    """``count`` adjoining periods of ``width`` microseconds from ``start`` that hold all rows.
+
+    ``busiest_instant`` is about how many rows share the most common arrival time.
+    """
 
     arrival: str
     start: int
     width: int
     count: int
-    row_count: int
+    row_count: int = 0
+    busiest_instant: int = 0
 
     def load_number(self) -> Column:
         """Return the load, from 0, that a row belongs to."""
@@ -40,11 +45,14 @@ class LoadPlan:
 
 def plan_loads(rows: DataFrame, arrival: str, min_loads: int = MIN_LOADS) -> LoadPlan:
     """Cut the span of the non-null column ``arrival`` evenly, into more loads for more rows."""
-    first, last, row_count = rows.agg(
-        epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival)), F.count("*")
+    first, last, row_count, busiest = rows.agg(
+        epoch_micros(F.min(arrival)),
+        epoch_micros(F.max(arrival)),
+        F.count("*"),
+        F.expr(f"get(approx_top_k(`{arrival}`, 1, {_TRACKED_INSTANTS}), 0).count"),
     ).first()
     if not row_count:
-        return LoadPlan(arrival, start=0, width=1, count=1, row_count=0)
+        return LoadPlan(arrival, start=0, width=1, count=1)
     rows_per_load = _ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
     count = max(min_loads, math.ceil(row_count / rows_per_load))
-    return LoadPlan(arrival, first, (last - first) // count + 1, count, row_count)
+    return LoadPlan(arrival, first, (last - first) // count + 1, count, row_count, busiest or 0)

@@ -2,10 +2,14 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.sources import folders
+
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tillmark/{label}-{uuid4().hex}"
+    return folders.fresh_path(f"{shared_folder(spark)}/tillmark", label)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -36,4 +40,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` made in this run and nothing reads again."""
+    for table in tables:
+        folders.remove_own(table.sparkSession, _own_tables.pop(table))

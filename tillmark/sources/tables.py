@@ -45,6 +45,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# Selecting this column tells identical rows apart, so that a salted join can spread even those.
+ROW_IN_FILE = "_metadata.row_index"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read ``columns`` (default: all) of the file or folder ``<data_dir>/<name>.parquet``.

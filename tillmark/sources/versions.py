@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +29,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._published_here: list[str] = []
 
     def current(self) -> Version | None:
         """Return the last published version, if there is one."""
@@ -45,9 +45,10 @@ class VersionedFolder:
         if number is None:
             current = self.current()
             number = current.number + 1 if current else 0
-        path = f"{self.path}/v{number:010d}-{uuid4().hex}"
+        path = folders.fresh_path(self.path, f"v{number:010d}")
         yield path
         folders.write_marker(self.spark, f"{path}/{_MARKER}")
+        self._published_here.append(path)
 
     def publish(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish ``rows`` as a version that holds one table, and return the written table."""
@@ -62,3 +63,8 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{current.path}/{table}")
+
+    def prune(self, keep: int) -> None:
+        """Remove all but the last ``keep`` of the versions that this very object has published."""
+        while len(self._published_here) > max(keep, 1):
+            folders.remove_own(self.spark, self._published_here.pop(0))

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillmark.session import session_settings, shuffle_partitions
 from tillmark.sources import folders
@@ -22,7 +22,6 @@ _REPLAY_SETTINGS = {
     # A hot key then sends sessions through the shuffle, not events.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_HEAP_STATE_ROWS_PER_TASK = 100_000
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -36,6 +35,10 @@ _MOUNTED_CHECKPOINTS = {
 }
 _ATOMIC_MOVES = ("file", "hdfs")
 
+_MAX_ROWS_FOR_HEAP_STATE = 1_000_000
+_MIN_ROWS_PER_STATE_PARTITION = 50_000
+_MIN_STATE_PARTITIONS = 4
+
 
 def end_of_stream() -> Column:
     """Return the arrival time of the otherwise empty row which says that a stream is over."""
@@ -79,52 +82,68 @@ class Replay:
         waiting = self._stage(close)
         names = [name for name in folders.child_names(self.spark, waiting) if "=" in name]
         loads = [f"{waiting}/{name}" for name in sorted(names, key=len)]
-        with session_settings(self.spark, self._default_settings()):
-            if not loads or folders.scheme(self.spark, self.folder) in _ATOMIC_MOVES:
-                self._feed(writer, loads)
-            else:
-                for load in loads:
-                    self._feed(writer, [load])
+        with session_settings(self.spark, self._settings()):
+            if folders.scheme(self.spark, self.folder) not in _ATOMIC_MOVES:
+                while len(loads) > 1:
+                    self._feed(writer, [loads.pop(0)], flush=False)
+            self._feed(writer, loads, flush=close)
 
     def _stage(self, close: bool) -> str:
         """Write the loads, unless an earlier run did, and return their folder."""
         waiting = VersionedFolder(self.spark, f"{self.folder}/waiting")
         if staged := waiting.current():
             return staged.path
-        rows = self.rows.withColumn("load", self.plan.load_number())
+        rows, plan = self.rows, self.plan
+        if plan.busiest_instant * plan.count * self._state_partitions() > plan.row_count:
+            # A stream would send a flood of copies to one task; a batch merges them on the way.
+            rows = rows.distinct()
+        rows = rows.withColumn("load", plan.load_number())
         if close:
-            # One row in the last load moves the watermark; a load after it lets that take effect.
-            numbers = self.spark.range(self.plan.count - 1, self.plan.count + 1, numPartitions=1)
-            endings = numbers.select(end_of_stream(), "id").toDF(self.arrival, "load")
-            rows = rows.unionByName(endings, allowMissingColumns=True)
+            ending = self.spark.range(1, numPartitions=1).select(
+                end_of_stream().alias(self.arrival), F.lit(plan.count - 1).alias("load")
+            )
+            rows = rows.unionByName(ending, allowMissingColumns=True)
         with waiting.publishing() as path:
             rows.write.partitionBy("load").parquet(path)
         return path
 
-    def _feed(self, writer: DataStreamWriter, loads: list[str]) -> None:
+    def _feed(self, writer: DataStreamWriter, loads: list[str], flush: bool) -> None:
         """Run the query over ``loads``, of which the first is delivered before it starts."""
-        for load in loads[:1]:
-            self._deliver(load)
+        if loads:
+            self._deliver(loads[0])
         query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
-            query.processAllAvailable()
+            _catch_up(query)
             for load in loads[1:]:
                 self._deliver(load)
-                query.processAllAvailable()
-            if not query.isActive:
-                raise RuntimeError(f"the stream in {self.folder} was stopped; run again to resume")
+                _catch_up(query)
+            if flush:
+                # A watermark takes effect in the batch after it has moved; an empty file starts one.
+                folders.write_marker(self.spark, f"{self.inbox}/{uuid4().hex}")
+                _catch_up(query)
         finally:
             query.stop()
 
     def _deliver(self, load: str) -> None:
         folders.move(self.spark, load, f"{self.inbox}/{uuid4().hex}")
 
-    def _default_settings(self) -> dict[str, str]:
-        """Return settings that suit this table and folder, except those the session has chosen."""
-        settings = dict(_REPLAY_SETTINGS)
-        if self.plan.row_count > _HEAP_STATE_ROWS_PER_TASK * shuffle_partitions(self.spark):
-            settings |= _STATE_ON_DISK
+    def _state_partitions(self) -> int:
+        """Return the session's shuffle partitions, or fewer if most would hold next to nothing."""
+        needed = max(_MIN_STATE_PARTITIONS, self.plan.row_count // _MIN_ROWS_PER_STATE_PARTITION)
+        return min(needed, shuffle_partitions(self.spark))
+
+    def _settings(self) -> dict[str, str]:
+        """Return settings that suit this table and folder; the session's own choices stay."""
+        defaults = dict(_REPLAY_SETTINGS)
+        if self.plan.row_count > _MAX_ROWS_FOR_HEAP_STATE:
+            defaults |= _STATE_ON_DISK
         if folders.scheme(self.spark, self.folder) == "file":
-            settings |= _MOUNTED_CHECKPOINTS
-        chosen = {name for name in settings if self.spark.conf.get(name, None) is not None}
-        return {name: value for name, value in settings.items() if name not in chosen}
+            defaults |= _MOUNTED_CHECKPOINTS
+        settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
+        return settings | {"spark.sql.shuffle.partitions": str(self._state_partitions())}
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    query.processAllAvailable()
+    if not query.isActive:
+        raise RuntimeError("the stream was stopped; run the job again to resume it")

@@ -8,9 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import discard, materialize
 from tillmark.sources.versions import VersionedFolder
 
+# Readers that started on an older version have this many batches to finish.
+_KEPT_VERSIONS = 5
+
 
 class StateTable:
     """A table whose next version is ``advance(current version, batch)``; it starts empty."""
@@ -39,3 +42,5 @@ class StateTable:
         current = self.versions.current()
         if current is None or current.number < batch_id:
             self.versions.publish(self.advance(self.read(), batch), number=batch_id)
+            self.versions.prune(keep=_KEPT_VERSIONS)
+        discard(batch)
