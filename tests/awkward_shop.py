@@ -257,8 +257,8 @@ def _payments(dice: _Dice) -> list[dict]:
             dice.mostly(dice.choice(memos), broken),
         ]
         others = [None, "", " ", header, header + ",", ",,,,,", ",".join(fields[:5])]
-        raw_line = dice.choices([",".join(fields), dice.choice(others)], [15, 1])[0]
-        rows.append({"line_id": line_id, "file_name": f"{line_id // 300}.csv", "raw_line": raw_line})
+        line = dice.choices([",".join(fields), dice.choice(others)], [15, 1])[0]
+        rows.append({"line_id": line_id, "file_name": f"{line_id // 300}.csv", "raw_line": line})
     return rows
 
 

@@ -12,6 +12,7 @@ from tillmark.operators import sketches
 from tillmark.operators.regression import fit_linear
 from tillmark.plans.insights.models import predict_returns
 from tillmark.plans.relational import estimates
+from tillmark.plans.warehouse.quality import profile_table
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
 
@@ -47,6 +48,21 @@ def test_distinct_estimate_of_nothing_of_empty_text_and_of_a_million(spark):
     assert is_close_count(million, 1_000_000)
 
 
+@pytest.mark.parametrize("tables", ["sample_shop", "awkward_shop", "empty_shop"])
+def test_column_profiles(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    profiles = {row.column_name: row for row in profile_table(spark, data_dir).collect()}
+
+    assert len(profiles) == 15 and "ship_to.city" in profiles
+    for name, profile in profiles.items():
+        sql = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM purchases"
+        [(rows, nulls, different)] = query(data_dir, sql)
+        assert (profile.row_count, profile.null_count) == (rows, nulls)
+        assert is_close_count(profile.distinct_estimate, different)
+    extremes = "SELECT min(total_cents)::VARCHAR, max(total_cents)::VARCHAR FROM purchases"
+    assert [profiles["total_cents"][-2:]] == query(data_dir, extremes)
+
+
 def test_daily_latency_estimates_are_close_by_rank(spark, data_dir):
     sql = """SELECT received_ts::DATE, list(latency_ms) FROM shop_events
              WHERE isfinite(latency_ms) AND latency_ms >= 0 GROUP BY ALL"""
@@ -171,8 +187,8 @@ def test_every_purchase_gets_a_score_whatever_there_is_to_learn_from(spark, shop
     dice = random.Random(0)
     odd = [None, float("nan"), float("inf"), 0.0, 2.0, 1e300]
     past = [
-        {"purchase_id": n, "placed_ts": datetime(2025, 1, 1), "returned": label, "total_cents": n + 1}
-        for n, label in enumerate(labels)
+        {"purchase_id": n, "placed_ts": datetime(2025, 1, 1), "returned": label, "total_cents": n}
+        for n, label in enumerate(labels, start=1)
     ]
     later = [{"purchase_id": 100 + n, "placed_ts": CUTOFF, "total_cents": -n} for n in range(12)]
     purchases = [row | {"weight_kg": dice.choice(odd)} for row in past + later]

@@ -125,7 +125,8 @@ def test_times_ignore_the_session_time_zone(evaluate):
 @pytest.mark.parametrize("clean", [text.squeeze_spaces, text.clean_email])
 def test_cleaning_twice_changes_nothing(evaluate, clean):
     dice = random.Random(0)
-    values = ["".join(dice.choices(["A@b.c", " ", "\t", "\xa0", "İ", "."], k=4)) for _ in range(500)]
+    pieces = ["A@b.c", " ", "\t", "\xa0", "İ", "."]
+    values = ["".join(dice.choices(pieces, k=4)) for _ in range(500)]
     once = evaluate(clean, values)
 
     assert any(once)

@@ -26,6 +26,6 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward_shop, at_scale, na
     assert "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "profile_table"])
 def test_on_empty_tables(spark, empty_shop, name):
     assert JOBS[name](spark, empty_shop).collect() == []

@@ -20,6 +20,7 @@ STREAM_JOBS = [
     jobs.stream_sessions,
     jobs.stream_unique_events,
     jobs.stream_cart_outcomes,
+    jobs.stream_category_carts,
     jobs.stream_running_carts,
     jobs.stream_latest_accounts,
 ]
@@ -32,11 +33,15 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
+def minute(number: int) -> datetime:
+    return MIDNIGHT + number * MINUTE
+
+
 def replay_of(spark, folder, rows: list[tuple]) -> Replay:
     """Replay (batch, event_id, minute received, minute happened, type) rows of one visitor."""
     events = [
-        (MIDNIGHT + batch * MINUTE, key, MIDNIGHT + got * MINUTE, MIDNIGHT + at * MINUTE, kind, 1, 1)
-        for batch, key, got, at, kind in rows
+        (minute(batch), event_id, minute(received), minute(happened), kind, 1, 1)
+        for batch, event_id, received, happened, kind in rows
     ]
     schema = """arrival timestamp_ntz, event_id bigint, received timestamp_ntz,
                 event_ts timestamp_ntz, event_type string, shopper_id bigint, device_id bigint"""
@@ -130,8 +135,7 @@ def test_an_event_exactly_at_the_lateness_bound_joins_two_sessions(spark, tmp_pa
 
     table = played.append_to_table(windows.shopper_sessions(played.stream, 30 * MINUTE), close=True)
 
-    last = MIDNIGHT + 150 * MINUTE
-    assert_same_rows(table, [(1, MIDNIGHT, MIDNIGHT + 60 * MINUTE, 3, 1), (1, last, last, 1, 0)])
+    assert_same_rows(table, [(1, minute(0), minute(60), 3, 1), (1, minute(150), minute(150), 1, 0)])
     assert held_state(spark, tmp_path, 0).isEmpty()
     assert held_state(spark, tmp_path, 1).isEmpty()
 

@@ -1,7 +1,6 @@
 """Exact aggregates that never gather a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +28,12 @@ def count_distinct_ids(
     number, so ids that are handed out in sequence shrink the shuffle up to 64 times. They are
     shuffled together with their key, which spreads a hot key over all tasks.
     """
-    prefix_length = max(map(len, counts.values())) - 1
-    prefix = [f"_id_{place}" for place in range(prefix_length)]
-    tuples = (
-        [str(number), *["0L"] * (prefix_length + 1 - len(ids)), *(f"bigint(`{id_}`)" for id_ in ids)]
-        for number, ids in enumerate(counts.values())
-    )
-    stacked = F.stack(F.lit(len(counts)), *map(F.expr, chain.from_iterable(tuples)))
+    width = max(map(len, counts.values()))
+    prefix = [f"_id_{place}" for place in range(width - 1)]
+    cells = []
+    for number, ids in enumerate(counts.values()):
+        cells += [str(number), *["0L"] * (width - len(ids)), *(f"bigint(`{name}`)" for name in ids)]
+    stacked = F.expr(f"stack({len(counts)}, {', '.join(cells)})")
     totals = (
         F.expr(f"sum(if(_count_no = {number}, bit_count(_bits), 0))").alias(name)
         for number, name in enumerate(counts)

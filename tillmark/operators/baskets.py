@@ -38,13 +38,14 @@ def frequent_pairs(
     )
     found = _pair_within_tiles(members).groupBy("item_a", "item_b").count()
     basket_count = sizes.select(F.count("*").cast("double")).scalar()
+    lift = F.col("pair_count") * basket_count / F.expr("double(count_a) * count_b")
     return (
         found.join(items.toDF("item_a", "count_a", "rests_a"), "item_a")
         .join(items.toDF("item_b", "count_b", "rests_b"), "item_b")
         .withColumn("pair_count", F.expr("count + size(array_intersect(rests_a, rests_b))"))
         .where(F.col("pair_count") >= min_baskets)
         .select("item_a", "item_b", "pair_count", "count_a", "count_b")
-        .withColumn("lift", F.col("pair_count") * basket_count / F.expr("double(count_a) * count_b"))
+        .withColumn("lift", lift)
     )
 
 

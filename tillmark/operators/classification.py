@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import discard, materialize
 
 # The most frequent categorical values get a weight of their own; the rest share the baseline.
 _MAX_LEVELS = 64
@@ -68,13 +68,13 @@ def fit_logistic(
     if positives in (0, row_count) or not inputs:
         return LogisticModel(Encoding(), math.log((positives + 1) / (row_count - positives + 1)))
 
-    examples = materialize(
-        training.select(F.array(*inputs).alias("inputs"), F.col(label).cast("double").alias("label"))
-    )
+    examples = training.select(F.array(*inputs), F.col(label).cast("double"))
+    examples = materialize(examples.toDF("inputs", "label"))
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=_PENALTY_ROWS / row_count, tol=1e-3
     )
     fitted = regression.fit(examples.select(array_to_vector("inputs").alias("features"), "label"))
+    discard(examples)
 
     # The last digits depend on the order in which tasks finish; without them reruns agree.
     weights = [round(float(weight), 6) for weight in fitted.coefficients]

@@ -27,9 +27,8 @@ def fit_linear(
     """
     rows = rows.select(F.struct(*keys).alias("_key"), *features, target)
     models = materialize(_solve(rows, features, target, min_rows))
-    slopes = F.col("slopes")
-    predicted = sum((slopes[i] * F.col(name) for i, name in enumerate(features)), F.col("intercept"))
-    residual = F.col(target) - predicted
+    terms = (F.col("slopes")[index] * F.col(name) for index, name in enumerate(features))
+    residual = F.col(target) - sum(terms, F.col("intercept"))
     errors = (
         skew_join(rows, models, ["_key"])
         .groupBy("_key")

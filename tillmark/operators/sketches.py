@@ -45,12 +45,13 @@ def frequent_items(rows: DataFrame, item: str, share: float, error: float) -> Da
         .where("item IS NOT NULL")
         .withColumn("lane", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})"), F.count("*"))
+        .toDF("lane", "sketch", "row_count")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})"
     return (
         sketches.groupBy(F.lit("all"))
-        .agg(F.expr(top).alias("top"), F.sum("n").alias("total_rows"))
+        .agg(F.expr(top).alias("top"), F.sum("row_count").alias("total_rows"))
         .select(F.inline("top").alias(item, "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * (share - error))
     )

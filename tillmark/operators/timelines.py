@@ -6,13 +6,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions import times
 from tillmark.functions.columns import ColumnOrName, as_column
 from tillmark.functions.numbers import floor_to_multiple
 from tillmark.operators import windows
+from tillmark.operators.aggregates import latest_per_key
 from tillmark.operators.joins import find_hot_join_keys, skew_join
 
 
@@ -137,3 +138,25 @@ def trailing_totals(
         totals.append(reducer.merge(F.col(front), F.col(back)).alias(name))
     groups = windows.ordered_groups(entries, [*keys, "_block"], ["_offset", "_role", row_id])
     return groups.with_columns(**halves).rows.where(role == question).select(row_id, *keys, *totals)
+
+
+def fill_days(
+    entries: DataFrame, keys: Sequence[str], time: str, row_id: str, last_day: Column, days: int
+) -> DataFrame:
+    """Add ``day``: repeat each key's latest entry for each of ``days`` days up to ``last_day``.
+
+    A key has no rows before its first entry. Entries are first reduced to one per key and day, all
+    older ones to the first day, so the window sees at most ``days`` rows of a key.
+    """
+    day = F.greatest(F.to_date(time), F.date_sub("_last_day", days - 1))
+    dated = (
+        entries.withColumn("_last_day", last_day)
+        .withColumns({"day": day, "_order": F.struct(time, row_id)})
+        .where("day <= _last_day")
+    )
+    replaced_on = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    return (
+        latest_per_key(dated, [*keys, "day"], "_order")
+        .withColumn("_last_day", F.coalesce(F.date_sub(replaced_on, 1), "_last_day"))
+        .select(*entries.columns, F.explode(F.sequence("day", "_last_day")).alias("day"))
+    )

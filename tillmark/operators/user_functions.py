@@ -114,7 +114,8 @@ def _apply(histogram: DataFrame, function: WeightedAggregate, result_type: str)
 
     @F.arrow_udf(result_type)
     def apply(groups: pa.Array) -> pa.Array:
-        values, weights = (part.to_numpy(zero_copy_only=False) for part in groups.flatten().flatten())
+        entries = groups.flatten()
+        values, weights = (field.to_numpy(zero_copy_only=False) for field in entries.flatten())
         ends = np.cumsum(groups.value_lengths().to_numpy()).tolist()
         spans = map(slice, [0, *ends], ends)
         return pa.array([function(values[span], weights[span]) for span in spans], arrow_type)

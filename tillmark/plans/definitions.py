@@ -1,10 +1,15 @@
 """Business terms that several jobs share."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.sources.tables import read_table
 
+CHANNELS = ("web", "app", "kiosk", "phone", "market")
+VISIT_GAP = timedelta(minutes=30)
+
 
 def is_cancelled() -> Column:
     """Tell whether a purchase is cancelled. One without a status stands."""

@@ -20,7 +20,7 @@ def error_events(
 
 
 def undelivered_online_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select standing web and app purchases of 10 to 500 that await delivery to a plain postcode."""
+    """Select mid-sized web and app purchases that await delivery to a five-digit postcode."""
     return (
         read_table(spark, data_dir, "purchases")
         .where("total_cents BETWEEN 1000 AND 50000")

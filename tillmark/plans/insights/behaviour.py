@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tillmark.functions.times import week_start
 from tillmark.operators.aggregates import rolling_distinct
 from tillmark.operators.timelines import funnel_depth, sessionize
-from tillmark.plans.definitions import is_cancelled
+from tillmark.plans.definitions import VISIT_GAP, is_cancelled
 from tillmark.sources.tables import read_table
 
 
-def sessionize_events(
-    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)
-) -> DataFrame:
+def sessionize_events(spark: SparkSession, data_dir: str, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Label every event with its visit. The visitor is the shopper or, signed out, the device."""
     events = (
         read_table(spark, data_dir, "shop_events")

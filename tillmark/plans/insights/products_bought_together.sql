@@ -5,7 +5,8 @@ WITH members AS (
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_count,
        a.baskets AS count_a, b.baskets AS count_b,
-       count(*) * (SELECT count(DISTINCT purchase_id) FROM members) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT purchase_id) FROM members)
+           / (a.baskets * b.baskets) AS lift
 FROM members a JOIN members b ON a.purchase_id = b.purchase_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.baskets, b.baskets
 HAVING count(*) >= 3

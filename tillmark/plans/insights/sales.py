@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.baskets import frequent_pairs
 from tillmark.operators.joins import asof_join, skew_join
-from tillmark.operators.timelines import with_open_count
+from tillmark.operators.timelines import fill_days, with_open_count
+from tillmark.plans.definitions import account_changes, account_snapshot, is_cancelled
 from tillmark.sources.scratch import materialize
 from tillmark.sources.tables import read_table
 
@@ -40,6 +41,43 @@ def price_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_list_prices(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Give every product's list price at the end of each of the price history's last days."""
+    prices = read_table(spark, data_dir, "price_history")
+    last_day = prices.selectExpr("date(max(valid_from))").scalar()
+    return fill_days(prices, ["product_id"], "valid_from", "price_id", last_day, days).selectExpr(
+        "product_id", "day AS price_date", "price_id", "price_cents"
+    )
+
+
+def revenue_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total standing purchases by the segment that the shopper was in when each was placed.
+
+    Joining today's accounts instead would move past revenue whenever somebody changes segment.
+    """
+    snapshot = account_snapshot(read_table(spark, data_dir, "shoppers"))
+    changes = account_changes(read_table(spark, data_dir, "shopper_changes"))
+    states = snapshot.unionByName(changes).selectExpr(
+        "shopper_id",
+        "coalesce(changed_ts, TIMESTAMP_NTZ '0001-01-01') AS since",
+        "last_change_id",
+        "is_deleted",
+        "segment",
+    )
+    purchases = read_table(spark, data_dir, "purchases").where(~is_cancelled())
+    matched = asof_join(
+        purchases.select("purchase_id", "shopper_id", "placed_ts", "total_cents"),
+        states,
+        ["shopper_id"],
+        left_order=("placed_ts", "purchase_id"),
+        right_order=("since", "last_change_id"),
+        deduplicate=True,
+    )
+    return matched.groupBy(F.expr("is_deleted <=> false AS had_account"), "segment").agg(
+        F.expr("count(*) AS purchase_count"), F.expr("coalesce(sum(total_cents), 0) AS total_cents")
+    )
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Find pairs of products that share baskets, and how much more often than by chance."""
     lines = read_table(spark, data_dir, "purchase_lines").where("quantity > 0")

@@ -1,5 +1,6 @@
 WITH a AS (
-    SELECT shopper_id, product_id FROM (SELECT DISTINCT * FROM shop_events) WHERE event_type = 'cart'
+    SELECT shopper_id, product_id
+    FROM (SELECT DISTINCT * FROM shop_events) WHERE event_type = 'cart'
 ), b AS (
     SELECT shopper_id, product_id
     FROM (SELECT DISTINCT * FROM purchase_lines) JOIN purchases USING (purchase_id)

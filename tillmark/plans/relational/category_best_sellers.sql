@@ -5,7 +5,8 @@ WITH sales AS (
     GROUP BY product_id
 )
 SELECT category_id,
-       row_number() OVER (PARTITION BY category_id ORDER BY revenue_cents DESC, product_id) AS place,
+       row_number() OVER (PARTITION BY category_id ORDER BY revenue_cents DESC, product_id)
+           AS place,
        product_id, title, revenue_cents
 FROM sales JOIN products USING (product_id)
 QUALIFY place <= 3

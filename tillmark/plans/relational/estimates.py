@@ -48,7 +48,7 @@ def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each day's devices, and estimate daily, weekly and total reach from them."""
+    """Store a sketch of each day's devices, and from those give daily, weekly and total reach."""
     daily = (
         read_table(spark, data_dir, "shop_events")
         .where("device_id IS NOT NULL")

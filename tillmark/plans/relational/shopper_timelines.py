@@ -57,7 +57,7 @@ def running_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_week_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each purchase the count, sum and largest of the shopper's last 168 hours of purchases."""
+    """Give each purchase the shopper's count, sum and largest total over the last 168 hours."""
     return trailing_totals(
         read_table(spark, data_dir, "purchases").where("shopper_id IS NOT NULL"),
         ["shopper_id"],

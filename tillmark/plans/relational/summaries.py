@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import is_finite, is_measurement
+from tillmark.functions.times import week_start
 from tillmark.operators.aggregates import correlation, count_distinct_ids, exact_quantiles
 from tillmark.operators.joins import skew_join
 from tillmark.operators.sets import compare_bags
+from tillmark.plans.definitions import CHANNELS, is_cancelled
 from tillmark.sources.tables import read_table
 
 LATENCY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -73,6 +75,23 @@ def purchase_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the cents of standing purchases with a row per week and a column per channel.
+
+    The columns are declared, so stray values cannot change the schema; they count as ``other``.
+    """
+    channel = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).otherwise("other")
+    return (
+        read_table(spark, data_dir, "purchases")
+        .where(~is_cancelled())
+        .withColumn("channel", channel)
+        .groupBy(week_start("placed_ts").alias("week_start"))
+        .pivot("channel", [*CHANNELS, "other"])
+        .sum("total_cents")
+        .fillna(0)
+    )
+
+
 def carted_versus_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the products that shoppers put in carts with those they bought, as sets and bags."""
     pair = ["shopper_id", "product_id"]

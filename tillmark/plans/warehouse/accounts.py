@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.changes import build_history, merge_changes
+from tillmark.operators.inspection import diff_tables
 from tillmark.plans.definitions import account_changes, account_snapshot
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
@@ -27,6 +28,17 @@ def upsert_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def preview_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts that merging the change log would add, remove or change, and in what."""
+    snapshot = account_snapshot(read_table(spark, data_dir, "shoppers"))
+    changes = account_changes(read_table(spark, data_dir, "shopper_changes"))
+    merged = merge_changes(snapshot, changes, ["shopper_id"], "last_change_id")
+    columns = ["shopper_id", "email", "country", "segment"]
+    return diff_tables(
+        snapshot.select(columns), merged.where("NOT is_deleted").select(columns), ["shopper_id"]
+    )
+
+
 def shopper_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every period in which a shopper's country and segment stayed the same.
 

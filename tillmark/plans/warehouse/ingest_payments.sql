@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT line_id, raw_line,
            CASE WHEN regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",\r\n]*),){6}')
-                THEN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) END AS written,
+                THEN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
+           END AS written,
            [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
             FOR field IN written] AS fields
     FROM payment_feed
@@ -23,8 +24,9 @@ WITH split AS (
                 WHEN amount_cents IS NULL THEN 'bad_amount' END AS reason
     FROM typed
 ), judged AS (
-    SELECT *, coalesce(reason, CASE WHEN line_id = max(line_id) OVER (PARTITION BY payment_ref, reason)
-                                    THEN 'loaded' ELSE 'superseded' END) AS outcome
+    SELECT *, CASE WHEN reason IS NOT NULL THEN reason
+                   WHEN line_id = max(line_id) OVER (PARTITION BY payment_ref, reason) THEN 'loaded'
+                   ELSE 'superseded' END AS outcome
     FROM checked
 )
 SELECT line_id, outcome, payment_ref, order_ref, paid_ts, amount_cents,

@@ -29,7 +29,8 @@ WITH parsed AS (
 )
 SELECT message_id, scan_no,
        CASE WHEN scanned_ts IS NULL THEN 'bad_time' ELSE 'loaded' END AS outcome, order_ref,
-       CASE WHEN json_type(scan, '$.status') = 'VARCHAR' THEN scan ->> '$.status' END AS scan_status,
+       CASE WHEN json_type(scan, '$.status') = 'VARCHAR'
+            THEN scan ->> '$.status' END AS scan_status,
        scanned_ts
 FROM timed
 UNION ALL

@@ -27,7 +27,7 @@ def build_revenue_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     purchases = skew_join(standing, shoppers, ["shopper_id"], "left")
     lines = sold_lines(spark, data_dir, deduplicate=False).drop("unit_cents")
 
-    # One row per purchase and category: no purchase is hot any more, and they can simply be counted.
+    # With one row per purchase and category, none is hot and purchases can simply be counted.
     sales = (
         skew_join(lines, products, ["product_id"], "left", deduplicate=True)
         .groupBy("purchase_id", "category_id")

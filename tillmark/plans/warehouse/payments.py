@@ -45,7 +45,7 @@ def ingest_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     parsed = parse_payment_lines(read_table(spark, data_dir, "payment_feed"))
     lines = materialize(parsed.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
     payments = _current_payments(lines).select("line_id", *PAYMENT_COLUMNS)
-    rejected = lines.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
+    rejected = lines.where("reason IS NOT NULL").drop(*PAYMENT_COLUMNS)
 
     tables = VersionedFolder(spark, out_dir or new_folder(spark, "payments"))
     with tables.publishing() as path:

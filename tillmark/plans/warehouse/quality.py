@@ -1,8 +1,9 @@
-"""Separating purchases that follow the rules from those that do not."""
+"""Data quality: profiling a table, and separating purchases that break the rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.operators.inspection import profile_columns
 from tillmark.operators.joins import skew_join
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
@@ -21,6 +22,11 @@ PURCHASE_RULES = {
 _GOOD_LINE = "product_id IS NOT NULL AND quantity > 0 AND unit_cents >= 0"
 
 
+def profile_table(spark: SparkSession, data_dir: str, table: str = "purchases") -> DataFrame:
+    """Report each column's nulls, different values and extremes, to spot a bad export early."""
+    return profile_columns(read_table(spark, data_dir, table))
+
+
 def with_violations(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the names of the broken rules, with a row for each id that only ``lines`` has."""
     line_totals = (

@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT line_id, raw_line,
            CASE WHEN regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",\r\n]*),){6}')
-                THEN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) END AS written,
+                THEN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
+           END AS written,
            [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
             FOR field IN written] AS fields
     FROM payment_feed
@@ -19,7 +20,8 @@ WITH split AS (
       AND paid_ts IS NOT NULL AND amount_cents IS NOT NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY payment_ref)
 ), paid AS (
-    SELECT order_ref, count(*) AS payments, sum(amount_cents)::BIGINT AS cents FROM latest GROUP BY ALL
+    SELECT order_ref, count(*) AS payments, sum(amount_cents)::BIGINT AS cents
+    FROM latest GROUP BY ALL
 )
 SELECT order_ref,
        coalesce(payments, 0) AS payment_count,

@@ -11,7 +11,8 @@ WITH entries AS (
          OR present AND (country IS DISTINCT FROM lag(country) OVER log
                          OR segment IS DISTINCT FROM lag(segment) OVER log)
 ), periods AS (
-    SELECT *, lead(changed_ts) OVER (PARTITION BY shopper_id ORDER BY change_id NULLS FIRST) AS valid_to
+    SELECT *, lead(changed_ts) OVER (PARTITION BY shopper_id ORDER BY change_id NULLS FIRST)
+                  AS valid_to
     FROM turns
 )
 SELECT shopper_id,

@@ -1,4 +1,4 @@
-"""Loading the carriers' JSON messages as a flat table of parcel scans."""
+"""The carriers' JSON feed: loading its parcel scans, and checking them against the orders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,11 @@ def parse_tracking_messages(messages: DataFrame) -> DataFrame:
         )
         .withColumn("rejection", F.expr(rejection))
     )
+    usable_scans = F.expr("if(rejection IS NULL, scans, NULL)")
     return (
-        checked.selectExpr("*", "posexplode_outer(if(rejection IS NULL, scans, NULL)) (index, scan)")
-        .withColumns({"scan_status": string_at("scan", "$.status"), "at": string_at("scan", "$.at")})
+        checked.select("*", F.posexplode_outer(usable_scans).alias("index", "scan"))
+        .withColumn("scan_status", string_at("scan", "$.status"))
+        .withColumn("at", string_at("scan", "$.at"))
         .withColumn("scanned_ts", parse_zoned_time("at"))
         .selectExpr(
             "message_id",
@@ -54,8 +56,7 @@ def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Usable scans go to the table ``scans`` with their times in UTC, the rest to ``quarantine`` with
     payload and reason. The two are published together. A message delivered twice counts once.
     """
-    messages = read_table(spark, data_dir, "tracking_feed", "message_id", "payload").distinct()
-    parsed = materialize(parse_tracking_messages(messages))
+    parsed = materialize(parse_tracking_messages(_messages(spark, data_dir)))
     scans = parsed.where("reason IS NULL").drop("reason", "payload")
 
     tables = VersionedFolder(spark, out_dir or new_folder(spark, "tracking"))
@@ -68,3 +69,39 @@ def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .unionByName(tables.read("quarantine", parsed.schema), allowMissingColumns=True)
         .selectExpr("message_id", "scan_no", "coalesce(reason, 'loaded') AS outcome", *SCAN_COLUMNS)
     )
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, per order, the carrier's scans with the delivery that the shop has on record."""
+    parsed = materialize(parse_tracking_messages(_messages(spark, data_dir)).select(*SCAN_COLUMNS))
+    purchases = read_table(spark, data_dir, "purchases", "order_ref", "purchase_id", "delivered_ts")
+    outcome = """
+        CASE WHEN purchase_count = 0 THEN 'unknown_order'
+             WHEN last_scan IS NULL THEN 'untracked'
+             WHEN carrier_delivered_ts IS NULL AND delivered_ts IS NULL THEN 'under_way'
+             WHEN carrier_delivered_ts IS NULL THEN 'not_confirmed'
+             WHEN delivered_ts IS NULL THEN 'not_recorded'
+             ELSE 'confirmed' END AS outcome"""
+    return (
+        parsed.where("scanned_ts IS NOT NULL")
+        .withColumn("scan", F.struct("scanned_ts", "scan_status"))
+        .unionByName(purchases, allowMissingColumns=True)
+        .groupBy("order_ref")
+        .agg(
+            F.expr("count(purchase_id) AS purchase_count"),
+            F.expr("min(delivered_ts) AS delivered_ts"),
+            F.expr("min(if(scan_status = 'delivered', scanned_ts, NULL)) AS carrier_delivered_ts"),
+            F.expr("max(scan) AS last_scan"),
+        )
+        .selectExpr(
+            "order_ref",
+            "last_scan.scan_status AS last_status",
+            "carrier_delivered_ts",
+            "delivered_ts",
+            outcome,
+        )
+    )
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tracking_feed", "message_id", "payload").distinct()

@@ -46,6 +46,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def discard(*tables: DataFrame) -> None:
-    """Free the space of tables that :func:`materialize` made in this run and nothing reads again."""
+    """Remove tables that :func:`materialize` made in this run and that nothing reads again."""
     for table in tables:
         folders.remove_own(table.sparkSession, _own_tables.pop(table))

@@ -15,7 +15,8 @@ _ORDER = ["received_ts", "event_id"]
 # the cart held, reaching `rise` above that, and from then on the earlier value no longer matters.
 _APPLY_STRETCHES = """
     aggregate(
-        sort_array(collect_list(struct(stretch, purchase_count, cart_cents, rise, peak_cart_cents))),
+        sort_array(collect_list(
+            struct(stretch, purchase_count, cart_cents, rise, peak_cart_cents))),
         named_struct('cart_cents', 0L, 'peak_cart_cents', 0L),
         (cart, next) -> named_struct(
             'cart_cents', next.cart_cents + if(next.purchase_count = 0, cart.cart_cents, 0),

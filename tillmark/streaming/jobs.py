@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.changes import merge_changes
-from tillmark.plans.definitions import account_changes
+from tillmark.plans.definitions import VISIT_GAP, account_changes
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
 from tillmark.streaming import windows
 from tillmark.streaming.carts import CART_SCHEMA, advance_carts
 from tillmark.streaming.events import unique_events
-from tillmark.streaming.joins import carts_with_purchases
+from tillmark.streaming.joins import carts_by_category, carts_with_purchases
 from tillmark.streaming.replay import Replay
 from tillmark.streaming.state import StateTable
 
@@ -41,8 +41,7 @@ def stream_error_rates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each shopper's on-time events into sessions that end after 30 idle minutes."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "shopper_id", "event_type")
-    sessions = windows.shopper_sessions(replay.stream, gap=timedelta(minutes=30))
-    return replay.append_to_table(sessions, close=True)
+    return replay.append_to_table(windows.shopper_sessions(replay.stream, VISIT_GAP), close=True)
 
 
 def stream_unique_events(
@@ -61,6 +60,17 @@ def stream_cart_outcomes(
     return replay.append_to_table(carts_with_purchases(replay.stream, _HOUR), close=True)
 
 
+def stream_category_carts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Look up streamed cart events in the catalog and total them per day and category."""
+    columns = ("event_ts", "event_type", "product_id", "amount_cents")
+    replay = _replay_events(spark, data_dir, out_dir, *columns)
+    products = read_table(spark, data_dir, "products")
+    totals = carts_by_category(replay.stream, products, replay.rows, size=timedelta(days=1))
+    return replay.append_to_table(totals, close=True)
+
+
 def stream_running_carts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Matching one kind of streamed event with another."""
+"""Matching streamed events with each other and with stored tables."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import micros_in
-from tillmark.streaming.events import on_time_events
+from tillmark.functions.times import from_instant, micros_in
+from tillmark.operators.joins import skew_join
+from tillmark.streaming.events import duration, on_time_events
 
 
 def carts_with_purchases(events: DataFrame, within: timedelta) -> DataFrame:
@@ -41,3 +42,31 @@ def carts_with_purchases(events: DataFrame, within: timedelta) -> DataFrame:
         "device_id",
         "unix_micros(purchase_time) - unix_micros(cart_time) AS gap_micros",
     )
+
+
+def carts_by_category(
+    events: DataFrame, products: DataFrame, past_events: DataFrame, size: timedelta
+) -> DataFrame:
+    """Total cart events per product category in windows of ``size``; unknown ones count as null.
+
+    A stream cannot be sampled, so where the catalog is too large to broadcast, its hot products
+    are taken from the stored ``past_events``.
+    """
+    is_cart = "event_type = 'cart'"
+    carts = skew_join(
+        on_time_events(events, is_cart),
+        products.select("product_id", "category_id"),
+        ["product_id"],
+        "left",
+        like=past_events.where(is_cart).select("product_id", "event_id"),
+    )
+    return (
+        carts.groupBy(F.window("event_time", duration(size)), "category_id")
+        .agg(F.count("*").alias("cart_count"), F.sum("amount_cents").alias("cents"))
+        .select(
+            from_instant("window.start").alias("window_start"),
+            "category_id",
+            "cart_count",
+            F.expr("coalesce(cents, 0) AS cart_cents"),
+        )
+    )

@@ -118,7 +118,7 @@ class Replay:
                 self._deliver(load)
                 _catch_up(query)
             if flush:
-                # A watermark takes effect in the batch after it has moved; an empty file starts one.
+                # A watermark takes effect one batch after it moves; an empty file starts that.
                 folders.write_marker(self.spark, f"{self.inbox}/{uuid4().hex}")
                 _catch_up(query)
         finally:

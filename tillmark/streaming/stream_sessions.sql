@@ -7,7 +7,8 @@ WITH on_time AS (
     FROM on_time
     WHERE shopper_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY shopper_id ORDER BY event_ts) AS pauses
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY shopper_id ORDER BY event_ts) AS pauses
     FROM paused
 )
 SELECT shopper_id, min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) AS event_count,

@@ -32,7 +32,10 @@ def error_rates(events: DataFrame, size: timedelta, slide: timedelta) -> DataFra
     return (
         on_time_events(events)
         .groupBy(F.window("event_time", duration(size), duration(slide)))
-        .agg(F.expr("count(*) AS event_count"), F.expr("count_if(event_type = 'error') error_count"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.expr("count_if(event_type = 'error') AS error_count"),
+        )
         .select(
             from_instant("window.start").alias("window_start"),
             from_instant("window.end").alias("window_end"),
