@@ -45,6 +45,8 @@ def test_jobs_that_need_no_exchange_have_none(plan, name):
     ("name", "step"),
     [
         ("event_properties", "parseJson"),
+        ("reconcile_deliveries", "parseJson"),
+        ("reconcile_payments", "regexp_extract_all"),
         ("url_parameters", "ArrowEvalPython"),
         ("median_price_paid", "ArrowEvalPython"),
     ],

@@ -109,7 +109,7 @@ def test_sorted_files_hold_consecutive_runs_in_name_order(spark, awkward_shop, t
     files = [pq.read_table(path) for path in sorted(data_files(tmp_path))]
     numbers = [number for file in files for number in file["row_no"].to_pylist()]
 
-    assert len(files) > 8
+    assert len(files) > 8 and all(map(len, files))
     assert numbers == list(range(1, result.count() + 1))
     assert files[0].column_names[:-1] == read_table(spark, awkward_shop, "shop_events").columns
 

@@ -1,4 +1,4 @@
-"""Helpers for passing columns around and for describing sort orders."""
+"""Helpers for passing, ordering and selecting columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,11 @@ def largest_first(value: ColumnOrName) -> list[Column]:
     Flipping the bits reverses the order and, unlike negation, cannot overflow.
     """
     return nulls_last(F.bitwise_not(value))
+
+
+def computed_once(*columns: ColumnOrName) -> Column:
+    """Select ``columns`` unchanged, but so that later filters are not pushed in front of them.
+
+    A pushed filter repeats the work behind each column it tests, such as parsing a line.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -1,6 +1,6 @@
 """Applying a change log: to the latest state of each key, or to its full history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +10,38 @@ from tillmark.operators.aggregates import latest_per_key
 from tillmark.operators.joins import fits_broadcast
 
 
+def update_touched(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    update: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Return ``update(stored)``, for an update that only affects the non-null keys in ``batch``.
+
+    Where a small batch meets a large table, the other rows are copied without a shuffle.
+    """
+    keys = list(keys)
+    touched_keys = batch.select(keys).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(touched_keys):
+        return update(stored)
+    touched = stored.join(F.broadcast(touched_keys), keys, "left_semi")
+    untouched = stored.join(F.broadcast(touched_keys), keys, "left_anti")
+    return untouched.unionByName(update(touched)).select(stored.columns)
+
+
 def merge_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: str
 ) -> DataFrame:
     """Return ``stored`` with each key's row replaced by its change of greatest ``version``.
 
-    Both sides have the same columns and non-null keys. A change older than the stored row loses,
-    so changes may repeat or come in any order, provided that deletes stay in the table as marked
-    rows. While the changed keys fit a broadcast, untouched rows are copied without a shuffle.
+    Both sides have the same columns. A change older than the stored row loses, so changes may
+    repeat or come in any order, provided that deletes stay in the table as marked rows.
     """
-    keys = list(keys)
-    changed_keys = changes.select(keys).distinct()
-    if fits_broadcast(stored) or not fits_broadcast(changed_keys):
-        return latest_per_key(stored.unionByName(changes), keys, version)
-    touched = stored.join(changed_keys, keys, "left_semi")
-    untouched = stored.join(changed_keys, keys, "left_anti")
-    merged = latest_per_key(touched.unionByName(changes), keys, version)
-    return untouched.unionByName(merged).select(stored.columns)
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.unionByName(changes), keys, version)
+
+    return update_touched(stored, changes, keys, keep_latest)
 
 
 def build_history(

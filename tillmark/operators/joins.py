@@ -12,6 +12,7 @@ from tillmark.operators import windows
 from tillmark.operators.skew import HotKeys, cut_into_shares, find_hot_keys
 from tillmark.sources.scratch import materialize
 
+_JOIN_KINDS = ("inner", "left", "right", "full", "left_semi", "left_anti")
 _MAX_SEGMENTS = 1_024
 
 
@@ -54,6 +55,8 @@ def skew_join(
             The planner cannot size the result of a join.
         deduplicate: Count identical ``left`` rows once, in the join's own shuffle.
     """
+    if how not in _JOIN_KINDS:
+        raise ValueError(f"how must be one of {_JOIN_KINDS}, not {how!r}")
     keys = list(keys)
     keeps_right = how in ("right", "full")
     if not keeps_right and fits_broadcast(right if right_bound is None else right_bound):
@@ -68,7 +71,8 @@ def skew_join(
     if hot:
         # The salt comes from the row's content, so a retried task sends it to the same place.
         salts = 2 * hot.slice_count() - 1
-        left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts).cast("int"))
+        salt = F.when(hot.rank > 0, F.pmod(F.xxhash64(*left.columns), salts).cast("int"))
+        left = left.withColumn("_salt", F.coalesce(salt, F.lit(0)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on = [*keys, "_salt"]
     if deduplicate:
@@ -84,6 +88,7 @@ def _drop_spare_copies(
     joined: DataFrame, left: DataFrame, keys: list[str], hot: HotKeys
 ) -> DataFrame:
     """Keep an unmatched copy of a right row only once, and only if no other copy matched."""
+    # At most one row per hot key, so this is safe to broadcast.
     matched = left.where(hot.rank > 0).select(*keys, F.lit(True).alias("_matched")).distinct()
     return (
         joined.join(F.broadcast(matched), keys, "left")

@@ -5,6 +5,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +60,12 @@ def funnel_depth(
     """Return, per key that took the first step, in ``depth`` how many ``steps`` it took in order.
 
     Only the earliest time at which a key reached a step matters for the next one, so each step is
-    a minimum that is reduced before its shuffle, and no timeline is sorted.
+    a join and a minimum. No key's timeline is gathered in one task. The keys must not be null.
     """
     events = events.withColumn("_at", F.struct(time, row_id))
     progress = events.where(steps[0]).groupBy(*keys).agg(F.min("_at").alias("_reached"))
     progress = progress.withColumn("depth", F.lit(1))
-    later_steps = events.where(F.array_contains(F.array(F.lit(False), *steps[1:]), True))
+    later_steps = events.where(reduce(or_, steps[1:], F.lit(False)))
     hot = find_hot_join_keys(later_steps.select(*keys, row_id), keys)
     for step in steps[1:]:
         candidates = events.where(step).select(*keys, "_at")

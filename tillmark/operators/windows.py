@@ -236,9 +236,11 @@ def ordered_groups(
         rows, deduplicate = rows.distinct(), False
     rows = hot.with_slice(rows, _SLICE, names)
     if hot and not keys:
-        rows = rows.repartitionById(sum(hot.slice_counts) + 1, _SLICE)
-    elif deduplicate:
-        rows = rows.repartition(*keys, _SLICE) if hot or not keys else rows.repartition(*keys)
+        # One task per slice, in order, so that a sorted table can be written as it is.
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) - 1)
+        rows = rows.repartitionById(sum(hot.slice_counts), _SLICE)
+    elif deduplicate and keys:
+        rows = rows.repartition(*keys, _SLICE) if hot else rows.repartition(*keys)
     if deduplicate:
         rows = rows.distinct()
     return OrderedGroups(rows, keys, names, hot, [_SLICE, *computed])

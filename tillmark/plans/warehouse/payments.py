@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.columns import computed_once
 from tillmark.functions.csv_records import field_value, split_record
 from tillmark.functions.times import parse_plain_time
 from tillmark.operators.aggregates import latest_per_key
@@ -67,11 +68,8 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     any number of payments. Should purchases share an ``order_ref``, their dues add up.
     """
     parsed = parse_payment_lines(read_table(spark, data_dir, "payment_feed"))
-    # Stored first: a filter straight on the parsed columns would parse each line once per check.
-    lines = materialize(
-        parsed.select("line_id", "reason", "payment_ref", "order_ref", "amount_cents")
-    )
-    paid = _current_payments(lines).select("order_ref", "amount_cents")
+    needed = computed_once("line_id", "reason", "payment_ref", "order_ref", "amount_cents")
+    paid = _current_payments(parsed.select(needed)).select("order_ref", "amount_cents")
     due = read_table(spark, data_dir, "purchases").select(
         "order_ref",
         F.lit(True).alias("is_purchase"),

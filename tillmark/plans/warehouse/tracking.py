@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.columns import computed_once
 from tillmark.functions.json_objects import array_at, string_at, with_json_object
 from tillmark.functions.times import parse_zoned_time
 from tillmark.sources.scratch import materialize, new_folder
@@ -73,7 +74,7 @@ def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per order, the carrier's scans with the delivery that the shop has on record."""
-    parsed = materialize(parse_tracking_messages(_messages(spark, data_dir)).select(*SCAN_COLUMNS))
+    parsed = parse_tracking_messages(_messages(spark, data_dir))
     purchases = read_table(spark, data_dir, "purchases", "order_ref", "purchase_id", "delivered_ts")
     outcome = """
         CASE WHEN purchase_count = 0 THEN 'unknown_order'
@@ -83,7 +84,8 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN delivered_ts IS NULL THEN 'not_recorded'
              ELSE 'confirmed' END AS outcome"""
     return (
-        parsed.where("scanned_ts IS NOT NULL")
+        parsed.select(computed_once(*SCAN_COLUMNS))
+        .where("scanned_ts IS NOT NULL")
         .withColumn("scan", F.struct("scanned_ts", "scan_status"))
         .unionByName(purchases, allowMissingColumns=True)
         .groupBy("order_ref")

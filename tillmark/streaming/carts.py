@@ -1,8 +1,11 @@
 """Each shopper's running cart: cart events add to it and a purchase empties it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.operators.changes import update_touched
 from tillmark.operators.skew import find_hot_keys
 
 CART_SCHEMA = """
@@ -30,9 +33,14 @@ def advance_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
     A hot shopper's events are cut into stretches that are summarized in parallel. Only those
     summaries, a bounded number per shopper, are then applied in order, after the stored cart.
     """
-    stored = carts.withColumn("stretch", F.lit(-1))
+    update = partial(_apply_stretches, stretches=_summarize_stretches(events))
+    return update_touched(carts, events, ["shopper_id"], update)
+
+
+def _apply_stretches(carts: DataFrame, stretches: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(_summarize_stretches(events), allowMissingColumns=True)
+        carts.withColumn("stretch", F.lit(-1))
+        .unionByName(stretches, allowMissingColumns=True)
         .groupBy("shopper_id")
         .agg(
             F.sum("event_count").alias("event_count"),

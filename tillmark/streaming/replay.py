@@ -35,7 +35,7 @@ _MOUNTED_CHECKPOINTS = {
 }
 _ATOMIC_MOVES = ("file", "hdfs")
 
-_MAX_ROWS_FOR_HEAP_STATE = 1_000_000
+_MAX_ROWS_FOR_HEAP_STATE = 500_000
 _MIN_ROWS_PER_STATE_PARTITION = 50_000
 _MIN_STATE_PARTITIONS = 4
 
@@ -80,8 +80,8 @@ class Replay:
 
     def _run(self, writer: DataStreamWriter, close: bool) -> None:
         waiting = self._stage(close)
-        names = [name for name in folders.child_names(self.spark, waiting) if "=" in name]
-        loads = [f"{waiting}/{name}" for name in sorted(names, key=len)]
+        loads = folders.matching(self.spark, f"{waiting}/load=*")
+        loads.sort(key=lambda load: int(load.rpartition("=")[2]))
         with session_settings(self.spark, self._settings()):
             if folders.scheme(self.spark, self.folder) not in _ATOMIC_MOVES:
                 while len(loads) > 1:
@@ -103,6 +103,9 @@ class Replay:
                 end_of_stream().alias(self.arrival), F.lit(plan.count - 1).alias("load")
             )
             rows = rows.unionByName(ending, allowMissingColumns=True)
+        if plan.count > MIN_LOADS:
+            # Unsorted input would otherwise leave a small file per task and load.
+            rows = rows.hint("rebalance", "load")
         with waiting.publishing() as path:
             rows.write.partitionBy("load").parquet(path)
         return path
