@@ -1,4 +1,4 @@
-"""Storing hand-built rows as input tables."""
+"""Setting the scene: hand-built input tables, session settings and simulated stops."""
 
 from pathlib import Path
 
@@ -7,8 +7,22 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmark.operators.skew import MIN_SHARE_ROWS_SETTING
 from tillmark.sources.tables import SCHEMAS
 
+# These make small inputs take the paths of large ones: hot keys are cut and no table is broadcast.
+# The time zone has a half-hour offset and daylight saving, to expose any dependence on it.
+AT_SCALE = {
+    MIN_SHARE_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
 
 def write_table(folder: Path, name: str, rows: list[dict], files: int = 1) -> None:
     """Write ``rows`` with the table's declared schema; a column that a row lacks is null."""

@@ -3,8 +3,7 @@ import os
 import pytest
 
 from tests.awkward_shop import write_awkward_shop
-from tests.building import write_table
-from tillmark.operators.skew import MIN_SHARE_ROWS_SETTING
+from tests.building import AT_SCALE, write_table
 from tillmark.session import build_session, session_settings
 from tillmark.sources.tables import SCHEMAS
 
@@ -19,17 +18,7 @@ def spark():
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths of large ones: hot keys are cut and nothing is broadcast.
-
-    The session also gets a time zone with a half-hour offset and daylight saving.
-    """
-    settings = {
-        MIN_SHARE_ROWS_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

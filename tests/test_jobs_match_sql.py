@@ -1,31 +1,53 @@
 """Every exact job returns what the SQL beside it says, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.building import AT_SCALE
 from tests.comparing import assert_matches_sql, plan_of
 from tillmark.catalog import all_jobs
 from tillmark.expected import expected_sql
 
 JOBS = all_jobs()
 EXACT = [name for name, job in JOBS.items() if expected_sql(job)]
-
-
+SETTINGS = {"sample_shop": {}, "awkward_shop": AT_SCALE, "empty_shop": {}}
+
+
+def check_job(session, name: str, data_dir: str, settings: dict[str, str]) -> None:
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    result = JOBS[name](session, data_dir)
+
+    assert_matches_sql(result, JOBS[name], data_dir)
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan_of(result)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Run the selected checks four at a time, each in a session of its own."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(
+            check_job, spark.newSession(), name, request.getfixturevalue(tables), SETTINGS[tables]
+        )
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_shop, name):
-    assert_matches_sql(JOBS[name](spark, sample_shop), JOBS[name], sample_shop)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_shop, at_scale, name):
-    result = JOBS[name](spark, awkward_shop)
-    assert_matches_sql(result, JOBS[name], awkward_shop)
-
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
+def test_job_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "profile_table"])
-def test_on_empty_tables(spark, empty_shop, name):
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*EXACT, "profile_table"}))
+def test_there_is_nothing_to_estimate_in_empty_tables(spark, empty_shop, name):
     assert JOBS[name](spark, empty_shop).collect() == []

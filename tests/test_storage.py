@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.building import Stop
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tillmark.operators.changes import merge_changes
 from tillmark.plans.warehouse import accounts, activity, exports, marts, payments, quality, tracking
@@ -16,10 +17,6 @@ from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 def stop(*_):
     raise Stop
 

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from tests.building import Stop
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillmark.sources import folders
 from tillmark.streaming import jobs, replay, windows
@@ -29,10 +30,6 @@ MINUTE = timedelta(minutes=1)
 DAY = 24 * 60
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 def minute(number: int) -> datetime:
     return MIDNIGHT + number * MINUTE
 

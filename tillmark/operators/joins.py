@@ -176,8 +176,10 @@ def range_join(points: DataFrame, ranges: DataFrame, *, at: str, start: str, end
     and a salted shuffle beyond that. Filter the result to add further conditions.
     """
     ranges = ranges.where(F.coalesce(F.col(start) < F.col(end), F.isnotnull(start)))
-    edges = ranges.select(F.explode(F.array(start, end)).alias("edge")).dropna()
+    edges = ranges.select(F.explode(F.array(start, end)).alias("edge"))
     edge_count = edges.count()
+    if not edge_count:
+        return points.join(ranges, F.lit(False))
     axis = cut_into_shares(edges, [], ["edge"], edge_count, min(edge_count, _MAX_SEGMENTS))
 
     segment_count = sum(axis.slice_counts)
@@ -188,7 +190,7 @@ def range_join(points: DataFrame, ranges: DataFrame, *, at: str, start: str, end
         .drop("_first", "_last")
     )
     points = axis.with_slice(points, "_segment", [at])
-    if fits_broadcast(ranges, copies=max(segment_count, 1)):
+    if fits_broadcast(ranges, copies=segment_count):
         candidates = points.join(F.broadcast(pieces), "_segment")
     else:
         # Stored, because the planner does not see that exploding has made the table larger.
