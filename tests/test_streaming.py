@@ -10,6 +10,7 @@ from tests.building import Stop
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillmark.sources import folders
 from tillmark.streaming import jobs, replay, windows
+from tillmark.streaming.carts import CART_SCHEMA, advance_carts
 from tillmark.streaming.events import unique_events
 from tillmark.streaming.joins import carts_with_purchases
 from tillmark.streaming.replay import Replay
@@ -137,6 +138,44 @@ def test_an_event_exactly_at_the_lateness_bound_joins_two_sessions(spark, tmp_pa
     assert held_state(spark, tmp_path, 1).isEmpty()
 
 
+def test_windows_count_copies_once_whenever_they_come_and_keep_no_state(spark, tmp_path):
+    rows = [
+        (0, 1, 10, 10, "error"),
+        (0, 1, 10, 10, "error"),
+        (1, 1, 10, 10, "error"),
+        (1, 2, 14, 14, None),
+        (2, 3, DAY, DAY, "view"),
+        (3, 1, 10, 10, "error"),
+        (4, 1, 10, 10, "error"),
+        (5, 2, 14, 14, None),
+    ]
+    played = replay_of(spark, tmp_path, rows)
+    rates = windows.error_rates(played.stream, size=30 * MINUTE, slide=20 * MINUTE)
+
+    table = played.append_to_table(rates, close=True)
+
+    assert_same_rows(
+        table.select("window_start", "event_count", "error_count"),
+        [(minute(0), 2, 1), (minute(DAY - 20), 1, 0), (minute(DAY), 1, 0)],
+    )
+    assert held_state(spark, tmp_path, 0).isEmpty()
+    assert held_state(spark, tmp_path, 1).isEmpty()
+
+
+def test_carts_ignore_copies_of_events_from_earlier_batches(spark, tmp_path):
+    def batch(*rows):
+        schema = """shopper_id bigint, received_ts timestamp_ntz, event_id bigint,
+                    event_type string, amount_cents bigint"""
+        return spark.createDataFrame([(7, MIDNIGHT, *row) for row in rows], schema)
+
+    carts = StateTable(spark, str(tmp_path), CART_SCHEMA, advance_carts)
+    carts.apply_batch(batch((1, "cart", 500), (2, "cart", 300)), 0)
+    carts.apply_batch(batch((2, "cart", 300), (3, "cart", 1), (4, "purchase", 9)), 1)
+    carts.apply_batch(batch((1, "cart", 500), (5, "cart", -20), (5, "cart", -20)), 2)
+
+    assert_same_rows(carts.read().drop("last_event"), [(7, 5, 1, -20, 801)])
+
+
 def test_a_purchase_waits_for_a_cart_that_arrives_after_it(spark, tmp_path):
     rows = [
         (0, 1, 70, 70, "purchase"),

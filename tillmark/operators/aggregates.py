@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.id_bits import id_bits, id_block
 from tillmark.operators import windows
 from tillmark.sources.scratch import materialize
 
@@ -24,9 +25,8 @@ def count_distinct_ids(
 ) -> DataFrame:
     """Count per key the different values of several integer columns, or tuples of them, exactly.
 
-    A tuple with a null in it is skipped. Every 64 neighbouring ids travel as the bits of one
-    number, so ids that are handed out in sequence shrink the shuffle up to 64 times. They are
-    shuffled together with their key, which spreads a hot key over all tasks.
+    A tuple with a null in it is skipped. The ids are shuffled as bits, together with their key,
+    which spreads a hot key over all tasks.
     """
     width = max(map(len, counts.values()))
     prefix = [f"_id_{place}" for place in range(width - 1)]
@@ -35,7 +35,7 @@ def count_distinct_ids(
         cells += [str(number), *["0L"] * (width - len(ids)), *(f"bigint(`{name}`)" for name in ids)]
     stacked = F.expr(f"stack({len(counts)}, {', '.join(cells)})")
     totals = (
-        F.expr(f"sum(if(_count_no = {number}, bit_count(_bits), 0))").alias(name)
+        F.expr(f"sum(if(_count_no = {number}, bit_count(id_bits), 0))").alias(name)
         for number, name in enumerate(counts)
     )
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in [*prefix, "_id"])
@@ -43,8 +43,9 @@ def count_distinct_ids(
     return (
         rows.select(*keys, stacked.alias("_count_no", *prefix, "_id"))
         .where(f"_count_no = 0 OR {is_complete}")
-        .groupBy(*keys, "_count_no", *prefix, F.shiftright("_id", 6))
-        .agg(F.expr(f"bit_or(if({is_complete}, shiftleft(1L, int(_id & 63)), 0)) AS _bits"))
+        .withColumn("_id", F.expr(f"if({is_complete}, _id, NULL)"))
+        .groupBy(*keys, "_count_no", *prefix, id_block("_id"))
+        .agg(id_bits("_id"))
         .groupBy(*keys)
         .agg(*totals)
     )

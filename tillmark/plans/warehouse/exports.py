@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import nulls_last
+from tillmark.functions.id_bits import id_bits, id_block
 from tillmark.sources.formats import read_files, write_files
 from tillmark.sources.layout import read_partitioned, replace_partitions, write_numbered
 from tillmark.sources.scratch import new_folder
@@ -39,11 +40,13 @@ def partition_events(spark: SparkSession, data_dir: str, out_dir: str | None = N
     replace_partitions(events, path, "event_date")
     return (
         read_partitioned(spark, path, events.schema)
+        .groupBy("event_date", id_block("event_id"))
+        .agg(id_bits("event_id"), F.count("*").alias("rows"), F.max("received_ts").alias("latest"))
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.max("received_ts").alias("last_received_ts"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.bit_count("id_bits")).alias("event_count"),
+            F.max("latest").alias("last_received_ts"),
         )
     )
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.changes import update_touched
+from tillmark.operators.joins import skew_join
 from tillmark.operators.skew import find_hot_keys
 
 CART_SCHEMA = """
     shopper_id bigint, event_count bigint, purchase_count bigint, cart_cents bigint,
-    peak_cart_cents bigint, last_event_id bigint"""
+    peak_cart_cents bigint, last_event struct<received_ts: timestamp_ntz, event_id: bigint>"""
 
 _ORDER = ["received_ts", "event_id"]
 
@@ -28,16 +29,24 @@ _APPLY_STRETCHES = """
 
 
 def advance_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Return ``carts`` after ``events``, which are unique and later than all applied before.
+    """Return ``carts`` after a batch of ``events``.
 
-    A hot shopper's events are cut into stretches that are summarized in parallel. Only those
-    summaries, a bounded number per shopper, are then applied in order, after the stored cart.
+    A shopper's events first arrive in order, so one that is not past the last event applied to
+    the cart is a copy. A hot shopper's events are cut into stretches that are summarized in
+    parallel. Only those summaries, a bounded number per shopper, are then applied in order.
     """
-    update = partial(_apply_stretches, stretches=_summarize_stretches(events))
-    return update_touched(carts, events, ["shopper_id"], update)
+    hot = find_hot_keys(events, ["shopper_id"], _ORDER)
+    applied = carts.select("shopper_id", "last_event")
+    new_events = (
+        skew_join(events, applied, ["shopper_id"], "left", like=hot, deduplicate=True)
+        .where(F.isnull("last_event") | (F.struct(_ORDER) > F.col("last_event")))
+        .drop("last_event")
+    )
+    stretches = _summarize_stretches(hot.with_slice(new_events, "stretch", _ORDER))
+    return update_touched(carts, events, ["shopper_id"], partial(_apply_stretches, stretches))
 
 
-def _apply_stretches(carts: DataFrame, stretches: DataFrame) -> DataFrame:
+def _apply_stretches(stretches: DataFrame, carts: DataFrame) -> DataFrame:
     return (
         carts.withColumn("stretch", F.lit(-1))
         .unionByName(stretches, allowMissingColumns=True)
@@ -46,14 +55,13 @@ def _apply_stretches(carts: DataFrame, stretches: DataFrame) -> DataFrame:
             F.sum("event_count").alias("event_count"),
             F.sum("purchase_count").alias("purchase_count"),
             F.expr(_APPLY_STRETCHES).alias("cart"),
-            F.max_by("last_event_id", "stretch").alias("last_event_id"),
+            F.max("last_event").alias("last_event"),
         )
-        .select("shopper_id", "event_count", "purchase_count", "cart.*", "last_event_id")
+        .select("shopper_id", "event_count", "purchase_count", "cart.*", "last_event")
     )
 
 
 def _summarize_stretches(events: DataFrame) -> DataFrame:
-    hot = find_hot_keys(events, ["shopper_id"], _ORDER)
     so_far = (
         Window.partitionBy("shopper_id", "stretch")
         .orderBy(_ORDER)
@@ -62,8 +70,7 @@ def _summarize_stretches(events: DataFrame) -> DataFrame:
     added = F.sum(F.expr("if(event_type = 'cart', coalesce(amount_cents, 0), 0)")).over(so_far)
     bought = F.last(F.expr("if(event_type = 'purchase', added, NULL)"), True).over(so_far)
     return (
-        hot.with_slice(events, "stretch", _ORDER)
-        .withColumns({"added": added, "step": F.count("*").over(so_far)})
+        events.withColumns({"added": added, "step": F.count("*").over(so_far)})
         .withColumn("bought", bought)
         .groupBy("shopper_id", "stretch")
         .agg(
@@ -72,6 +79,6 @@ def _summarize_stretches(events: DataFrame) -> DataFrame:
             F.expr("max_by(added - coalesce(bought, 0), step) AS cart_cents"),
             F.expr("max(if(bought IS NULL, added, NULL)) AS rise"),
             F.expr("max(added - bought) AS peak_cart_cents"),
-            F.expr("max_by(event_id, step) AS last_event_id"),
+            F.struct(*(F.max_by(name, "step").alias(name) for name in _ORDER)).alias("last_event"),
         )
     )

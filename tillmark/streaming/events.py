@@ -28,7 +28,12 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 
 def on_time_events(events: DataFrame, condition: str = "true") -> DataFrame:
-    """Pass once each event that meets ``condition`` and arrived within the lateness bound.
+    """Return :func:`on_time_rows` with each event once."""
+    return on_time_rows(events, condition).dropDuplicates(["event_id", "event_time"])
+
+
+def on_time_rows(events: DataFrame, condition: str = "true") -> DataFrame:
+    """Pass each row that meets ``condition`` and arrived within the lateness bound.
 
     Adds the watermarked column ``event_time``. Lateness is judged from the row's own two times,
     not by the watermark, so results do not depend on where batches end. It also keeps a device
@@ -43,11 +48,8 @@ def on_time_events(events: DataFrame, condition: str = "true") -> DataFrame:
     clocked = events.where(is_end | (is_on_time & F.expr(condition))).withColumn(
         "event_time", to_instant(F.when(is_end, received).otherwise(happened))
     )
-    return (
-        _with_inclusive_watermark(clocked.drop("received_ts"), "event_time", MAX_LATENESS)
-        .where(F.col("event_time") < to_instant(end_of_stream()))
-        .dropDuplicates(["event_id", "event_time"])
-    )
+    watermarked = _with_inclusive_watermark(clocked.drop("received_ts"), "event_time", MAX_LATENESS)
+    return watermarked.where(F.col("event_time") < to_instant(end_of_stream()))
 
 
 def _with_inclusive_watermark(events: DataFrame, time: str, bound: timedelta) -> DataFrame:

@@ -77,9 +77,8 @@ def stream_running_carts(
     """Keep each shopper's cart value, its peak and their event counts from batch to batch."""
     replay = _replay_events(spark, data_dir, out_dir, "shopper_id", "event_type", "amount_cents")
     carts = StateTable(spark, f"{replay.folder}/table", CART_SCHEMA, advance_carts)
-    signed_in = replay.stream.where("shopper_id IS NOT NULL")
-    replay.for_each_batch(unique_events(signed_in), carts.apply_batch)
-    return carts.read()
+    replay.for_each_batch(replay.stream.where("shopper_id IS NOT NULL"), carts.apply_batch)
+    return carts.read().selectExpr("* EXCEPT (last_event)", "last_event.event_id AS last_event_id")
 
 
 def stream_latest_accounts(

@@ -3,21 +3,24 @@
 A window is written once, and its state released, when no on-time event can reach it any more.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import from_instant
-from tillmark.streaming.events import duration, on_time_events
+from tillmark.functions.columns import ColumnOrName
+from tillmark.functions.id_bits import id_bits, id_block
+from tillmark.functions.times import from_instant, micros_in
+from tillmark.streaming.events import duration, on_time_events, on_time_rows
 
 
 def totals_by_type(events: DataFrame, size: timedelta) -> DataFrame:
     """Count events and sum their amounts per event type in adjoining windows of ``size``."""
     return (
-        on_time_events(events)
-        .groupBy(F.window("event_time", duration(size)), "event_type")
-        .agg(F.count("*").alias("event_count"), F.sum("amount_cents").alias("cents"))
+        _partial_counts(events, size, "event_type", "amount_cents")
+        .groupBy("window", "event_type")
+        .agg(F.expr("sum(events) AS event_count"), F.expr("sum(events * amount_cents) AS cents"))
         .select(
             from_instant("window.start").alias("window_start"),
             "event_type",
@@ -28,13 +31,17 @@ def totals_by_type(events: DataFrame, size: timedelta) -> DataFrame:
 
 
 def error_rates(events: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
-    """Give the share of errors in windows of ``size`` that start every ``slide``."""
+    """Give the share of errors in windows of ``size`` that start every ``slide``.
+
+    Events are counted once, in adjoining panes, and the overlapping windows add up those panes.
+    """
+    pane = timedelta(microseconds=math.gcd(micros_in(size), micros_in(slide)))
     return (
-        on_time_events(events)
-        .groupBy(F.window("event_time", duration(size), duration(slide)))
+        _partial_counts(events, pane, F.expr("event_type <=> 'error' AS is_error"))
+        .groupBy(F.window("window", duration(size), duration(slide)))
         .agg(
-            F.count("*").alias("event_count"),
-            F.expr("count_if(event_type = 'error') AS error_count"),
+            F.expr("sum(events) AS event_count"),
+            F.expr("sum(if(is_error, events, 0)) AS error_count"),
         )
         .select(
             from_instant("window.start").alias("window_start"),
@@ -59,3 +66,17 @@ def shopper_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
         )
         .drop("session_window")
     )
+
+
+def _partial_counts(events: DataFrame, size: timedelta, *groups: ColumnOrName) -> DataFrame:
+    """Return rows whose ``events`` add up to the different events per ``window`` and ``groups``.
+
+    The ids seen are kept as bits. That is far less state than one entry per event, and copies are
+    merged before the shuffle.
+    """
+    return (
+        on_time_rows(events)
+        .groupBy(F.window("event_time", duration(size)), *groups, id_block("event_id"))
+        .agg(id_bits("event_id"))
+        .withColumn("events", F.bit_count("id_bits"))
+    )
