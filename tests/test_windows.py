@@ -37,8 +37,17 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, at double, id bigint, value bigint")
 
 
-@pytest.mark.parametrize("partitions", [4, 150], ids=["long slices", "slices of two rows"])
-def test_every_function_matches_a_plain_window(spark, skewed, partitions):
+@pytest.fixture(params=[4, 150], ids=["long slices", "slices of two rows"])
+def partitions(request, spark, at_scale):
+    settings = {
+        "spark.sql.shuffle.partitions": str(request.param),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with session_settings(spark, settings):
+        yield request.param
+
+
+def test_every_function_matches_a_plain_window(skewed, partitions):
     timeline = Window.partitionBy("key").orderBy("at", "id")
     ahead = timeline.rowsBetween(0, Window.unboundedFollowing)
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,26 +65,21 @@ def test_every_function_matches_a_plain_window(spark, skewed, partitions):
         F.reverse(F.collect_list(F.struct("value")).over(timeline.rowsBetween(-4, 0))["value"]),
     ).collect()
 
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    }
-    with session_settings(spark, settings):
-        groups = windows.ordered_groups(skewed, ["key"], ["at", "id"])
-        result = groups.with_columns(
-            number=windows.row_number(),
-            size=windows.group_size(),
-            total=windows.running(windows.SUM, "value"),
-            least_ahead=windows.remaining(windows.MIN, "value"),
-            greatest=windows.overall(windows.MAX, "value"),
-            before=windows.lag("value"),
-            after=windows.lead("value"),
-            known=windows.last_known("value"),
-            third=windows.nth_value("id", 3),
-            recent=windows.recent_values("value", 5),
-        )
-        assert max(groups.hot.slice_counts) >= partitions * 0.8
-        assert_same_rows(result.rows, expected)
+    groups = windows.ordered_groups(skewed, ["key"], ["at", "id"])
+    result = groups.with_columns(
+        number=windows.row_number(),
+        size=windows.group_size(),
+        total=windows.running(windows.SUM, "value"),
+        least_ahead=windows.remaining(windows.MIN, "value"),
+        greatest=windows.overall(windows.MAX, "value"),
+        before=windows.lag("value"),
+        after=windows.lead("value"),
+        known=windows.last_known("value"),
+        third=windows.nth_value("id", 3),
+        recent=windows.recent_values("value", 5),
+    )
+    assert max(groups.hot.slice_counts) >= partitions * 0.8
+    assert_same_rows(result.rows, expected)
 
 
 def test_a_hot_key_is_cut_evenly_even_if_all_its_times_tie(spark):
@@ -144,6 +148,32 @@ def test_one_session_may_span_all_slices_and_ends_only_beyond_the_gap(spark):
     )
 
 
+@pytest.mark.usefixtures("partitions")
+def test_sessions_match_a_walk_through_each_timeline(spark):
+    dice = random.Random(3)
+    gap = timedelta(minutes=2)
+    rows = [
+        (dice.choice([1, 1, dice.randrange(30)]), NOON + dice.randrange(400) * gap / 2, row_id)
+        for row_id in range(600)
+    ]
+    sessions = []
+    for row in sorted(rows):
+        previous = sessions[-1][-1] if sessions else None
+        if not previous or previous[0] != row[0] or row[1] - previous[1] > gap:
+            sessions.append([])
+        sessions[-1].append(row)
+    events = spark.createDataFrame(rows + rows[:50], "key int, at timestamp_ntz, id bigint")
+
+    assert_same_rows(
+        sessionize(events, ["key"], "at", "id", gap, deduplicate=True),
+        [
+            (*row, session[0][2], step, len(session))
+            for session in sessions
+            for step, row in enumerate(session, start=1)
+        ],
+    )
+
+
 def test_trailing_totals_match_a_brute_force_count_around_1970(spark):
     dice = random.Random(2)
     span = timedelta(hours=3)

@@ -59,10 +59,9 @@ def ancestors(rows: DataFrame, node: str, parent: str) -> DataFrame:
     pairs = materialize(links.selectExpr("node", f"inline(array({itself}, {above}))").dropna())
     reach = 1
     while not (farthest := pairs.where(F.col("distance") == reach)).isEmpty():
-        beyond = (
-            farthest.selectExpr("node", "ancestor AS via")
-            .join(pairs.withColumnRenamed("node", "via"), "via")
-            .selectExpr("node", "ancestor", f"distance + {reach} AS distance")
+        reached = farthest.selectExpr("node", "ancestor AS via")
+        beyond = skew_join(reached, pairs.withColumnRenamed("node", "via"), ["via"]).selectExpr(
+            "node", "ancestor", f"distance + {reach} AS distance"
         )
         merged = pairs.unionByName(beyond).groupBy("node", "ancestor")
         pairs = _replace(pairs, merged.agg(F.min("distance").alias("distance")))
@@ -73,7 +72,7 @@ def ancestors(rows: DataFrame, node: str, parent: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's id, shared by all that are connected.
 
-    ``edges`` has two columns of node ids. Each pass merges every node into a nearby leader and
+    ``edges`` has two columns of integer ids. Each pass merges every node into a nearby leader and
     keeps only the edges between different leaders, so the graph shrinks by a constant factor and
     the work of all passes together stays proportional to the number of edges.
     """

@@ -8,7 +8,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmark.functions import times
@@ -30,26 +30,62 @@ def sessionize(
     """Split each key's events wherever more than ``gap`` passes between two of them.
 
     Adds ``session_id`` (the ``row_id`` of the session's first event), ``step_no`` (from 1) and
-    ``session_events``. One session may span any number of tasks.
+    ``session_events``. Each slice of a hot key is split on its own. The sessions at the edges of
+    slices are then split once more, as if each were one long event, which joins those that a cut
+    has separated. One session may so span any number of tasks.
     """
-    pause = times.interval(gap)
-    starts = F.coalesce(F.col(time) - F.col("_before") > pause, F.lit(True))
-    ends = F.coalesce(F.col("_after") - F.col(time) > pause, F.lit(True))
+    groups = windows.ordered_groups(events, keys, [time, row_id], deduplicate)
+    singles = groups.sliced.selectExpr(
+        "*", f"`{row_id}` AS _id", f"`{time}` AS _from", f"`{time}` AS _to", "1 AS _size"
+    )
+    sessions = _split_at_pauses(singles, groups.slice_window(), gap)
+    results = ["_run_id", "_run_offset + 1", "_run_size"]
+    if groups.hot:
+        # The first and last event of a slice give the times that face the neighbouring slices.
+        edges = (
+            sessions.where((groups.hot.rank > 0) & F.expr("_offset IN (0, _total - 1)"))
+            .groupBy(*keys, "_run_id")
+            .agg(F.min(time), F.max(time), F.max("_run_size"), F.min(F.struct(time, row_id)))
+            .toDF(*keys, "_id", "_from", "_to", "_size", "_place")
+        )
+        mended = _split_at_pauses(edges, Window.partitionBy(*keys).orderBy("_place"), gap)
+        mended = mended.select("_id", F.struct("_run_id", "_run_offset", "_run_size"))
+        # At most two rows per slice of a hot key, so this is safe to broadcast.
+        sessions = sessions.join(F.broadcast(mended.toDF("_run_id", "_whole")), "_run_id", "left")
+        results = [
+            "coalesce(_whole._run_id, _run_id)",
+            "coalesce(_whole._run_offset, 0) + _run_offset + 1",
+            "coalesce(_whole._run_size, _run_size)",
+        ]
+    return sessions.select(*events.columns, *map(F.expr, results)).toDF(
+        *events.columns, "session_id", "step_no", "session_events"
+    )
+
+
+def _split_at_pauses(pieces: DataFrame, window: WindowSpec, gap: timedelta) -> DataFrame:
+    """Group pieces of ``_size`` events each, lasting ``_from`` a time ``_to`` another, into runs.
+
+    Adds the first ``_id`` of the piece's run, the run's events before the piece and in all, and
+    the same two counts for the whole window as ``_offset`` and ``_total``.
+    """
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    continues = F.col("_from") - F.lag("_to").over(window) <= times.interval(gap)
     return (
-        windows.ordered_groups(events, keys, [time, row_id], deduplicate)
-        .with_columns(
-            _row_no=windows.row_number(), _before=windows.lag(time), _after=windows.lead(time)
+        pieces.select(
+            "*",
+            continues.alias("_continues"),
+            (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"),
+            F.sum("_size").over(whole).alias("_total"),
         )
-        .with_columns(
-            session_id=windows.last_known(F.when(starts, F.col(row_id))),
-            _first_no=windows.running(windows.MAX, F.when(starts, F.col("_row_no"))),
-            _last_no=windows.remaining(windows.MIN, F.when(ends, F.col("_row_no"))),
+        .select(
+            "*",
+            F.expr("last(if(_continues, NULL, _id), true)").over(so_far).alias("_run_id"),
+            F.expr("max(if(_continues, NULL, _offset))").over(so_far).alias("_start"),
+            F.expr("lead(if(_continues, NULL, _offset)) IGNORE NULLS").over(window).alias("_end"),
         )
-        .rows.select(
-            *events.columns,
-            "session_id",
-            F.expr("_row_no - _first_no + 1 AS step_no"),
-            F.expr("_last_no - _first_no + 1 AS session_events"),
+        .selectExpr(
+            "*", "_offset - _start AS _run_offset", "coalesce(_end, _total) - _start AS _run_size"
         )
     )
 

@@ -178,6 +178,10 @@ class OrderedGroups:
         in_order = self.sliced.sortWithinPartitions(*self.keys, _SLICE, *self.order)
         return in_order.drop(*self.helper_columns)
 
+    def slice_window(self) -> WindowSpec:
+        """Return the window over one slice of ``sliced``, for work that mends the cuts itself."""
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+
     def where(self, condition: Column) -> "OrderedGroups":
         return replace(self, sliced=self.sliced.where(condition))
 

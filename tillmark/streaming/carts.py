@@ -62,6 +62,7 @@ def _apply_stretches(stretches: DataFrame, carts: DataFrame) -> DataFrame:
 
 
 def _summarize_stretches(events: DataFrame) -> DataFrame:
+    """Run each stretch on an empty cart, which holds what was ``added`` but not ``bought``."""
     so_far = (
         Window.partitionBy("shopper_id", "stretch")
         .orderBy(_ORDER)
