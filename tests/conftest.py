@@ -10,7 +10,14 @@ from tillmark.sources.tables import SCHEMAS
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    # The suite runs thousands of jobs, so little of their history is kept on the heap.
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

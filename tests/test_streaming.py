@@ -5,9 +5,12 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import Stop
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tillmark.operators.skew import MIN_SHARE_ROWS_SETTING
+from tillmark.session import session_settings
 from tillmark.sources import folders
 from tillmark.streaming import jobs, replay, windows
 from tillmark.streaming.carts import CART_SCHEMA, advance_carts
@@ -190,3 +193,28 @@ def test_a_purchase_waits_for_a_cart_that_arrives_after_it(spark, tmp_path):
     assert_same_rows(table, [(4, 1, 1, 3_600_000_000), (3, None, 1, None), (2, None, 1, None)])
     for side in ("left", "right"):
         assert held_state(spark, tmp_path, 0, joinSide=side).isEmpty()
+
+
+def test_one_busy_hour_on_one_device_is_spread_over_tasks(spark, shop, tmp_path):
+    def events(kind: str, device_id: int, minutes: list[int]) -> list[dict]:
+        return [
+            {"event_type": kind, "device_id": device_id, "event_ts": minute(at)} for at in minutes
+        ]
+
+    rows = events("cart", 1, list(range(60)) * 20) + events("purchase", 1, [5, 70, 100, 200])
+    rows += events("cart", 2, [0, 150]) + events("purchase", 2, [60])
+    data_dir = shop(
+        shop_events=[
+            row | {"event_id": number, "received_ts": row["event_ts"]}
+            for number, row in enumerate(rows)
+        ]
+    )
+
+    with session_settings(spark, {MIN_SHARE_ROWS_SETTING: "1"}):
+        result = jobs.stream_cart_outcomes(spark, data_dir, str(tmp_path))
+
+    assert_matches_sql(result, jobs.stream_cart_outcomes, data_dir)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")
+    busiest = result.select(task).groupBy("task").count().agg(F.max("count")).first()[0]
+    assert busiest < 0.6 * result.count()
+    assert held_state(spark, tmp_path, 0, joinSide="right").isEmpty()

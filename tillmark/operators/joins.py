@@ -31,6 +31,14 @@ def find_hot_join_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return find_hot_keys(rows, keys, [F.xxhash64(*rows.columns)])
 
 
+def salt_count(shares: Column) -> Column:
+    """Return how many salts a key of that many shares gets; an ordinary key keeps its one.
+
+    Salts reach tasks by hash and may collide, which smaller pieces even out.
+    """
+    return 2 * shares - 1
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -70,7 +78,7 @@ def skew_join(
     on = keys
     if hot:
         # The salt comes from the row's content, so a retried task sends it to the same place.
-        salts = 2 * hot.slice_count() - 1
+        salts = salt_count(hot.slice_count())
         salt = F.when(hot.rank > 0, F.pmod(F.xxhash64(*left.columns), salts).cast("int"))
         left = left.withColumn("_salt", F.coalesce(salt, F.lit(0)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,7 +8,7 @@ spread: whatever it says, every row is processed and the result is the same.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
@@ -78,13 +78,17 @@ def find_hot_keys(
     With no ``keys`` the whole table is one key. This scans the named columns twice, so ``rows``
     should be cheap to compute: a stored table, not the result of a shuffle.
     """
-    spark = rows.sparkSession
     row_count = rows.count()
-    min_share_rows = int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
-    shares = min(2 * shuffle_partitions(spark), row_count // min_share_rows, _MAX_SHARES)
+    shares = share_count(rows.sparkSession, row_count)
     return cut_into_shares(rows, keys, position, row_count, shares)
 
 
+def share_count(spark: SparkSession, row_count: int) -> int:
+    """Return into how many shares a table of ``row_count`` rows is divided, at least one."""
+    min_share_rows = int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
+    return max(1, min(2 * shuffle_partitions(spark), row_count // min_share_rows, _MAX_SHARES))
+
+
 def cut_into_shares(
     rows: DataFrame,
     keys: Sequence[str],

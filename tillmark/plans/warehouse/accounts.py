@@ -21,7 +21,7 @@ def upsert_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     changes = account_changes(read_table(spark, data_dir, "shopper_changes"))
 
     table = VersionedFolder(spark, out_dir or new_folder(spark, "shoppers"))
-    stored = table.read(schema=snapshot.schema) if table.current() else table.publish(snapshot)
+    stored = table.read_or_publish(snapshot)
     merged = table.publish(merge_changes(stored, changes, ["shopper_id"], "last_change_id"))
     return merged.where("NOT is_deleted").select(
         "shopper_id", "email", "country", "segment", "last_change_id"

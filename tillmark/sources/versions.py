@@ -64,6 +64,10 @@ class VersionedFolder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{current.path}/{table}")
 
+    def read_or_publish(self, initial: DataFrame) -> DataFrame:
+        """Return the current table, after publishing ``initial`` if there is none yet."""
+        return self.read(schema=initial.schema) if self.current() else self.publish(initial)
+
     def prune(self, keep: int) -> None:
         """Remove all but the last ``keep`` of the versions that this very object has published."""
         while len(self._published_here) > max(keep, 1):

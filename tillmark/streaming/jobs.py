@@ -10,13 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.changes import merge_changes
+from tillmark.operators.skew import share_count
 from tillmark.plans.definitions import VISIT_GAP, account_changes
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
+from tillmark.sources.versions import VersionedFolder
 from tillmark.streaming import windows
 from tillmark.streaming.carts import CART_SCHEMA, advance_carts
 from tillmark.streaming.events import unique_events
-from tillmark.streaming.joins import carts_by_category, carts_with_purchases
+from tillmark.streaming.joins import busy_device_buckets, carts_by_category, carts_with_purchases
 from tillmark.streaming.replay import Replay
 from tillmark.streaming.state import StateTable
 
@@ -57,7 +59,12 @@ def stream_cart_outcomes(
 ) -> DataFrame:
     """Match carts with the purchases on their device within an hour; report abandoned ones too."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "device_id", "event_type")
-    return replay.append_to_table(carts_with_purchases(replay.stream, _HOUR), close=True)
+    # At most one row per share of the table, kept so that a resumed run uses the same lanes.
+    share_rows = replay.plan.row_count // share_count(spark, replay.plan.row_count) + 1
+    busy = VersionedFolder(spark, f"{replay.folder}/busy_devices").read_or_publish(
+        busy_device_buckets(replay.rows, _HOUR, share_rows)
+    )
+    return replay.append_to_table(carts_with_purchases(replay.stream, _HOUR, busy), close=True)
 
 
 def stream_category_carts(

@@ -5,42 +5,68 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import from_instant, micros_in
-from tillmark.operators.joins import skew_join
+from tillmark.functions.numbers import quotient
+from tillmark.functions.times import epoch_micros, from_instant, micros_in
+from tillmark.operators.joins import salt_count, skew_join
 from tillmark.streaming.events import duration, on_time_events
 
+_ON_DEVICE = "event_type = '{}' AND device_id IS NOT NULL"
 
-def carts_with_purchases(events: DataFrame, within: timedelta) -> DataFrame:
+
+def busy_device_buckets(past_events: DataFrame, within: timedelta, share_rows: int) -> DataFrame:
+    """Return the ``lanes`` for each device and time bucket with over ``share_rows`` carts."""
+    bucket = quotient(epoch_micros("event_ts"), micros_in(within)).alias("bucket")
+    return (
+        past_events.where(_ON_DEVICE.format("cart"))
+        .groupBy("device_id", bucket)
+        .agg(salt_count(F.ceil(F.count("*") / share_rows)).alias("lanes"))
+        .where("lanes > 1")
+    )
+
+
+def carts_with_purchases(
+    events: DataFrame, within: timedelta, busy: DataFrame | None = None
+) -> DataFrame:
     """Pair each cart event with the purchases on its device up to ``within`` after it.
 
     A cart without any is reported once, with nulls, when no on-time purchase can still arrive.
     The join key includes a time bucket, so a busy device is spread over tasks and each of its
     carts is compared with the purchases of two buckets only.
+
+    The carts of the :func:`busy_device_buckets` in ``busy`` are spread further, over lanes that
+    each get all purchases. That table is broadcast, and has at most one row per ``share_rows`` past
+    events. Lanes are part of the state, so it must not change on a restart.
     """
     width = micros_in(within)
-    carts = on_time_events(events, "event_type = 'cart' AND device_id IS NOT NULL").selectExpr(
-        "event_id AS cart_event_id",
-        "event_time AS cart_time",
-        "device_id",
-        f"unix_micros(event_time) div {width} AS bucket",
+    carts = on_time_events(events, _ON_DEVICE.format("cart")).selectExpr(
+        "event_id", "event_time", "device_id", f"unix_micros(event_time) div {width} AS bucket"
     )
-    bought = on_time_events(events, "event_type = 'purchase' AND device_id IS NOT NULL")
-    purchases = bought.withColumn("micros", F.unix_micros("event_time")).selectExpr(
-        "event_id AS purchase_event_id",
-        "event_time AS purchase_time",
-        "device_id AS purchase_device_id",
-        f"explode(sequence((micros - {width}) div {width}, micros div {width})) AS cart_bucket",
+    buckets = (f"(unix_micros(event_time) - {back}) div {width}" for back in (width, 0))
+    purchases = on_time_events(events, _ON_DEVICE.format("purchase")).selectExpr(
+        "event_id", "event_time", "device_id", f"explode(sequence({', '.join(buckets)})) AS bucket"
     )
+    keys = ["device_id", "bucket"]
+    if busy is not None and not busy.isEmpty():
+        one_lane = F.expr("pmod(xxhash64(event_id), coalesce(lanes, 1))")
+        every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
+        carts = carts.join(F.broadcast(busy), keys, "left").withColumn("lane", one_lane)
+        purchases = purchases.join(F.broadcast(busy), keys, "left").withColumn("lane", every_lane)
+        keys.append("lane")
+
     # With a plain "=" the optimizer would drop null devices, and so the stream's end, too early.
     condition = f"""
-        device_id <=> purchase_device_id AND bucket = cart_bucket
-        AND purchase_time >= cart_time
-        AND purchase_time <= cart_time + INTERVAL {width} MICROSECONDS"""
-    return carts.join(purchases, F.expr(condition), "left").selectExpr(
-        "cart_event_id",
-        "purchase_event_id",
-        "device_id",
-        "unix_micros(purchase_time) - unix_micros(cart_time) AS gap_micros",
+        {" AND ".join(f"cart.{key} <=> purchase.{key}" for key in keys)}
+        AND purchase.event_time >= cart.event_time
+        AND purchase.event_time <= cart.event_time + INTERVAL {width} MICROSECONDS"""
+    return (
+        carts.alias("cart")
+        .join(purchases.alias("purchase"), F.expr(condition), "left")
+        .selectExpr(
+            "cart.event_id AS cart_event_id",
+            "purchase.event_id AS purchase_event_id",
+            "cart.device_id",
+            "unix_micros(purchase.event_time) - unix_micros(cart.event_time) AS gap_micros",
+        )
     )
 
 
