@@ -195,6 +195,15 @@ def test_a_purchase_waits_for_a_cart_that_arrives_after_it(spark, tmp_path):
         assert held_state(spark, tmp_path, 0, joinSide=side).isEmpty()
 
 
+def test_a_resumed_run_ends_the_stream_even_if_no_load_is_left(spark, tmp_path):
+    def run(close: bool):
+        played = replay_of(spark, tmp_path, [(0, 1, 0, 0, "purchase"), (1, 2, 5, 5, "cart")])
+        return played.append_to_table(carts_with_purchases(played.stream, 60 * MINUTE), close)
+
+    assert run(close=False).isEmpty()
+    assert_same_rows(run(close=True), [(2, None, 1, None)])
+
+
 def test_one_busy_hour_on_one_device_is_spread_over_tasks(spark, shop, tmp_path):
     def events(kind: str, device_id: int, minutes: list[int]) -> list[dict]:
         return [

@@ -99,9 +99,7 @@ class Replay:
             rows = rows.distinct()
         rows = rows.withColumn("load", plan.load_number())
         if close:
-            ending = self.spark.range(1, numPartitions=1).select(
-                end_of_stream().alias(self.arrival), F.lit(plan.count - 1).alias("load")
-            )
+            ending = self._ending().withColumn("load", F.lit(plan.count - 1))
             rows = rows.unionByName(ending, allowMissingColumns=True)
         if plan.count > MIN_LOADS:
             # Unsorted input would otherwise leave a small file per task and load.
@@ -114,6 +112,10 @@ class Replay:
         """Run the query over ``loads``, of which the first is delivered before it starts."""
         if loads:
             self._deliver(loads[0])
+        elif flush:
+            # A restart keeps only the least of a query's watermarks. If just one side of a join
+            # had read the ending before the stop, that is forgotten, so it is sent again.
+            self._ending().write.parquet(f"{self.inbox}/{uuid4().hex}")
         query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             _catch_up(query)
@@ -127,6 +129,9 @@ class Replay:
         finally:
             query.stop()
 
+    def _ending(self) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(end_of_stream().alias(self.arrival))
+
     def _deliver(self, load: str) -> None:
         folders.move(self.spark, load, f"{self.inbox}/{uuid4().hex}")
 
