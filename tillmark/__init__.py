@@ -1,3 +1,10 @@
 """Table and event-stream analytics for an online shop, written as Spark jobs."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Ship this package's functions with the task, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
