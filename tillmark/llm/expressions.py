@@ -6,15 +6,12 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmark.functions.columns import bind
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 REDACTED = "[REDACTED]"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Return ``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def scan(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
     """Return the running ``merge`` of an array; ``merge`` must be associative.
 

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.columns import nulls_last
-from tillmark.llm.expressions import bind, uniform_draw
+from tillmark.functions.columns import bind, nulls_last
+from tillmark.llm.expressions import uniform_draw
 from tillmark.operators import windows
 from tillmark.operators.joins import skew_join
 from tillmark.sources.scratch import discard, materialize
@@ -130,7 +130,8 @@ def _reduce_nodes(undecided: DataFrame, seed: int, level: int, fan_in: int) -> D
     """
     fields = [name for name in undecided.columns if name != "node"]
     draw = uniform_draw(F.col("doc_id"), F.lit(seed), F.lit(level)).alias("draw")
-    member = F.struct((-F.col("size")).alias("turn"), draw, *fields)
+    # The draws come last: sorted by them, successive duels would not be independent.
+    member = F.struct((-F.col("size")).alias("turn"), *fields, draw)
     members = F.col("members")
     nodes = undecided.groupBy("source", "node").agg(
         F.sort_array(F.collect_list(member)).alias("members")

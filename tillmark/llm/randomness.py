@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.llm.expressions import bind
+from tillmark.functions.columns import bind
 
 # The alphabets of common encodings, smallest first, each in the order of its digit values.
 ALPHABETS = {

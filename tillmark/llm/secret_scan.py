@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.columns import bind
 from tillmark.functions.text import ascii_lower, ascii_upper
-from tillmark.llm.expressions import REDACTED, bind, match_spans, redact
+from tillmark.llm.expressions import REDACTED, match_spans, redact
 from tillmark.llm.randomness import ALPHABETS, alphabet_of, inferred_encoding, surprise
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -98,9 +99,11 @@ def secret_spans(text: Column, bars: Sequence[int]) -> Column:
 
         return _is_encoded(token) & bind(_stratum(token), is_below_bar)
 
+    # A plain search is far cheaper than a pattern, and rules out most texts.
+    with_assignment = F.when(text.contains("=") | text.contains(":"), text)
     spans = F.concat(
-        match_spans(text, _ASSIGNMENT, "assign", has_long_value),
-        match_spans(text, _ACCESS_KEY, "access"),
+        match_spans(with_assignment, _ASSIGNMENT, "assign", has_long_value),
+        match_spans(F.when(text.contains("AKIA"), text), _ACCESS_KEY, "access"),
         match_spans(text, _HEX, "hex"),
         match_spans(text, _TOKEN, "random", is_random),
     )
