@@ -7,20 +7,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import tillmark
 from tillmark.functions.columns import ColumnOrName
 
-# Ship this package's functions with the task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(tillmark)
-
 # Small enough for the arrays derived from it to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
+_ALLOCATOR_BYTES = 30 << 20
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -48,6 +44,9 @@ def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Yield runs of whole texts of about ``chunk_bytes``, with nulls as empty texts."""
+    # Freeing one large block teaches the C allocator to keep that much between chunks. It would
+    # otherwise return each chunk's arrays to the system, which takes as long as computing them.
+    np.empty(_ALLOCATOR_BYTES, np.uint8)
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for run in slices_by_size(sizes, chunk_bytes):
         yield texts[run].fill_null("")
