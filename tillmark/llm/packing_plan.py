@@ -5,11 +5,14 @@ The work and the plan grow with the capacity of a sequence, not with the corpus.
 
 from collections import Counter
 from collections.abc import Mapping
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
 _MOST_INDEXED = 3
+# Pieces of which one, two, three, and four or more fit in a sequence.
+_SIZE_CLASSES = (1, 2, 3, 4)
 
 
 class Pattern(NamedTuple):
@@ -27,7 +30,8 @@ class _Stock:
     index never offers a combination that the stock cannot supply.
     """
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, prefers_plentiful: bool):
+        self.prefers_plentiful = prefers_plentiful
         self.counts = np.zeros(capacity + 1, np.int64)
         self.ways = np.zeros((_MOST_INDEXED + 1, capacity + 1), np.int64)
         self.ways[0, 0] = 1
@@ -46,9 +50,9 @@ class _Stock:
                 self.ways[size, length:] -= self.ways[size - 1, :-length]
 
     def take_complement(self, gap: int) -> list[int]:
-        """Take the fewest pieces, three at most, that fill ``gap`` exactly, or none."""
+        """Take up to three pieces that fill ``gap`` exactly, or none."""
         sizes = np.flatnonzero(self.ways[:, gap])
-        return self._take_sum(gap, sizes[0]) if len(sizes) else []
+        return self._take_sum(gap, sizes[0 if self.prefers_plentiful else -1]) if len(sizes) else []
 
     def take_best_fit(self, gap: int) -> list[int]:
         """Take the piece that leaves the least of ``gap``, or none if none fits."""
@@ -58,14 +62,15 @@ class _Stock:
         return longest
 
     def _take_sum(self, total: int, size: int) -> list[int]:
-        """Take ``size`` pieces of an indexed ``total``: plentiful ones, to keep the stock varied."""
-        if size == 0:
+        """Take up to ``size`` pieces that the index says make ``total``."""
+        if total == 0:
             return []
-        has_rest = self.ways[size - 1, total::-1] > 0
+        has_rest = self.ways[:size, total::-1].any(0)
         options = np.flatnonzero(has_rest & (self.counts[: total + 1] > 0))
-        for length in options[np.argsort(-options * self.counts[options], kind="stable")].tolist():
+        appeal = options * self.counts[options] if self.prefers_plentiful else options
+        for length in options[np.argsort(-appeal, kind="stable")].tolist():
             self.add(length, -1)
-            if self.ways[size - 1, total - length]:
+            if self.ways[:size, total - length].any():
                 return [length, *self._take_sum(total - length, size - 1)]
             self.add(length, 1)
         raise AssertionError("the index offered a sum that the stock lacks")
@@ -75,16 +80,22 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Pack ``counts[length]`` pieces of each length from 1 to ``capacity``.
 
     The longest piece opens a sequence. Sequences that can be filled exactly are made first, and
-    then the rest by best fit. Pieces over half the capacity need a sequence each whatever happens,
-    so both steps run for them first, while there are still short pieces for their gaps.
+    then the rest by best fit. Long pieces need their sequences whatever happens, so both steps run
+    for one size class at a time, while there are still shorter pieces for its gaps.
+
+    Of several exact complements, the fewest and most plentiful pieces keep the stock varied, while
+    the longest save the short for last. Neither always wins, so both are tried.
     """
-    stock = _Stock(counts, capacity)
+    plans = (_plan(_Stock(counts, capacity, plentiful), capacity) for plentiful in (True, False))
+    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
+
+
+def _plan(stock: _Stock, capacity: int) -> list[Pattern]:
     patterns = []
-    for openers in (range(capacity, capacity // 2, -1), range(capacity // 2, 0, -1)):
-        for must_be_full in (True, False):
-            for opener in openers:
-                while stock.counts[opener] and (made := _fill(stock, opener, capacity, must_be_full)):
-                    patterns.append(made)
+    for longest, too_short in pairwise([*(capacity // n for n in _SIZE_CLASSES), 0]):
+        for must_be_full, opener in product((True, False), range(longest, too_short, -1)):
+            while stock.counts[opener] and (made := _fill(stock, opener, capacity, must_be_full)):
+                patterns.append(made)
     return patterns
 
 
