@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.personal_features import NAME_CUES
+from tillmark.llm.personal_features import NAME_CUES, STREET_WORDS
 from tillmark.llm.personal_patterns import Span, luhn_digit, pattern_spans
 
 
@@ -26,7 +26,7 @@ class Example(NamedTuple):
 
 # Per kind, the ways to write a value and the phrases that lead up to one; a kind of None is
 # harmless. '#' is a digit, '^' a capital, '%' a hex digit, '=' a check digit, {o} a number up to
-# 255, {n} one up to 9999, and {w} and {W} a word in lower case and capitalized.
+# 255, {n} one up to 9999, {w} and {W} a word in lower case and capitalized, and {S} a street word.
 _SURROGATES = (
     (
         "email",
@@ -48,12 +48,7 @@ _SURROGATES = (
         "||call|phone:|Tel.|fax",
     ),
     ("national_id", "###-##-####|########^|^^ ## ## ## ^", "||SSN|ID:|insurance number"),
-    (
-        "address",
-        "{n} {W} Street|{n} {W} {W} Road|{n} {W} Avenue|{n} {W} Lane|{n} rue {W}|Calle {W} {n}"
-        "|{W} Straße {n}",
-        "||lives at|address:",
-    ),
+    ("address", "{n} {W} {S}|{n} {W} {W} {S}|{n} {S} {W}|{S} {W} {n}|{W} {S} {n}", "||at|address:"),
     ("name", "{W}|{W} {W}|{W} {W}|{W} ^. {W}|{W} {W}-{W}", "|".join([*NAME_CUES, "Mr.|Dr.|Name:"])),
     (
         None,
@@ -61,11 +56,17 @@ _SURROGATES = (
         f"|({{n}})|{{w}}{{n}}|{{W}} {{n}}|{{n}} {{W}}|# ## ### #|@{{w}}|{'%' * 40}",
         "|||version|page|in|about",
     ),
+    (
+        None,
+        "^#|^#^|^^#|^^-##|#{w}|{W} #|{W} {W} #|{W} {W} #.#|{W} # {w} ^#|{n} {W} {W}|{W} ({n})",
+        "|||the|of",
+    ),
     (None, "################|##########|###-#######|{n}.{n}.9##.{n}", "order|invoice|serial|build"),
 )
+_CHOICES = {"#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "{S}": STREET_WORDS}
 _PLACEHOLDER = re.compile(r"[#^%]|\{\w\}")
 _LONG_NUMBER = re.compile(r"\b[0-9](?:[ ().-]{0,2}[0-9]){6,}\b")
-_CUE_WORD = re.compile(rf"\b(?:{'|'.join(NAME_CUES)}|Street|Road|Avenue|Lane|rue|Calle|Straße)\b")
+_CUE_WORD = re.compile(rf"\b(?:{'|'.join(NAME_CUES + STREET_WORDS)})\b")
 _PASSAGE_CHARS = 120
 
 
@@ -99,10 +100,8 @@ def _labelled_by_patterns(passage: str) -> Example | None:
 
 def _surrogate(random: Random, words: list[str]) -> Example:
     def filled(placeholder: re.Match) -> str:
-        if characters := {"#": digits, "^": ascii_uppercase, "%": digits + "abcdef"}.get(
-            placeholder[0]
-        ):
-            return random.choice(characters)
+        if placeholder[0] in _CHOICES:
+            return random.choice(_CHOICES[placeholder[0]])
         if bound := {"{o}": 256, "{n}": 10 ** random.randint(1, 4)}.get(placeholder[0]):
             return str(random.randrange(bound))
         word = "".join(random.choices(ascii_lowercase, k=random.randint(2, 8)))

@@ -17,20 +17,24 @@ from tillmark.llm.semi_markov import Candidates
 MAX_ENTITY_TOKENS = 20
 _MAX_ENTITY_CHARS, _MAX_ENTITY_SPACES = 64, 4
 _CONTEXT_TOKENS, _CONTEXT_CHARS = 3, 24
+_REACH_WORDS = _MAX_ENTITY_SPACES + 1 + _CONTEXT_TOKENS
 
 # Forms of address and phrases that announce a name, in English, German, French and Spanish.
 NAME_CUES = (
     *("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "name is", "Name"),
     *("Herr", "Frau", "Monsieur", "Madame", "Mme", "Sr", "Sra", "me llamo"),
 )
+# Words for a street, in the same languages.
+STREET_WORDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Straße", "Weg", "rue", "Calle")
 _SYMBOL_ANCHOR = re.compile(r"[0-9@\[(](?:(?<=[0-9@])|(?i:at)[\])])")
 _NAME_ANCHOR = re.compile(rf"(?:{'|'.join(NAME_CUES)})[.:]? (?=[A-ZÀ-Þ])")
-_TOKEN = re.compile(r"[^\W\d_]+|\d+|\S|\n")
+_TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _SHAPES = str.maketrans(ascii_lowercase + ascii_uppercase + digits, "a" * 26 + "A" * 26 + "9" * 10)
 _LETTERS = re.compile(r"(A)A*|[^\W\d_A]+")
 _DIGITS = re.compile("9+")
 _SPELLED_OUT = re.compile(r" ?[\[(](at|dot)[\])] ?", re.IGNORECASE)
 _EMAIL_FORM = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
+_IPV6_FORM = re.compile(r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}", re.IGNORECASE)
 
 
 class Passage(NamedTuple):
@@ -56,7 +60,10 @@ def passages(text: str) -> Iterator[Passage]:
             runs.append([])
         runs[-1].append(anchor)
     for run in runs:
-        found = list(_TOKEN.finditer(text, max(0, run[0] - reach), run[-1] + reach))
+        before = text[max(0, run[0] - reach) : run[0]].split(" ")[-_REACH_WORDS:]
+        after = text[run[-1] : run[-1] + reach].split(" ")[:_REACH_WORDS]
+        start, end = run[0] - len(" ".join(before)), run[-1] + len(" ".join(after))
+        found = list(_TOKEN.finditer(text, start, end))
         starts = [token.start() for token in found]
         holders = frozenset(bisect_right(starts, anchor) - 1 for anchor in run)
         yield Passage(text, [token[0] for token in found], starts, holders)
@@ -68,17 +75,17 @@ def lattice(passage: Passage) -> Iterator[Candidates]:
     openings: dict[int, list[str]] = {}
     last_anchor = -1
     for last, token in enumerate(tokens):
-        start, end = starts[last], passage.end(last)
+        end = passage.end(last)
         openings.pop(last - MAX_ENTITY_TOKENS, None)
         if token == "\n":
             openings.clear()
-        elif (token.isalnum() or token in "+(") and not text[start - 1 : start].isalnum():
+        elif token.isalnum() or token in "+(":
             openings[last] = []
         if last in anchors:
             last_anchor = last
 
         candidates = {}
-        if token.isalnum() and not text[end : end + 1].isalnum():
+        if token.isalnum():
             for first, opening in openings.items():
                 if first > last_anchor:
                     break
@@ -103,6 +110,8 @@ def _span_features(span: str) -> list[str]:
         f"digits={digit_count},letters={has_letters}",
         f"spaces={spaces},letters={has_letters}",
         f"plain_words={sum(word.strip('.,;:!?') == 'a' for word in shape.split())}",
+        f"street_word={any(word in STREET_WORDS for word in span.split())}",
+        f"ipv6_form={bool(_IPV6_FORM.fullmatch(span))}",
     ]
     if has_letters:
         plain = _SPELLED_OUT.sub(lambda word: "@" if word[1].lower() == "at" else ".", span)

@@ -51,8 +51,14 @@ class SemiMarkovModel:
     def decode(self, lattice: Iterable[Candidates]) -> list[Entity]:
         """Return the entities of the best division, in time linear in the candidates."""
         entering = [self.transitions[OUTSIDE]]
-        best_before, best_first = [np.zeros(len(self.transitions), int)], []
+        from_outside = np.full(len(self.transitions), OUTSIDE)
+        best_before, best_first = [from_outside], []
         for last, candidates in enumerate(lattice):
+            if not candidates:
+                best_first.append([last])
+                best_before.append(from_outside)
+                entering.append(entering[last][OUTSIDE] + self.transitions[OUTSIDE])
+                continue
             firsts, scores = self._segments(self._step(candidates), last)
             totals = np.array([entering[first] for first in firsts]) + scores
             onward = totals.max(0)[:, None] + self.transitions
