@@ -15,7 +15,6 @@ from tillmark.sources.tables import SCHEMAS
 AT_SCALE = {
     MIN_SHARE_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
@@ -25,10 +24,11 @@ class Stop(Exception):
 
 
 def write_table(folder: Path, name: str, rows: list[dict], files: int = 1) -> None:
-    """Write ``rows`` with the table's declared schema; a column that a row lacks is null."""
+    """Add ``rows`` to a table, with its declared schema; a column that a row lacks is null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = Path(folder) / f"{name}.parquet"
-    table.mkdir()
+    table.mkdir(exist_ok=True)
+    earlier = len(list(table.iterdir()))
     for number in range(files):
         part = pa.Table.from_pylist(rows[number::files], schema)
-        pq.write_table(part, table / f"part-{number}.parquet")
+        pq.write_table(part, table / f"part-{earlier + number}.parquet")

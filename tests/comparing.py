@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.expected import expected_sql
 from tillmark.session import session_settings
@@ -34,6 +35,12 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def busiest_task_share(rows: DataFrame) -> float:
+    """Return the share of ``rows`` that one task makes at most."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

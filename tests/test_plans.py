@@ -1,9 +1,15 @@
 """Properties of the physical plans on which the jobs' speed depends."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import busiest_task_share, plan_of
 from tillmark.catalog import all_jobs
+from tillmark.operators import baskets
+from tillmark.operators.skew import find_hot_keys
+from tillmark.session import session_settings
+from tillmark.sources.tables import read_table
 
 JOBS = all_jobs()
 
@@ -63,3 +69,37 @@ def test_best_sellers_are_limited_before_their_shuffle(plan):
 @pytest.mark.usefixtures("at_scale")
 def test_events_are_deduplicated_in_the_shuffle_of_their_first_join(plan):
     assert plan("enrich_events").count("Exchange") == 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_pairs_of_a_short_burst_on_one_device_are_spread(spark, shop, broadcast_limit):
+    def event(number: int, device_id: int) -> dict:
+        at = datetime(2025, 1, 1) + timedelta(seconds=number % 480)
+        kind = "view" if number % 5 else "error"
+        return {"event_id": number, "device_id": device_id, "event_ts": at, "event_type": kind}
+
+    data_dir = shop(shop_events=[event(n, max(n, 1_999)) for n in range(100_000)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert busiest_task_share(JOBS["events_before_errors"](spark, data_dir)) < 1 / 3
+
+
+def test_the_pairs_of_large_baskets_are_spread(spark, monkeypatch):
+    shares, pair_tiles = [], baskets._pair_tiles
+
+    def pair_and_measure(tiles):
+        shares.append(busiest_task_share(pair_tiles(tiles)))
+        return pair_tiles(tiles)
+
+    monkeypatch.setattr(baskets, "_pair_tiles", pair_and_measure)
+    lines = spark.range(10 * 400).selectExpr("id div 400 AS cart", "id % 400 AS item")
+
+    pairs = baskets.frequent_pairs(lines, "cart", "item", 3)
+
+    assert pairs.where("pair_count = 10").count() == 400 * 399 / 2
+    assert shares[0] < 1 / 3
+
+
+def test_hot_keys_of_a_stored_table_are_found_without_counting_it(spark, large_shop, monkeypatch):
+    events = read_table(spark, large_shop, "shop_events", "shopper_id", "event_ts", "event_id")
+    monkeypatch.setattr(type(events), "count", None)
+    assert find_hot_keys(events, ["shopper_id"], ["event_ts", "event_id"])

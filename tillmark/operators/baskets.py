@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.joins import skew_join
 from tillmark.operators.ranking import top_k_per_group
-from tillmark.sources.scratch import materialize
+from tillmark.session import shuffle_partitions
+from tillmark.sources.scratch import discard, materialize
+
+# A number in [0, 1) that depends only on the column put in.
+_FRACTION = "(shiftrightunsigned(xxhash64({}), 40) / pow(2, 24))"
 
 
 def frequent_pairs(
-    rows: DataFrame, basket: str, item: str, min_baskets: int, tile_items: int = 256
+    rows: DataFrame, basket: str, item: str, min_baskets: int, tile_items: int = 64
 ) -> DataFrame:
     """Return every pair of items that shares at least ``min_baskets`` baskets, with exact counts.
 
@@ -25,27 +29,22 @@ def frequent_pairs(
     - What remains of a large basket is split into tiles of about ``tile_items`` items, which are
       paired in different tasks.
     """
-    members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(skew_join(members, sizes, ["basket"]))
+    distinct = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+    sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
+    basket_count = sizes.count()
+    members = materialize(skew_join(distinct, sizes, ["basket"]))
     items = materialize(_frequent_items(members, min_baskets))
+    tiles = materialize(_cut_into_tiles(members, items, tile_items))
+    found = materialize(_pair_tiles(tiles).groupBy("item_a", "item_b").count())
+    discard(distinct, members, tiles)
 
-    members = skew_join(members, items.drop("baskets"), ["item"]).selectExpr(
-        "basket",
-        "item",
-        "array_contains(rests_in, basket) AS rests",
-        f"ceil(size / {tile_items}) AS tiles",
-    )
-    found = _pair_within_tiles(members).groupBy("item_a", "item_b").count()
-    basket_count = sizes.select(F.count("*").cast("double")).scalar()
-    lift = F.col("pair_count") * basket_count / F.expr("double(count_a) * count_b")
+    with_a = skew_join(found, items.toDF("item_a", "count_a", "rests_a"), ["item_a"])
     return (
-        found.join(items.toDF("item_a", "count_a", "rests_a"), "item_a")
-        .join(items.toDF("item_b", "count_b", "rests_b"), "item_b")
+        skew_join(with_a, items.toDF("item_b", "count_b", "rests_b"), ["item_b"], like=found)
         .withColumn("pair_count", F.expr("count + size(array_intersect(rests_a, rests_b))"))
         .where(F.col("pair_count") >= min_baskets)
         .select("item_a", "item_b", "pair_count", "count_a", "count_b")
-        .withColumn("lift", lift)
+        .withColumn("lift", F.expr(f"pair_count * {basket_count}D / (double(count_a) * count_b)"))
     )
 
 
@@ -61,14 +60,37 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _pair_within_tiles(members: DataFrame) -> DataFrame:
-    """Return ``item_a < item_b`` once for each basket in which at least one of them is active."""
-    visitors = members.where("NOT rests").selectExpr(
-        "basket", "item AS visitor", "explode(sequence(0, tiles - 1)) AS tile"
+def _cut_into_tiles(members: DataFrame, items: DataFrame, tile_items: int) -> DataFrame:
+    """Return the ``members`` of each ``tile``: a basket's items in one range of their hashes."""
+    return (
+        skew_join(members, items.drop("baskets"), ["item"])
+        .withColumn("tiles", F.expr(f"ceil(size / {tile_items})"))
+        .groupBy("basket", "tiles", F.expr(f"floor({_FRACTION.format('item')} * tiles) AS tile"))
+        .agg(F.expr("collect_list(struct(item, array_contains(rests_in, basket) AS rests)) members"))
+    )
+
+
+def _pair_tiles(tiles: DataFrame) -> DataFrame:
+    """Return ``item_a < item_b`` once for each basket in which at least one of them is active.
+
+    Each tile is visited by the active items of all tiles of its basket. Tiles are small and their
+    pairs many, so tasks are assigned outright; the planner would merge them by input size. A task
+    serves one range of item hashes, so equal pairs of large baskets combine before the shuffle.
+    """
+    active = F.expr("filter(members, member -> NOT member.rests).item AS visitors")
+    travelling = (
+        tiles.where("tiles > 1 AND exists(members, member -> NOT member.rests)")
+        .select("basket", "tiles", F.col("tile").alias("home"), active)
+        .selectExpr("basket", "visitors", "explode(array_remove(sequence(0, tiles - 1), home)) tile")
     )
-    residents = members.selectExpr("basket", "item", "rests", "pmod(xxhash64(item), tiles) AS tile")
+    hosts = tiles.where("tiles > 1").join(travelling, ["basket", "tile"])
+    tasks = shuffle_partitions(tiles.sparkSession)
+    task = F.expr(f"int((tile + {_FRACTION.format('basket')}) / tiles * {tasks})")
     return (
-        visitors.join(residents.hint("merge"), ["basket", "tile"])
+        hosts.unionByName(tiles.select("*", active))
+        .repartitionById(tasks, task)
+        .selectExpr("visitors", "inline(members)")
+        .selectExpr("item", "rests", "explode(visitors) AS visitor")
         .where("rests OR visitor < item")
         .selectExpr("least(visitor, item) AS item_a", "greatest(visitor, item) AS item_b")
     )

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from tillmark.functions import times
 from tillmark.functions.numbers import quotient
 from tillmark.operators import windows
-from tillmark.operators.skew import HotKeys, cut_into_shares, find_hot_keys
-from tillmark.sources.scratch import materialize
+from tillmark.operators.skew import HotKeys, cut_into_shares, find_hot_keys, planned_bytes
+from tillmark.session import shuffle_partitions
+from tillmark.sources.scratch import discard, materialize
 
 _JOIN_KINDS = ("inner", "left", "right", "full", "left_semi", "left_anti")
 _MAX_SEGMENTS = 1_024
+_FEW_PARTNERS = 32
+_PAIRS_PER_LANE = 10_000
+_LANES_PER_TASK = 16
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
@@ -22,8 +26,7 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * copies <= limit
+    return planned_bytes(rows) * copies <= limit
 
 
 def find_hot_join_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -105,6 +108,40 @@ def _drop_spare_copies(
     )
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], deduplicate: bool = False
+) -> DataFrame:
+    """Return the inner join, with the work spread by the pairs that a key makes, not by its rows.
+
+    A key with few ``right`` rows costs in proportion to its ``left`` rows and is left to
+    :func:`skew_join`. Any other gets lanes by its number of pairs. Those are shuffled to a fixed
+    number of tasks, because the planner would merge partitions whose input is small.
+    """
+    keys = list(keys)
+    partners = right.groupBy(keys).agg(F.count("*").alias("_partners"))
+    crowded = materialize(partners.where(F.col("_partners") > _FEW_PARTNERS))
+    if crowded.isEmpty():
+        discard(crowded)
+        return skew_join(left, right, keys, deduplicate=deduplicate)
+
+    tasks, hot = shuffle_partitions(left.sparkSession), find_hot_join_keys(left, keys)
+    lane_count = f"least(ceil(sum(_partners / {_PAIRS_PER_LANE})), {_LANES_PER_TASK * tasks})"
+    meetings = skew_join(left, crowded, keys, like=hot)
+    lanes = materialize(meetings.groupBy(keys).agg(F.expr(lane_count).alias("_lanes")))
+    quiet_right = skew_join(right, crowded, keys, "left_anti")
+    quiet = skew_join(left, quiet_right, keys, like=hot, right_bound=right, deduplicate=deduplicate)
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.withColumn("_lane", lane).drop("_lanes").repartition(tasks, *keys, "_lane")
+
+    one_lane = F.pmod(F.hash(*left.columns), F.col("_lanes"))
+    every_lane = F.expr("explode(sequence(0, _lanes - 1))")
+    busy = skew_join(left, lanes, keys, like=hot)
+    busy = in_lanes(busy.distinct() if deduplicate else busy, one_lane)
+    partners = in_lanes(skew_join(right, lanes, keys), every_lane)
+    return quiet.unionByName(busy.join(partners.hint("merge"), [*keys, "_lane"]).drop("_lane"))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -172,7 +209,7 @@ def interval_join(
     events = events.dropna(subset=[*keys, event_time])
     events = events.withColumn("_bucket", bucket(F.col(event_time)))
     anchors = anchors.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
-    pairs = skew_join(events, anchors, [*keys, "_bucket"], deduplicate=deduplicate)
+    pairs = many_to_many_join(events, anchors, [*keys, "_bucket"], deduplicate)
     return pairs.where(F.col(event_time).between(start, end)).drop("_bucket")
 
 

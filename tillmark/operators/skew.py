@@ -5,10 +5,11 @@ that holds more than one share is *hot*. The sample that finds such keys only de
 spread: whatever it says, every row is processed and the result is the same.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
@@ -19,9 +20,15 @@ from tillmark.sources.formats import MICROSECOND_TIMES
 MIN_SHARE_ROWS_SETTING = "spark.tillmark.minShareRows"
 _DEFAULT_MIN_SHARE_ROWS = 5_000
 
-# These two bound the sample (1.28 million rows) and all that is collected or broadcast from it.
+# These bound the sample and all that is collected or broadcast from it. A sample is usable while
+# it is less than the given factor off its intended size.
 _MAX_SHARES = 20_000
-_SAMPLED_PER_SHARE = 64
+_SAMPLED_PER_SHARE = 96
+_USABLE_FACTOR = 3
+
+# What a stored row typically takes, as a share of the width that the planner assumes for it.
+_COMPRESSION = 0.25
+_ROW_OVERHEAD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -75,18 +82,43 @@ def find_hot_keys(
 ) -> HotKeys:
     """Sample ``rows`` and cut each hot key into slices of about one share along ``position``.
 
-    With no ``keys`` the whole table is one key. This scans the named columns twice, so ``rows``
-    should be cheap to compute: a stored table, not the result of a shuffle.
+    With no ``keys`` the whole table is one key. The rows are guessed from the table's size and the
+    sample corrects the guess, so this takes one scan, unless the guess is far off and they must be
+    counted first. ``rows`` should be cheap to compute: a stored table, not a shuffle's result.
     """
+    spark = rows.sparkSession
+    row_bytes = _COMPRESSION * (_ROW_OVERHEAD_BYTES + rows._jdf.schema().defaultSize())
+    if 0 < (size := planned_bytes(rows)) < 2**60:
+        guess = math.ceil(size / row_bytes)
+        wanted = min(guess, share_count(spark, guess) * _SAMPLED_PER_SHARE)
+        estimated_shares = _shares_sql(spark, f"floor(sampled * {guess / wanted}D)")
+        limit = share_count(spark, guess) * _SAMPLED_PER_SHARE * _USABLE_FACTOR
+        hot, sampled = _profile(rows, keys, position, wanted / guess, limit, estimated_shares)
+        if sampled < limit and (wanted == guess or sampled * _USABLE_FACTOR > wanted):
+            return hot
     row_count = rows.count()
-    shares = share_count(rows.sparkSession, row_count)
-    return cut_into_shares(rows, keys, position, row_count, shares)
+    return cut_into_shares(rows, keys, position, row_count, share_count(spark, row_count))
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """Return the planner's size for ``rows``, which for stored tables is the compressed size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def share_count(spark: SparkSession, row_count: int) -> int:
     """Return into how many shares a table of ``row_count`` rows is divided, at least one."""
+    min_share_rows, max_shares = _share_limits(spark)
+    return max(1, min(row_count // min_share_rows, max_shares))
+
+
+def _shares_sql(spark: SparkSession, row_count: str) -> str:
+    min_share_rows, max_shares = _share_limits(spark)
+    return f"greatest(1, least({row_count} div {min_share_rows}, {max_shares}))"
+
+
+def _share_limits(spark: SparkSession) -> tuple[int, int]:
     min_share_rows = int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
-    return max(1, min(2 * shuffle_partitions(spark), row_count // min_share_rows, _MAX_SHARES))
+    return min_share_rows, min(2 * shuffle_partitions(spark), _MAX_SHARES)
 
 
 def cut_into_shares(
@@ -99,19 +131,32 @@ def cut_into_shares(
     """Do the work of :func:`find_hot_keys` for a known row count and number of shares."""
     if shares < 2:
         return HotKeys()
-    sample_size = min(row_count, shares * _SAMPLED_PER_SHARE)
+    wanted = min(row_count, shares * _SAMPLED_PER_SHARE)
+    return _profile(rows, keys, position, wanted / row_count, 2 * wanted, str(shares))[0]
+
+
+def _profile(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Sequence[ColumnOrName],
+    fraction: float,
+    limit: int,
+    shares: str,
+) -> tuple[HotKeys, int]:
+    """Return the hot keys and size of a sample; ``shares`` is SQL that may use that ``sampled``."""
     key = _as_struct(keys or [F.lit(0)])
-    sample = rows.where(f"rand(0) < {sample_size} / {row_count}").select(key, _as_struct(position))
-    found = _cut_sample(sample.toDF("key", "position"), per_share=max(1, sample_size // shares))
-    if not found:
-        return HotKeys()
+    sample = rows.where(F.rand(0) < fraction).select(key, _as_struct(position)).limit(limit)
+    found = _cut_sample(sample.toDF("key", "position"), shares)
+    sampled = found[0].sampled if found else 0
+    if not (found := [hot for hot in found if hot.cuts]):
+        return HotKeys(), sampled
 
     # The fingerprints are a constant-time test that spares ordinary rows the search of the list.
     key_type, position_type = (column.dataType for column in sample.schema)
     hot_keys = _literal_array([hot.key for hot in found], key_type)
     may_be_hot = F.xxhash64(key).isin([hot.fingerprint for hot in found])
     rank = F.when(may_be_hot, F.array_position(hot_keys, key).cast("int")).otherwise(0)
-    return HotKeys(
+    profile = HotKeys(
         rank=rank if keys else F.lit(1),
         slice_counts=[len(hot.cuts) + 1 for hot in found],
         cuts=[
@@ -122,25 +167,36 @@ def cut_into_shares(
         cut_type=StructType([StructField("rank", IntegerType()), *position_type.toNullable()]),
         has_hot_ties=any(hot.has_ties for hot in found),
     )
+    return profile, sampled
+
 
+def _cut_sample(sample: DataFrame, shares: str) -> list[Row]:
+    """Return the keys with over a share of the sample, hottest first, with even cuts.
 
-def _cut_sample(sample: DataFrame, per_share: int) -> list[Row]:
-    """Return the keys with over ``per_share`` sampled rows, hottest first, with even cuts."""
+    The largest key is returned in any case, to tell how many rows were ``sampled``.
+    """
     as_json = {**MICROSECOND_TIMES, "ignoreNullFields": "false"}
-    cuts = F.expr("transform(sequence(1, slices - 1), n -> seen[int(n * size(seen) div slices)])")
-    has_ties = f"size(filter(seen, (at, i) -> at = get(seen, i + {per_share}))) > 0"
+    cut_numbers = "array_remove(sequence(0, slices - 1), 0)"
+    cuts = F.expr(f"transform({cut_numbers}, n -> seen[int(n * size(seen) div slices)])")
+    has_ties = "size(filter(seen, (at, i) -> at = get(seen, i + per_share))) > 0"
+    by_size = Window.partitionBy(F.isnull("seen")).orderBy(F.size("seen").desc())
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = (
         sample.groupBy("key")
         .agg(F.expr("sort_array(collect_list(position)) AS seen"))
-        .selectExpr("*", f"ceil(size(seen) / {per_share}) AS slices")
-        .where("slices > 1")
+        .withColumn("sampled", F.sum(F.size("seen")).over(whole))
+        .withColumn("place", F.row_number().over(by_size))
+        .selectExpr("*", f"int(greatest(1, sampled div {shares})) AS per_share")
+        .selectExpr("*", "ceil(size(seen) / per_share) AS slices")
+        .where("slices > 1 OR place = 1")
         .select(
             F.to_json("key", as_json),
             F.xxhash64("key"),
             F.transform(cuts, lambda cut: F.to_json(cut, as_json)),
             F.expr(has_ties),
+            "sampled",
         )
-        .toDF("key", "fingerprint", "cuts", "has_ties")
+        .toDF("key", "fingerprint", "cuts", "has_ties", "sampled")
     )
     return sorted(found.collect(), key=lambda hot: (-len(hot.cuts), hot.key))
 
