@@ -3,27 +3,49 @@
 Only the columns that the function needs leave the JVM, in Arrow batches.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-import tillmark
 from tillmark.operators import windows
 from tillmark.operators.joins import skew_join
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import discard, materialize
 
-# Ship this package's functions with the task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(tillmark)
+# Gets different values in ascending order, and the summed weight of each.
+WeightedFunction = Callable[[np.ndarray, np.ndarray], Any]
 
-WeightedAggregate = Callable[[np.ndarray, np.ndarray], Any]
+_ENTRIES = "sort_array(collect_list(struct(value, weight))) AS entries"
+
+
+class RankSelection(NamedTuple):
+    """An aggregate that, like any quantile, picks a value by the weight below and above it alone."""
+
+    pick: WeightedFunction
+
+
+class Mergeable(NamedTuple):
+    """An aggregate in three steps, of which ``merge`` must be associative.
+
+    ``partial`` summarizes a run of a group's values, ``merge`` joins the summaries of a run and of
+    the next, and ``finish`` turns that of all values into the result.
+    """
+
+    partial: WeightedFunction
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], Any]
+
+
+WeightedAggregate = WeightedFunction | RankSelection | Mergeable
 
 
 def map_column(
@@ -81,68 +103,114 @@ def aggregate_weighted(
     keys: Sequence[str],
     value: str,
     weight: str,
-    function: WeightedAggregate,
+    aggregate: WeightedAggregate,
     result_type: str,
     *,
-    selects_by_rank: bool = False,
-    max_values: int = 100_000,
+    values_per_call: int = 100_000,
 ) -> DataFrame:
-    """Return ``keys``, ``total_weight`` and the ``result`` of ``function(values, weights)``.
+    """Return ``keys``, ``total_weight`` and the exact ``result`` of ``aggregate`` per group.
 
-    The function gets a group's different non-null values in ascending order, each with its summed
-    weight, so a group may have any number of rows. It never gets more than ``max_values`` of them.
-
-    A group with more different values is an error unless ``selects_by_rank`` is set. That promises
-    that the function, like any quantile, picks one of the values by the weights below and above it
-    alone. Such a group is then narrowed down to the exact answer in a few more passes.
+    Equal non-null values are first merged into one with their summed weight, so a group may have
+    any number of rows. A plain function then gets all of a group's different values in one call,
+    and so in one task. Declare it a :class:`RankSelection` or a :class:`Mergeable` where those may
+    not fit in memory: no call then gets more than ``values_per_call``, for the same result.
     """
-    if max_values < 4:
-        raise ValueError("max_values must be at least 4")
+    if values_per_call < 4:
+        raise ValueError("values_per_call must be at least 4")
     weighted = rows.select(F.struct(*keys), value, weight).toDF("key", "value", "weight")
     weighted = weighted.where("value IS NOT NULL AND weight IS NOT NULL")
-    histogram = materialize(weighted.groupBy("key", "value").agg(F.sum("weight").alias("weight")))
-    while not histogram.groupBy("key").count().where(F.col("count") > max_values).isEmpty():
-        if not selects_by_rank:
-            raise ValueError(f"a group has more than {max_values} different values of {value}")
-        histogram = _narrow(histogram, function, result_type, max_values)
-    return _apply(histogram, function, result_type).select("key.*", "total_weight", "result")
-
-
-def _apply(histogram: DataFrame, function: WeightedAggregate, result_type: str) -> DataFrame:
-    """Call ``function`` per key. Many groups share an Arrow batch, unlike in a grouped UDF."""
+    histogram = weighted.groupBy("key", "value").agg(F.sum("weight").alias("weight"))
+    match aggregate:
+        case RankSelection(pick):
+            results = _select(materialize(histogram), pick, result_type, values_per_call)
+        case Mergeable():
+            results = _merge_runs(materialize(histogram), aggregate, result_type, values_per_call)
+        case _:
+            results = _apply(histogram, ["key"], aggregate, result_type)
+    return results.selectExpr("key.*", "weight AS total_weight", "result")
+
+
+def _apply(
+    histogram: DataFrame, groups: list[str], function: WeightedFunction, result_type: str
+) -> DataFrame:
+    """Call ``function`` per group. Many groups share an Arrow batch, unlike in a grouped UDF."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
-    def apply(groups: pa.Array) -> pa.Array:
-        entries = groups.flatten()
+    def apply(lists: pa.Array) -> pa.Array:
+        entries = lists.flatten()
         values, weights = (field.to_numpy(zero_copy_only=False) for field in entries.flatten())
-        ends = np.cumsum(groups.value_lengths().to_numpy()).tolist()
+        ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
         spans = map(slice, [0, *ends], ends)
         return pa.array([function(values[span], weights[span]) for span in spans], arrow_type)
 
-    groups = histogram.groupBy("key").agg(
-        F.sum("weight").alias("total_weight"),
-        F.expr("sort_array(collect_list(struct(value, weight))) AS entries"),
-    )
-    return groups.select("key", "total_weight", apply("entries").alias("result"))
+    gathered = histogram.groupBy(groups).agg(F.sum("weight").alias("weight"), F.expr(_ENTRIES))
+    return gathered.select(*groups, "weight", apply("entries").alias("result"))
 
 
-def _narrow(
-    histogram: DataFrame, function: WeightedAggregate, result_type: str, max_values: int
-) -> DataFrame:
-    """Let ``function`` pick among runs of values, then lump all before and after the picked run."""
+def _select(histogram: DataFrame, pick: WeightedFunction, result_type: str, limit: int) -> DataFrame:
+    """Apply ``pick`` to the groups within the limit, and to the others once they are narrowed."""
+    oversize = histogram.groupBy("key").count().where(F.col("count") > limit)
+    if oversize.isEmpty():
+        return _apply(histogram, ["key"], pick, result_type)
+    marked = materialize(skew_join(histogram, oversize, ["key"], "left"))
+    narrowed = _narrow(marked.where("count IS NOT NULL").drop("count"), pick, limit)
+    discard(histogram)
+    small = _apply(marked.where("count IS NULL"), ["key"], pick, result_type)
+    return small.unionByName(_select(narrowed, pick, result_type, limit))
+
+
+def _narrow(histogram: DataFrame, pick: WeightedFunction, limit: int) -> DataFrame:
+    """Let ``pick`` choose among runs of values, then lump all before and after the chosen run."""
     numbered = windows.ordered_groups(histogram, ["key"], ["value"]).with_columns(
         row_no=windows.row_number(), size=windows.group_size()
     )
-    run = f"(row_no - 1) * {max_values} div size AS run"
+    run = f"(row_no - 1) * {limit} div size AS run"
     in_runs = materialize(numbered.rows.selectExpr("key", "value", "weight", run))
     lumped = (F.max("value").alias("value"), F.sum("weight").alias("weight"))
     runs = in_runs.groupBy("key", "run").agg(*lumped)
-    picks = _apply(runs, function, result_type).selectExpr("key", "result AS value")
+    value_type = histogram.schema["value"].dataType.simpleString()
+    picks = _apply(runs, ["key"], pick, value_type).selectExpr("key", "result AS value")
     picked_runs = materialize(runs.join(picks, ["key", "value"]).selectExpr("key", "run AS picked"))
-    return materialize(
+    narrowed = materialize(
         skew_join(in_runs, picked_runs, ["key"])
         .groupBy("key", F.expr("sign(run - picked)"), F.expr("if(run = picked, value, NULL)"))
         .agg(*lumped)
         .select("key", "value", "weight")
     )
+    discard(in_runs, picked_runs)
+    return narrowed
+
+
+def _merge_runs(histogram: DataFrame, steps: Mergeable, result_type: str, limit: int) -> DataFrame:
+    """Summarize runs of ``limit`` values, and merge ``limit`` summaries at a time up a tree."""
+
+    def summarize(values: np.ndarray, weights: np.ndarray) -> bytes:
+        return cloudpickle.dumps(steps.partial(values, weights))
+
+    def merged(summaries: DataFrame, then: Callable[[Any], Any], kind: str) -> DataFrame:
+        parts = F.expr("sort_array(collect_list(struct(run, result))).result AS parts")
+        parents = summaries.groupBy("key", F.expr(f"run div {limit} AS parent"))
+        gathered = parents.agg(F.sum("weight").alias("weight"), parts)
+        result = _fold(steps.merge, then, kind)("parts").alias("result")
+        return gathered.select("key", F.col("parent").alias("run"), "weight", result)
+
+    largest = histogram.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    ordered = windows.ordered_groups(histogram, ["key"], ["value"])
+    runs = ordered.with_columns(row_no=windows.row_number()).rows
+    runs = runs.withColumn("run", F.expr(f"(row_no - 1) div {limit}"))
+    summaries = _apply(runs, ["key", "run"], summarize, "binary")
+    while (largest := -(-largest // limit)) > limit:
+        summaries = merged(summaries, cloudpickle.dumps, "binary")
+    return merged(summaries, steps.finish, result_type)
+
+
+def _fold(merge: Callable, then: Callable, result_type: str) -> Callable[[str], Column]:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def apply(lists: pa.Array) -> pa.Array:
+        folded = (reduce(merge, map(pickle.loads, parts)) for parts in lists.to_pylist())
+        return pa.array(list(map(then, folded)), arrow_type)
+
+    return apply

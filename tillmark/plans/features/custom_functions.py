@@ -34,18 +34,20 @@ def weighted_median(values: np.ndarray, weights: np.ndarray) -> int:
 def median_price_paid(
     spark: SparkSession,
     data_dir: str,
-    median: user_functions.WeightedAggregate = weighted_median,
+    median: user_functions.WeightedAggregate = user_functions.RankSelection(weighted_median),
     result_type: str = "bigint",
 ) -> DataFrame:
-    """Give each product's units sold and the median price at which a unit was sold."""
+    """Give each product's units sold and the median price at which a unit was sold.
+
+    Any other aggregate of prices and quantities may take the median's place.
+    """
     return user_functions.aggregate_weighted(
         sold_lines(spark, data_dir).where("product_id IS NOT NULL"),
         ["product_id"],
         value="unit_cents",
         weight="quantity",
-        function=median,
+        aggregate=median,
         result_type=result_type,
-        selects_by_rank=True,
     ).toDF("product_id", "units", "median_unit_cents")
 
 
@@ -55,7 +57,9 @@ def url_parameters(
     parse_query: Callable[[str], Iterable[tuple]] = query_parameters,
     schema: str = "param_name string, param_value string",
 ) -> DataFrame:
-    """List the decoded parameters of each event's URL; URLs without a query never reach Python."""
+    """List the decoded parameters of each event's URL, or whatever ``parse_query`` yields for it."""
     events = read_table(spark, data_dir, "shop_events", "event_id", "url")
-    with_query = events.where("contains(url, '?')").distinct()
-    return user_functions.expand_column(with_query, "url", parse_query, schema, "param_no")
+    if parse_query is query_parameters:
+        # This parser yields nothing without a query, so those URLs need not reach Python.
+        events = events.where("contains(url, '?')")
+    return user_functions.expand_column(events.distinct(), "url", parse_query, schema, "param_no")
