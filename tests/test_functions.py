@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import urlencode
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -19,7 +20,13 @@ from tillmark.functions import csv_records, json_objects, numbers, text, times
 from tillmark.functions.barcodes import check_barcodes
 from tillmark.functions.urls import query_parameters
 from tillmark.operators import user_functions
-from tillmark.plans.features.custom_functions import weighted_median
+from tillmark.plans.features.custom_functions import (
+    median_price_paid,
+    url_parameters,
+    weighted_median,
+)
+from tillmark.plans.features.nested_columns import event_properties, product_tags
+from tillmark.session import session_settings
 
 
 @pytest.fixture
@@ -176,18 +183,40 @@ def weighted_rows(spark):
     return spark.createDataFrame(rows, "key string, price bigint, units int")
 
 
-def test_any_aggregate_can_run_over_a_weighted_group(weighted_rows):
-    def mean(values, weights):
-        return (values * weights).sum() / weights.sum()
+def mean(values, weights):
+    return (values * weights).sum() / weights.sum()
 
-    arguments = (weighted_rows, ["key"], "price", "units", mean, "double")
+
+def mode(values, weights):
+    return values[weights.argmax()]
+
+
+MERGEABLE_MEAN = user_functions.Mergeable(
+    partial=lambda values, weights: np.array([values @ weights, weights.sum()]),
+    merge=np.add,
+    finish=lambda sums: sums[0] / sums[1],
+)
+
+
+@pytest.mark.parametrize("aggregate", [mean, MERGEABLE_MEAN], ids=["plain", "mergeable"])
+def test_any_aggregate_can_run_over_a_weighted_group_of_any_size(weighted_rows, aggregate):
+    arguments = (weighted_rows, ["key"], "price", "units", aggregate, "double")
     expected = weighted_rows.groupBy("key").agg(
         F.sum("units"), F.expr("sum(price * units) / sum(units)")
     )
 
     assert_same_rows(user_functions.aggregate_weighted(*arguments), expected)
-    with pytest.raises(ValueError, match="more than 10 different values"):
-        user_functions.aggregate_weighted(*arguments, max_values=10)
+    assert_same_rows(user_functions.aggregate_weighted(*arguments, values_per_call=10), expected)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_summaries_of_short_runs_are_merged_in_order(weighted_rows):
+    listed = user_functions.Mergeable(lambda values, _: values[:4].tolist(), list.__add__, list)
+    result = user_functions.aggregate_weighted(
+        weighted_rows, ["key"], "price", "units", listed, "array<bigint>", values_per_call=4
+    )
+    expected = weighted_rows.groupBy("key").agg(F.sum("units"), F.sort_array(F.collect_set("price")))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -198,9 +227,54 @@ def test_a_large_group_is_narrowed_to_the_same_median(weighted_rows):
         return weighted_median(values, weights)
 
     arguments = (weighted_rows, ["key"], "price", "units")
+    narrowed = user_functions.RankSelection(small_median)
     assert_same_rows(
-        user_functions.aggregate_weighted(
-            *arguments, small_median, "bigint", selects_by_rank=True, max_values=10
-        ),
+        user_functions.aggregate_weighted(*arguments, narrowed, "bigint", values_per_call=10),
         user_functions.aggregate_weighted(*arguments, weighted_median, "bigint"),
     )
+
+
+def test_a_product_with_very_many_prices_changes_no_answer(spark, shop):
+    sold = [(1, price, 4 if price == 50_000 else 1) for price in range(100_001)]
+    sold += [(2, 10, 4), (2, 20, 1), (2, 30, 2), (2, 47, 3)]
+    fields = ("purchase_id", "line_no", "product_id", "unit_cents", "quantity")
+    data_dir = shop(purchase_lines=[dict(zip(fields, (n, 1, *row))) for n, row in enumerate(sold)])
+
+    for arguments, of_large, of_small in (
+        ((), 50_000, 20),
+        ((mode,), 50_000, 10),
+        ((mean, "double"), 50_000.0, 26.1),
+        ((MERGEABLE_MEAN, "double"), 50_000.0, 26.1),
+    ):
+        result = median_price_paid(spark, data_dir, *arguments)
+        assert_same_rows(result, [(1, 100_004, of_large), (2, 10, of_small)])
+
+
+def test_a_callers_url_function_sees_urls_without_a_query(spark, shop):
+    urls = ["/plain", "/with?a=1", "", None]
+    data_dir = shop(shop_events=[{"event_id": n, "url": url} for n, url in enumerate(urls)])
+    lengths = url_parameters(spark, data_dir, lambda url: [(len(url),)], "length int")
+    assert_same_rows(lengths, [(0, 1, 6), (1, 1, 9), (2, 1, 0)])
+
+
+def test_a_very_long_tag_list_is_unnested(spark, shop):
+    tags = [None if n % 40_000 == 7 else f"tag {n % 40_000}" for n in range(100_000)]
+    rows = product_tags(spark, shop(products=[{"product_id": 1, "tags": tags}]))
+    assert_same_rows(rows, [(1, n + 1, tag, n >= 40_000) for n, tag in enumerate(tags)])
+
+
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_read(spark, shop):
+    # Oversized, and in part damaged, on purpose for this test.
+    deep, long_key = '[{"]":' * 20_000 + "0" + "}]" * 20_000, "k" * 60_000
+    valid = [f'"x":{deep}', f'"x":{"9" * 5_000}', f'"{long_key}":1e999', '"x":1,"x":"\\ud800"']
+    invalid = [f'"x":{deep.replace("0", "00")}', f'"x":[{deep}', f'"{long_key}":NaN']
+    texts = [f'{{"campaign":"é","position":7,"flags":[1,{{}}],{rest}}}' for rest in valid + invalid]
+    data_dir = shop(shop_events=[{"event_id": n, "props": text} for n, text in enumerate(texts)])
+
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        rows = sorted(event_properties(spark, data_dir).collect())
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+    assert [row.is_object for row in rows] == [True] * len(valid) + [False] * len(invalid)
+    assert all(row[3:] == ("é", 7, None, 2) for row in rows[: len(valid)])
+    assert rows[2].prop_keys == ["campaign", "flags", long_key, "position"]

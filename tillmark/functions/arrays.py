@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.functions.columns import ColumnOrName, as_column
+from tillmark.functions.columns import ColumnOrName, bind
 from tillmark.functions.numbers import finite
 
 
@@ -29,8 +29,19 @@ def top_position(values: ColumnOrName) -> Column:
     return F.array_position(values, F.array_max(values)).cast("int")
 
 
-def first_position(values: ColumnOrName, element: ColumnOrName) -> Column:
-    """Return the first position, from 1, of ``element``, which may be null; 0 if it is absent."""
-    element = as_column(element)
-    first_null = F.array_position(F.transform(values, lambda value: value.isNull()), True)
-    return F.when(element.isNull(), first_null).otherwise(F.array_position(values, element))
+def with_repeat_flags(values: ColumnOrName) -> Column:
+    """Return structs of ``value``, ``position`` from 1, and ``is_repeat`` if an earlier one equals it.
+
+    They come sorted by value, which finds the repeats without a search per element.
+    """
+
+    def flagged(ordered: Column) -> Column:
+        def is_repeat(entry: Column, at: Column) -> Column:
+            return (at > 0) & entry["value"].eqNullSafe(F.get(ordered, at - 1)["value"])
+
+        return F.transform(ordered, lambda one, at: one.withField("is_repeat", is_repeat(one, at)))
+
+    numbered = F.transform(
+        values, lambda value, at: F.struct(value.alias("value"), (at + 1).alias("position"))
+    )
+    return bind(F.sort_array(numbered), flagged)

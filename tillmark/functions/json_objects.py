@@ -4,28 +4,36 @@
 Here a document is parsed once and each value is taken only if it has the expected type.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
 
 from tillmark.functions.columns import ColumnOrName
+from tillmark.functions.oversize_json import read_oversize
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: ``text`` if it is exactly one JSON object, else null.
 
-    RFC 8259 lets a key repeat. Spark allows that only through a session setting, which has to
-    outlast this lazy call, so it is turned on and left on. The last value of a key wins.
+    Spark's parser also refuses some valid objects: those with very deep nesting, very long numbers
+    or keys or, unless the session allows it, a repeated key. So a refused text that begins and ends
+    like an object gets a second, strict reading in Python. No other text leaves the JVM. The last
+    value of a repeated key wins.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     # The parser ignores whatever follows the first value. Parsing "[text,seal]" shows that
     # nothing does: only then is the seal the second element.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return rows.withColumn(name, F.when(is_object, F.try_parse_json(sealed))).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    is_doubtful = F.isnull(name) & trimmed.startswith("{") & trimmed.endswith("}")
+    read_again = F.arrow_udf(_read_again, VariantType())
+    return (
+        rows.withColumn(name, F.when(trimmed.startswith("{"), F.try_parse_json(sealed)))
+        .withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+        .withColumn(name, F.coalesce(name, read_again(F.when(is_doubtful, F.col(text)))))
     )
 
 
@@ -49,6 +57,12 @@ def array_at(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def _read_again(texts: pa.Array) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    variants = [read_oversize(text) for text in encoded.dictionary.to_pylist()]
+    return pa.array(variants, to_arrow_type(VariantType())).take(encoded.indices)
+
+
 def _scalar_at(document: ColumnOrName, path: str, sql_type: str) -> Column:
     found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
     return F.when(found_type == sql_type, F.try_variant_get(document, path, sql_type))

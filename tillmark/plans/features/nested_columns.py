@@ -24,11 +24,14 @@ def describe_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every product's tags by position, marking repeats; no tags gives one row numbered 0."""
-    tags = read_table(
-        spark, data_dir, "products", "product_id", "tags", "posexplode_outer(tags) AS (index, tag)"
-    ).withColumn("tag_no", F.expr("coalesce(index + 1, 0)"))
-    is_repeat = F.coalesce(arrays.first_position("tags", "tag") < F.col("tag_no"), F.lit(False))
-    return tags.select("product_id", "tag_no", "tag", is_repeat.alias("is_repeat"))
+    products = read_table(spark, data_dir, "products")
+    tags = products.select("product_id", F.inline_outer(arrays.with_repeat_flags("tags")))
+    return tags.selectExpr(
+        "product_id",
+        "coalesce(position, 0) AS tag_no",
+        "value AS tag",
+        "coalesce(is_repeat, false) AS is_repeat",
+    )
 
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:

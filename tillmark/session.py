@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON may repeat a key; without this, such objects take a slower way through Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site per column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
