@@ -1,5 +1,6 @@
 """Streams give the batch answer wherever batches end or the job stops, and release their state."""
 
+import inspect
 import itertools
 from datetime import datetime, timedelta
 from functools import partial
@@ -7,13 +8,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import Stop
+from tests.building import AT_SCALE, Stop, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tillmark.operators.aggregates import latest_per_key
 from tillmark.operators.skew import MIN_SHARE_ROWS_SETTING
 from tillmark.session import session_settings
 from tillmark.sources import folders
 from tillmark.streaming import jobs, replay, windows
-from tillmark.streaming.carts import CART_SCHEMA, advance_carts
+from tillmark.streaming.carts import cart_table
 from tillmark.streaming.events import unique_events
 from tillmark.streaming.joins import carts_with_purchases
 from tillmark.streaming.replay import Replay
@@ -46,8 +48,11 @@ def replay_of(spark, folder, rows: list[tuple]) -> Replay:
     ]
     schema = """arrival timestamp_ntz, event_id bigint, received timestamp_ntz,
                 event_ts timestamp_ntz, event_type string, shopper_id bigint, device_id bigint"""
-    played = Replay(spark.createDataFrame(events, schema), "arrival", str(folder), rows[-1][0] + 1)
-    played.stream = played.stream.selectExpr("*", "coalesce(received, arrival) AS received_ts")
+    table = spark.createDataFrame(events, schema).coalesce(1)
+    for batch in range(rows[-1][0] + 1):
+        played = Replay(table.where(f"minute(arrival) = {batch}"), "arrival", str(folder), 1)
+    received = F.expr("coalesce(received, arrival)")
+    played.stream = played.stream.withColumn("received_ts", received).drop("arrival")
     return played
 
 
@@ -79,13 +84,23 @@ def test_other_batch_boundaries_and_two_stops_change_nothing(
     assert not spark.streams.active
 
 
-def test_state_on_disk_and_a_store_without_atomic_moves(spark, small_shop, monkeypatch):
+def test_state_as_the_session_sets_it_and_a_store_without_atomic_moves(
+    spark, small_shop, tmp_path, monkeypatch
+):
     monkeypatch.setattr(replay, "_ATOMIC_MOVES", ())
-    monkeypatch.setattr(replay, "_MAX_ROWS_FOR_HEAP_STATE", 0)
-    before = spark.conf.getAll
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    chosen = {
+        "spark.sql.streaming.stateStore.providerClass": on_heap,
+        replay.STATE_PARTITIONS_SETTING: "3",
+    }
+
+    with session_settings(spark, chosen):
+        before = spark.conf.getAll
+        sessions = jobs.stream_sessions(spark, small_shop, str(tmp_path))
+        assert spark.conf.getAll == before
 
-    assert_matches_sql(jobs.stream_sessions(spark, small_shop), jobs.stream_sessions, small_shop)
-    assert spark.conf.getAll == before
+    assert_matches_sql(sessions, jobs.stream_sessions, small_shop)
+    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.delta"))) == 3
 
 
 def test_a_batch_that_is_handed_over_again_is_not_applied_twice(
@@ -116,10 +131,11 @@ def test_copies_out_of_turn_are_dropped_and_old_ids_forgotten(spark, tmp_path):
         (5, 5, 9 * DAY, 0, "view"),
     ]
     played = replay_of(spark, tmp_path, rows)
+    table = StateTable(spark, f"{tmp_path}/table", "event_id bigint")
 
-    table = played.append_to_table(unique_events(played.stream))
+    played.for_each_batch(unique_events(played.stream), table.apply_batch)
 
-    assert_same_rows(table.select("event_id"), [(1,), (2,), (3,), (4,), (5,)])
+    assert_same_rows(table.read(), [(1,), (2,), (3,), (4,), (5,)])
     assert_same_rows(held_state(spark, tmp_path, 0).select("key.event_id"), [(4,), (5,)])
 
 
@@ -171,7 +187,7 @@ def test_carts_ignore_copies_of_events_from_earlier_batches(spark, tmp_path):
                     event_type string, amount_cents bigint"""
         return spark.createDataFrame([(7, MIDNIGHT, *row) for row in rows], schema)
 
-    carts = StateTable(spark, str(tmp_path), CART_SCHEMA, advance_carts)
+    carts = cart_table(spark, str(tmp_path))
     carts.apply_batch(batch((1, "cart", 500), (2, "cart", 300)), 0)
     carts.apply_batch(batch((2, "cart", 300), (3, "cart", 1), (4, "purchase", 9)), 1)
     carts.apply_batch(batch((1, "cart", 500), (5, "cart", -20), (5, "cart", -20)), 2)
@@ -227,3 +243,87 @@ def test_one_busy_hour_on_one_device_is_spread_over_tasks(spark, shop, tmp_path)
     busiest = result.select(task).groupBy("task").count().agg(F.max("count")).first()[0]
     assert busiest < 0.6 * result.count()
     assert held_state(spark, tmp_path, 0, joinSide="right").isEmpty()
+
+
+def visit(event_id: int, at: datetime, kind: str = "cart") -> dict:
+    ids = {"event_id": event_id, "shopper_id": 1, "device_id": 1}
+    return ids | {"received_ts": at, "event_ts": at, "event_type": kind, "amount_cents": 10}
+
+
+def change(change_id: int, at: datetime) -> dict:
+    return {"change_id": change_id, "shopper_id": 1, "change_type": "update", "changed_ts": at}
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_an_open_stream_takes_added_rows_once_even_from_before_1970(spark, shop, tmp_path, job):
+    old = [visit(1, datetime(1, 1, 2)), visit(2, datetime(1969, 12, 31, 23, 50))]
+    added = [old[1], visit(3, datetime(1970, 1, 1), "purchase"), visit(4, MIDNIGHT)]
+    data_dir = shop(shop_events=old, shopper_changes=[change(1, MIDNIGHT)], products=[])
+    stay_open = {"close": False} if "close" in inspect.signature(job).parameters else {}
+
+    with session_settings(spark, {replay.STATE_PARTITIONS_SETTING: "2"}):
+        job(spark, data_dir, str(tmp_path), **stay_open)
+        write_table(data_dir, "shop_events", added)
+        write_table(data_dir, "shopper_changes", [change(2, minute(-DAY))])
+        result = job(spark, data_dir, str(tmp_path))
+
+    assert_matches_sql(result, job, data_dir)
+
+
+def test_rows_that_a_stream_can_no_longer_take_are_refused_not_lost(spark, shop, tmp_path):
+    data_dir = shop(shop_events=[visit(1, MIDNIGHT)])
+    closed, still_open = str(tmp_path / "closed"), str(tmp_path / "open")
+    jobs.stream_hourly_totals(spark, data_dir, closed)
+    jobs.stream_unique_events(spark, data_dir, still_open)
+
+    write_table(data_dir, "shop_events", [visit(2, minute(-3 * DAY))])
+    assert jobs.stream_unique_events(spark, data_dir, still_open).count() == 2
+    with pytest.raises(ValueError, match="closed, but its source has 1 new rows"):
+        jobs.stream_hourly_totals(spark, data_dir, closed)
+
+    write_table(data_dir, "shop_events", [visit(3, minute(-3 * DAY - 1))])
+    with pytest.raises(ValueError, match="arrived before those already taken"):
+        jobs.stream_unique_events(spark, data_dir, still_open)
+
+
+def test_late_and_undated_carts_are_counted_under_their_own_day(spark, shop):
+    on_time = visit(1, minute(5)) | {"product_id": 7}
+    late = on_time | {"event_id": 2, "received_ts": minute(40 * DAY)}
+    undated = visit(3, minute(DAY)) | {"event_ts": None}
+    products = [{"product_id": 7, "category_id": 70}]
+    data_dir = shop(shop_events=[on_time, late, late, undated], products=products)
+
+    totals = jobs.stream_category_carts(spark, data_dir)
+
+    assert_same_rows(totals, [(MIDNIGHT, 70, 2, 20), (None, None, 1, 10)])
+
+
+@pytest.mark.parametrize("settings", [{}, AT_SCALE], ids=["keys broadcast", "keys screened"])
+def test_a_small_batch_writes_only_its_own_carts(spark, tmp_path, settings):
+    def batch(shoppers: int, event_id: int):
+        return spark.range(shoppers).selectExpr(
+            "id AS shopper_id",
+            "TIMESTAMP_NTZ '2025-01-01' AS received_ts",
+            f"{event_id}L AS event_id",
+            "'cart' AS event_type",
+            "5L AS amount_cents",
+        )
+
+    carts = cart_table(spark, str(tmp_path))
+    carts.apply_batch(batch(100_000, 1), 0)
+    with session_settings(spark, settings):
+        carts.apply_batch(batch(10, 2), 1)
+
+    assert carts.versions.read().count() == 10
+    assert_same_rows(carts.read().groupBy("cart_cents").count(), [(5, 99_990), (10, 10)])
+
+
+def test_compacting_a_state_table_changes_nothing_and_frees_its_folders(spark, tmp_path):
+    latest = partial(latest_per_key, keys=["id"], version="batch")
+    table = StateTable(spark, str(tmp_path), "id bigint, batch int", latest, compact_after=2)
+    for number in range(6):
+        table.apply_batch(spark.range(number, 6).withColumn("batch", F.lit(number)), number)
+
+    assert_same_rows(table.read(), [(number, number) for number in range(6)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(list(tmp_path.iterdir())) == 4

@@ -18,6 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR", help="folder that holds <table>.parquet")
     run.add_argument("--out-dir", help="where the job keeps its tables; reuse it to resume")
+    run.add_argument("--keep-open", action="store_true", help="let a stream take later rows too")
     run.add_argument("--save", help="new folder for the result, instead of printing a few rows")
     run.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="used by --save")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -31,8 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     if options.out_dir and not writes_tables(job):
         parser.error(f"{options.job} keeps no tables; use --save for its result")
-    folders = {"out_dir": options.out_dir} if options.out_dir else {}
-    result = job(build_session(options.master), options.data_dir, **folders)
+    settings = {"out_dir": options.out_dir} if options.out_dir else {}
+    if options.keep_open and "close" in inspect.signature(job).parameters:
+        settings["close"] = False
+    result = job(build_session(options.master), options.data_dir, **settings)
     if options.save:
         write_files(result, options.save, options.format)
     else:

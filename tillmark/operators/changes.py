@@ -1,32 +1,34 @@
 """Applying a change log: to the latest state of each key, or to its full history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.id_bits import id_bits, id_block
 from tillmark.operators import windows
 from tillmark.operators.aggregates import latest_per_key
 from tillmark.operators.joins import fits_broadcast
 
+# Kept as bits, that many hashes take a million rows at most.
+_KEY_HASHES = 2**26
 
-def update_touched(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    update: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Return ``update(stored)``, for an update that only affects the non-null keys in ``batch``.
 
-    Where a small batch meets a large table, the other rows are copied without a shuffle.
+def touched_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the rows of ``stored`` whose key occurs in ``batch``, without shuffling the others.
+
+    Where the keys are too many to broadcast, a bitmap of their hashes, which is bounded, screens
+    the table first.
     """
     keys = list(keys)
     touched_keys = batch.select(keys).distinct()
-    if fits_broadcast(stored) or not fits_broadcast(touched_keys):
-        return update(stored)
-    touched = stored.join(F.broadcast(touched_keys), keys, "left_semi")
-    untouched = stored.join(F.broadcast(touched_keys), keys, "left_anti")
-    return untouched.unionByName(update(touched)).select(stored.columns)
+    if fits_broadcast(touched_keys):
+        return stored.join(F.broadcast(touched_keys), keys, "left_semi").select(stored.columns)
+    key_hash = F.pmod(F.xxhash64(*keys), F.lit(_KEY_HASHES))
+    bitmap = batch.select(key_hash.alias("_hash")).groupBy(id_block("_hash")).agg(id_bits("_hash"))
+    is_set = F.expr("shiftright(_hash, 6) = id_block AND getbit(id_bits, int(_hash & 63)) = 1")
+    screened = stored.withColumn("_hash", key_hash).join(F.broadcast(bitmap), is_set, "left_semi")
+    return screened.join(touched_keys, keys, "left_semi").select(stored.columns)
 
 
 def merge_changes(
@@ -35,13 +37,16 @@ def merge_changes(
     """Return ``stored`` with each key's row replaced by its change of greatest ``version``.
 
     Both sides have the same columns. A change older than the stored row loses, so changes may
-    repeat or come in any order, provided that deletes stay in the table as marked rows.
+    repeat or come in any order, provided that deletes stay in the table as marked rows. Where
+    few changes meet a large table, its other rows are copied without a shuffle.
     """
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.unionByName(changes), keys, version)
-
-    return update_touched(stored, changes, keys, keep_latest)
+    keys = list(keys)
+    touched_keys = changes.select(keys).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(touched_keys):
+        return latest_per_key(stored.unionByName(changes), keys, version)
+    merged = latest_per_key(touched_rows(stored, changes, keys).unionByName(changes), keys, version)
+    untouched = stored.join(F.broadcast(touched_keys), keys, "left_anti")
+    return untouched.unionByName(merged).select(stored.columns)
 
 
 def build_history(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources import folders
 from tillmark.sources.layout import read_partitioned, replace_partitions
-from tillmark.sources.loads import plan_loads
+from tillmark.sources.loads import StagedLoads
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
 
@@ -31,14 +31,14 @@ class DailyActivity:
         self.path = path
         self.ledger = f"{path}/ledger"
         self.table = f"{path}/activity"
+        self.finished = f"{path}/finished"
         folders.make_folder(spark, self.table)
 
     def load(self, name: str, events: DataFrame) -> None:
         """Add ``events``, unless a load of this ``name`` has already finished."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
             raise ValueError(f"a load's name must be a plain folder name, not {name!r}")
-        marker = f"{self.path}/finished/{name}"
-        if folders.exists(self.spark, marker):
+        if self.has_finished(name):
             return
         entries = events.selectExpr(
             "event_id",
@@ -56,7 +56,10 @@ class DailyActivity:
             ledger = self.spark.read.schema(entries.schema).option("basePath", self.ledger)
             recounted = _summarize(ledger.parquet(*touched_dates).drop("load"))
             replace_partitions(recounted, self.table, "event_date")
-        folders.write_marker(self.spark, marker)
+        folders.write_marker(self.spark, f"{self.finished}/{name}")
+
+    def has_finished(self, name: str) -> bool:
+        return folders.exists(self.spark, f"{self.finished}/{name}")
 
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.table, StructType.fromDDL(_ACTIVITY_SCHEMA))
@@ -65,11 +68,18 @@ class DailyActivity:
 def refresh_daily_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Feed the events to the daily activity table in loads by arrival, and return the table."""
-    events = read_table(spark, data_dir, "shop_events")
+    """Feed the events to the daily activity table in loads by arrival, and return the table.
+
+    Running again with the same ``out_dir`` loads only the events that have been added since.
+    """
+    columns = ("event_id", "received_ts", "event_ts", "event_type", "shopper_id", "amount_cents")
+    events = read_table(spark, data_dir, "shop_events", *columns)
     activity = DailyActivity(spark, out_dir or new_folder(spark, "daily-activity"))
-    for name, in_load in plan_loads(events, "received_ts").conditions():
-        activity.load(name, events.where(in_load))
+    loads = StagedLoads(spark, f"{activity.path}/loads", "received_ts")
+    loads.stage(events)
+    for name, path in loads.paths().items():
+        if not activity.has_finished(name):
+            activity.load(name, spark.read.schema(events.schema).parquet(path))
     return activity.read()
 
 

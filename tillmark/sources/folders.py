@@ -1,8 +1,13 @@
 """Folder operations on any file system that Spark can write to."""
 
+import posixpath
+from collections.abc import Collection
+from contextlib import closing
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _made_in_this_run: set[str] = set()
 
@@ -36,6 +41,37 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def file_stamps(spark: SparkSession, uris: Collection[str]) -> list[str]:
+    """Return ``<size>@<time of change> <path>`` for each file, from one listing per folder."""
+    wanted = {urlsplit(uri).path for uri in uris}
+    stamps = []
+    for parent in {posixpath.dirname(uri) for uri in uris}:
+        file_system, location = _locate(spark, unquote(parent))
+        for status in file_system.listStatus(location):
+            if (path := status.getPath().toUri().getRawPath()) in wanted:
+                stamps.append(f"{status.getLen()}@{status.getModificationTime()} {path}")
+    return sorted(stamps)
+
+
+def is_from_files(stamps: Collection[str]) -> Column:
+    """Return a filter by which a scan skips all files but those of these sizes and times."""
+    own = F.expr("_metadata.file_size || '@' || unix_millis(_metadata.file_modification_time)")
+    return own.isin([stamp.partition(" ")[0] for stamp in stamps])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):

@@ -1,58 +1,130 @@
-"""Cutting a stored table into successive loads by arrival time."""
+"""Cutting a growing table into successive loads by arrival time, each row once."""
 
+import json
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import quotient
-from tillmark.functions.times import epoch_micros, from_epoch_micros
+from tillmark.functions.times import epoch_micros, from_epoch_micros, micros_in
 from tillmark.session import shuffle_partitions
+from tillmark.sources import folders
+from tillmark.sources.versions import VersionedFolder
 
 MIN_LOADS = 3
 _ROWS_PER_TASK = 2_000_000
-_TRACKED_INSTANTS = 512
+_PROGRESS = "_progress.json"
 
 
 @dataclass(frozen=True)
-class LoadPlan:
-    """``count`` adjoining periods of ``width`` microseconds from ``start`` that hold all rows.
+class Progress:
+    """The source files read so far, the rows staged, and their latest arrival in microseconds."""
 
-    ``busiest_instant`` is about how many rows share the most common arrival time.
+    files: Sequence[str] = ()
+    row_count: int = 0
+    latest: int | None = None
+
+
+class StagedLoads:
+    """The loads of a table, stored under ``path`` with one version per call of :meth:`stage`.
+
+    A consumer may move the loads on to the folder ``moved_to``.
     """
 
-    arrival: str
-    start: int
-    width: int
-    count: int
-    row_count: int = 0
-    busiest_instant: int = 0
+    def __init__(self, spark: SparkSession, path: str, arrival: str, moved_to: str | None = None):
+        self.spark = spark
+        self.versions = VersionedFolder(spark, path)
+        self.arrival = arrival
+        self.moved_to = [moved_to] if moved_to else []
+
+    def progress(self) -> Progress:
+        if current := self.versions.current():
+            return Progress(**json.loads(folders.read_text(self.spark, f"{current.path}/{_PROGRESS}")))
+        return Progress()
+
+    def paths(self) -> dict[str, str]:
+        """Return the loads that are still here, in order, each under a name that never changes."""
+        numbered = sorted(
+            (version.number, int(path.rpartition("=")[2]), path)
+            for version in self.versions.newest_first()
+            for path in folders.matching(self.spark, f"{version.path}/load=*")
+        )
+        return {f"run{version}_load{load}": path for version, load, path in numbered}
 
-    def load_number(self) -> Column:
-        """Return the load, from 0, that a row belongs to."""
-        return quotient(epoch_micros(self.arrival) - self.start, self.width)
+    def stage(
+        self,
+        rows: DataFrame,
+        min_loads: int = MIN_LOADS,
+        max_backdating: timedelta | None = None,
+        is_closed: bool = False,
+    ) -> None:
+        """Store what is new in ``rows`` as further loads of about equal size, in one scan.
 
-    def conditions(self) -> Iterator[tuple[str, Column]]:
-        """Yield each load's name, which says what it covers, and a filter that a scan can use."""
+        Only new or changed files are read, and copies of rows staged earlier are left out. It is an
+        error if the consumer ``is_closed`` and there are new rows, or if one arrived more than
+        ``max_backdating`` before the latest staged row.
+        """
+        before = self.progress()
+        files = folders.file_stamps(self.spark, rows.inputFiles())
+        unseen = set(files).difference(before.files)
+        if files and not unseen:
+            return
+        if len(unseen) < len(files):
+            rows = rows.where(folders.is_from_files(unseen))
+        if before.latest is not None:
+            rows = self._without_staged(rows, before.latest)
+
+        after = replace(before, files=files)
+        if count := rows.count():
+            if is_closed:
+                raise ValueError(f"the stream is closed, but its source has {count} new rows")
+            first, *cuts, last = self._bounds(rows, count, min_loads)
+            latest = first if before.latest is None else before.latest
+            if max_backdating is not None and first < latest - micros_in(max_backdating):
+                raise ValueError("new rows arrived before those already taken; use a new folder")
+            after = Progress(files, before.row_count + count, max(latest, last))
+            rows = rows.withColumn("load", _cuts_before(F.col(self.arrival), sorted(set(cuts))))
+            if len(cuts) >= MIN_LOADS:
+                # Unsorted input would otherwise leave a small file per task and load.
+                rows = rows.hint("rebalance", "load")
+        with self.versions.publishing() as path:
+            if count:
+                rows.write.partitionBy("load").parquet(path)
+            folders.write_text(self.spark, f"{path}/{_PROGRESS}", json.dumps(asdict(after)))
+
+    def _bounds(self, rows: DataFrame, count: int, min_loads: int) -> list[int]:
+        """Return the first arrival, the quantiles that part the loads, and the last arrival."""
+        loads = max(min_loads, math.ceil(count / _ROWS_PER_TASK / shuffle_partitions(self.spark)))
+        micros = epoch_micros(self.arrival)
+        quantiles = F.percentile_approx(micros, [load / loads for load in range(loads)], 100 * loads)
+        first, starts, last = rows.agg(F.min(micros), quantiles, F.max(micros)).first()
+        return [first, *starts[1:], last]
+
+    def _without_staged(self, rows: DataFrame, latest: int) -> DataFrame:
+        """Compare only the rows that are old enough to have been staged, and only with their time."""
         arrival = F.col(self.arrival)
-        for first in range(self.start, self.start + self.count * self.width, self.width):
-            last = first + self.width - 1
-            in_period = arrival.between(*(from_epoch_micros(F.lit(end)) for end in (first, last)))
-            yield f"from_{first}_to_{last}_of_{self.row_count}", in_period
-
-
-def plan_loads(rows: DataFrame, arrival: str, min_loads: int = MIN_LOADS) -> LoadPlan:
-    """Cut the span of the non-null column ``arrival`` evenly, into more loads for more rows."""
-    first, last, row_count, busiest = rows.agg(
-        epoch_micros(F.min(arrival)),
-        epoch_micros(F.max(arrival)),
-        F.count("*"),
-        F.expr(f"get(approx_top_k(`{arrival}`, 1, {_TRACKED_INSTANTS}), 0).count"),
-    ).first()
-    if not row_count:
-        return LoadPlan(arrival, start=0, width=1, count=1)
-    rows_per_load = _ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    count = max(min_loads, math.ceil(row_count / rows_per_load))
-    return LoadPlan(arrival, first, (last - first) // count + 1, count, row_count, busiest or 0)
+        is_old = arrival <= _time(latest)
+        oldest = rows.where(is_old).agg(epoch_micros(F.min(arrival))).first()[0]
+        if oldest is None:
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+        staged = reader.parquet(*self.paths().values(), *self.moved_to)
+        backdated = rows.where(is_old).distinct().subtract(staged.where(arrival >= _time(oldest)))
+        return rows.where(~is_old).unionByName(backdated)
+
+
+def _cuts_before(arrival: Column, cuts: Sequence[int], passed: int = 0) -> Column:
+    """Count the ascending ``cuts`` that lie before ``arrival``, by binary search."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    earlier = _cuts_before(arrival, cuts[:middle], passed)
+    later = _cuts_before(arrival, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(arrival <= _time(cuts[middle]), earlier).otherwise(later)
+
+
+def _time(micros: int) -> Column:
+    return from_epoch_micros(F.lit(micros))

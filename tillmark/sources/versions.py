@@ -31,13 +31,16 @@ class VersionedFolder:
         self.path = path
         self._published_here: list[str] = []
 
-    def current(self) -> Version | None:
-        """Return the last published version, if there is one."""
+    def newest_first(self) -> Iterator[Version]:
+        """Yield the published versions."""
         for name in reversed(folders.child_names(self.spark, self.path)):
             match = _VERSION_NAME.fullmatch(name)
             if match and folders.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                return Version(int(match[1]), f"{self.path}/{name}")
-        return None
+                yield Version(int(match[1]), f"{self.path}/{name}")
+
+    def current(self) -> Version | None:
+        """Return the last published version, if there is one."""
+        return next(self.newest_first(), None)
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:

@@ -1,15 +1,15 @@
 """Each shopper's running cart: cart events add to it and a purchase empties it."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.changes import update_touched
+from tillmark.operators.aggregates import latest_per_key
+from tillmark.operators.changes import touched_rows
 from tillmark.operators.joins import skew_join
 from tillmark.operators.skew import find_hot_keys
+from tillmark.streaming.state import StateTable
 
-CART_SCHEMA = """
+_CART_SCHEMA = """
     shopper_id bigint, event_count bigint, purchase_count bigint, cart_cents bigint,
     peak_cart_cents bigint, last_event struct<received_ts: timestamp_ntz, event_id: bigint>"""
 
@@ -28,22 +28,34 @@ _APPLY_STRETCHES = """
             greatest(cart.peak_cart_cents, cart.cart_cents + next.rise, next.peak_cart_cents)))"""
 
 
-def advance_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Return ``carts`` after a batch of ``events``.
+def cart_table(spark: SparkSession, path: str) -> StateTable:
+    """Return the table with a row per shopper that batches of their events advance."""
+    return StateTable(spark, path, _CART_SCHEMA, _current_carts, _advance_carts)
+
+
+def _current_carts(stored: DataFrame) -> DataFrame:
+    return latest_per_key(stored, ["shopper_id"], "event_count")
+
+
+def _advance_carts(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Return the carts of the shoppers in a batch of ``events``, after those events.
 
     A shopper's events first arrive in order, so one that is not past the last event applied to
     the cart is a copy. A hot shopper's events are cut into stretches that are summarized in
     parallel. Only those summaries, a bounded number per shopper, are then applied in order.
     """
     hot = find_hot_keys(events, ["shopper_id"], _ORDER)
+    carts = _current_carts(touched_rows(stored, events, ["shopper_id"]))
     applied = carts.select("shopper_id", "last_event")
     new_events = (
-        skew_join(events, applied, ["shopper_id"], "left", like=hot, deduplicate=True)
+        skew_join(
+            events, applied, ["shopper_id"], "left", like=hot, right_bound=stored, deduplicate=True
+        )
         .where(F.isnull("last_event") | (F.struct(_ORDER) > F.col("last_event")))
         .drop("last_event")
     )
     stretches = _summarize_stretches(hot.with_slice(new_events, "stretch", _ORDER))
-    return update_touched(carts, events, ["shopper_id"], partial(_apply_stretches, stretches))
+    return _apply_stretches(stretches, carts)
 
 
 def _apply_stretches(stretches: DataFrame, carts: DataFrame) -> DataFrame:

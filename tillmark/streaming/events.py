@@ -1,43 +1,72 @@
-"""Making a stream of ``shop_events`` rows, delivered at least once, safe to count."""
+"""Making a stream of ``shop_events`` rows, delivered at least once, safe to count.
+
+Copies are removed by aggregates rather than by ``dropDuplicates``, because an aggregate merges them
+before the shuffle, however many there are.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import interval, to_instant
+from tillmark.functions.columns import ColumnOrName
+from tillmark.functions.times import epoch_micros, from_epoch_micros, interval, micros_in
 from tillmark.streaming.replay import end_of_stream
 
 MAX_LATENESS = timedelta(hours=2)
 MAX_REDELIVERY = timedelta(days=3)
 
+# A watermark starts in 1970 and drops all before it, so the streams' clock puts year 1 after that.
+_CLOCK_LEAD = timedelta(days=720_720)
+
 
 def duration(span: timedelta) -> str:
     """Write ``span`` the way watermarks and time windows expect it."""
     return f"{span.total_seconds():.6f} seconds"
 
 
+def to_stream_clock(time: ColumnOrName) -> Column:
+    """Turn a UTC ``timestamp_ntz`` into the ``timestamp`` that watermarks and windows use."""
+    return F.timestamp_micros(epoch_micros(time) + micros_in(_CLOCK_LEAD))
+
+
+def from_stream_clock(clock: ColumnOrName) -> Column:
+    return from_epoch_micros(F.unix_micros(clock) - micros_in(_CLOCK_LEAD))
+
+
+def time_window(clock: str, size: timedelta, slide: timedelta) -> Column:
+    """Return windows over the stream clock that line up with 1970-01-01 in true time."""
+    return F.window(clock, duration(size), duration(slide), duration(_CLOCK_LEAD % slide))
+
+
 def unique_events(events: DataFrame) -> DataFrame:
-    """Pass each event once, whatever its own clock says, and forget it when no copy can follow."""
-    clocked = events.withColumn("arrival_time", to_instant("received_ts"))
+    """Pass each event once, whatever its own clock says, and forget it when no copy can follow.
+
+    This needs update mode, in which an event leaves with the batch that first brought it.
+    """
+    clocked = events.withColumn("arrival_time", to_stream_clock("received_ts"))
     return (
         _with_inclusive_watermark(clocked, "arrival_time", MAX_REDELIVERY)
-        .dropDuplicates(["event_id", "arrival_time"])
-        .drop("arrival_time")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(clocked.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(events.columns)
     )
 
 
 def on_time_events(events: DataFrame, condition: str = "true") -> DataFrame:
-    """Return :func:`on_time_rows` with each event once."""
-    return on_time_rows(events, condition).dropDuplicates(["event_id", "event_time"])
+    """Return :func:`on_time_rows` with each event once, as soon as the watermark has passed it."""
+    rows = on_time_rows(events, condition)
+    return rows.groupBy(rows.columns).count().select(rows.columns)
 
 
 def on_time_rows(events: DataFrame, condition: str = "true") -> DataFrame:
     """Pass each row that meets ``condition`` and arrived within the lateness bound.
 
-    Adds the watermarked column ``event_time``. Lateness is judged from the row's own two times,
-    not by the watermark, so results do not depend on where batches end. It also keeps a device
-    whose clock runs ahead from pushing the watermark past everybody else's events.
+    Adds the watermarked column ``event_time``, on the stream clock. Lateness is judged from the
+    row's own two times, not by the watermark, so results do not depend on where batches end. It also
+    keeps a device whose clock runs ahead from pushing the watermark past everybody else's events.
 
     Filter through ``condition`` and not afterwards: the optimizer would move such a filter in
     front of the watermark, where it would drop the row that ends the stream.
@@ -46,10 +75,10 @@ def on_time_rows(events: DataFrame, condition: str = "true") -> DataFrame:
     is_end = received == end_of_stream()
     is_on_time = happened.between(received - interval(MAX_LATENESS), received)
     clocked = events.where(is_end | (is_on_time & F.expr(condition))).withColumn(
-        "event_time", to_instant(F.when(is_end, received).otherwise(happened))
+        "event_time", to_stream_clock(F.when(is_end, received).otherwise(happened))
     )
     watermarked = _with_inclusive_watermark(clocked.drop("received_ts"), "event_time", MAX_LATENESS)
-    return watermarked.where(F.col("event_time") < to_instant(end_of_stream()))
+    return watermarked.where(F.col("event_time") < to_stream_clock(end_of_stream()))
 
 
 def _with_inclusive_watermark(events: DataFrame, time: str, bound: timedelta) -> DataFrame:

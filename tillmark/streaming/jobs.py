@@ -1,7 +1,10 @@
-"""The streaming jobs, run to the end over a stored table.
+"""The streaming jobs, run over a stored table that may keep growing.
 
 Each keeps its inbox, checkpoint and result table under ``out_dir``. Calling a job again with the
-same ``out_dir`` resumes it without losing or repeating a result.
+same ``out_dir`` resumes it and takes the rows added since, without losing or repeating a result.
+
+The window, session and join jobs hold back what later events could still change. ``close`` ends
+their stream for good and releases all of that; pass ``close=False`` while more rows are to come.
 """
 
 from datetime import timedelta
@@ -9,16 +12,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators.changes import merge_changes
+from tillmark.operators.aggregates import latest_per_key
 from tillmark.operators.skew import share_count
 from tillmark.plans.definitions import VISIT_GAP, account_changes
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
 from tillmark.streaming import windows
-from tillmark.streaming.carts import CART_SCHEMA, advance_carts
-from tillmark.streaming.events import unique_events
-from tillmark.streaming.joins import busy_device_buckets, carts_by_category, carts_with_purchases
+from tillmark.streaming.carts import cart_table
+from tillmark.streaming.events import MAX_REDELIVERY, unique_events
+from tillmark.streaming.joins import busy_device_buckets, carts_with_purchases, category_cart_table
 from tillmark.streaming.replay import Replay
 from tillmark.streaming.state import StateTable
 
@@ -26,56 +29,67 @@ _HOUR = timedelta(hours=1)
 
 
 def stream_hourly_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, close: bool = True
 ) -> DataFrame:
     """Count the on-time events and sum their amounts per clock hour and event type."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "event_type", "amount_cents")
-    return replay.append_to_table(windows.totals_by_type(replay.stream, _HOUR), close=True)
+    return replay.append_to_table(windows.totals_by_type(replay.stream, _HOUR), close)
 
 
-def stream_error_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_error_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, close: bool = True
+) -> DataFrame:
     """Watch the error rate over one-hour windows that start every quarter of an hour."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "event_type")
     rates = windows.error_rates(replay.stream, size=_HOUR, slide=timedelta(minutes=15))
-    return replay.append_to_table(rates, close=True)
+    return replay.append_to_table(rates, close)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, close: bool = True
+) -> DataFrame:
     """Group each shopper's on-time events into sessions that end after 30 idle minutes."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "shopper_id", "event_type")
-    return replay.append_to_table(windows.shopper_sessions(replay.stream, VISIT_GAP), close=True)
+    return replay.append_to_table(windows.shopper_sessions(replay.stream, VISIT_GAP), close)
 
 
 def stream_unique_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn the events, delivered at least once, into a table that holds each exactly once."""
-    replay = _replay_events(spark, data_dir, out_dir, "event_ts", "shopper_id", "event_type")
-    return replay.append_to_table(unique_events(replay.stream))
+    columns = ("event_ts", "shopper_id", "event_type")
+    replay = _replay_events(spark, data_dir, out_dir, *columns, max_backdating=MAX_REDELIVERY)
+    events = StateTable(spark, f"{replay.folder}/table", replay.rows.schema.toDDL())
+    replay.for_each_batch(unique_events(replay.stream), events.apply_batch)
+    return events.read()
 
 
 def stream_cart_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, close: bool = True
 ) -> DataFrame:
     """Match carts with the purchases on their device within an hour; report abandoned ones too."""
     replay = _replay_events(spark, data_dir, out_dir, "event_ts", "device_id", "event_type")
     # At most one row per share of the table, kept so that a resumed run uses the same lanes.
-    share_rows = replay.plan.row_count // share_count(spark, replay.plan.row_count) + 1
+    row_count = replay.loads.progress().row_count
     busy = VersionedFolder(spark, f"{replay.folder}/busy_devices").read_or_publish(
-        busy_device_buckets(replay.rows, _HOUR, share_rows)
+        busy_device_buckets(replay.rows, _HOUR, row_count // share_count(spark, row_count) + 1)
     )
-    return replay.append_to_table(carts_with_purchases(replay.stream, _HOUR, busy), close=True)
+    return replay.append_to_table(carts_with_purchases(replay.stream, _HOUR, busy), close)
 
 
 def stream_category_carts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Look up streamed cart events in the catalog and total them per day and category."""
+    """Look up streamed cart events in the catalog and total them per day and category.
+
+    Every cart counts once, under the day of its own clock, however late it arrives.
+    """
     columns = ("event_ts", "event_type", "product_id", "amount_cents")
-    replay = _replay_events(spark, data_dir, out_dir, *columns)
-    products = read_table(spark, data_dir, "products")
-    totals = carts_by_category(replay.stream, products, replay.rows, size=timedelta(days=1))
-    return replay.append_to_table(totals, close=True)
+    replay = _replay_events(spark, data_dir, out_dir, *columns, max_backdating=MAX_REDELIVERY)
+    totals = category_cart_table(f"{replay.folder}/table", read_table(spark, data_dir, "products"))
+    carts = unique_events(replay.stream.where("event_type = 'cart'"))
+    replay.for_each_batch(carts, totals.apply_batch)
+    return totals.read()
 
 
 def stream_running_carts(
@@ -83,7 +97,7 @@ def stream_running_carts(
 ) -> DataFrame:
     """Keep each shopper's cart value, its peak and their event counts from batch to batch."""
     replay = _replay_events(spark, data_dir, out_dir, "shopper_id", "event_type", "amount_cents")
-    carts = StateTable(spark, f"{replay.folder}/table", CART_SCHEMA, advance_carts)
+    carts = cart_table(spark, f"{replay.folder}/table")
     replay.for_each_batch(replay.stream.where("shopper_id IS NOT NULL"), carts.apply_batch)
     return carts.read().selectExpr("* EXCEPT (last_event)", "last_event.event_id AS last_event_id")
 
@@ -93,16 +107,22 @@ def stream_latest_accounts(
 ) -> DataFrame:
     """Keep each account's latest state from changes that arrive in any order and with repeats."""
     log = read_table(spark, data_dir, "shopper_changes")
-    replay = Replay(log, "changed_ts", out_dir or new_folder(spark, "account-stream"))
+    folder = out_dir or new_folder(spark, "account-stream")
+    replay = Replay(log, "changed_ts", folder, max_backdating=None)
     changes = account_changes(replay.stream)
-    merge = partial(merge_changes, keys=["shopper_id"], version="last_change_id")
-    accounts = StateTable(spark, f"{replay.folder}/table", changes.schema.toDDL(), merge)
+    latest = partial(latest_per_key, keys=["shopper_id"], version="last_change_id")
+    accounts = StateTable(spark, f"{folder}/table", changes.schema.toDDL(), latest)
     replay.for_each_batch(changes, accounts.apply_batch)
     return accounts.read()
 
 
 def _replay_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None, *columns: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    *columns: str,
+    max_backdating: timedelta = timedelta(0),
 ) -> Replay:
     events = read_table(spark, data_dir, "shop_events", "event_id", "received_ts", *columns)
-    return Replay(events, "received_ts", out_dir or new_folder(spark, "event-stream"))
+    folder = out_dir or new_folder(spark, "event-stream")
+    return Replay(events, "received_ts", folder, max_backdating=max_backdating)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import quotient
-from tillmark.functions.times import epoch_micros, from_instant, micros_in
-from tillmark.operators.joins import salt_count, skew_join
+from tillmark.functions.times import epoch_micros, micros_in
+from tillmark.operators.joins import fits_broadcast, salt_count, skew_join
 from tillmark.streaming.events import duration, on_time_events
+from tillmark.streaming.state import StateTable
 
 _ON_DEVICE = "event_type = '{}' AND device_id IS NOT NULL"
 
@@ -34,8 +35,7 @@ def carts_with_purchases(
     carts is compared with the purchases of two buckets only.
 
     The carts of the :func:`busy_device_buckets` in ``busy`` are spread further, over lanes that
-    each get all purchases. That table is broadcast, and has at most one row per ``share_rows`` past
-    events. Lanes are part of the state, so it must not change on a restart.
+    each get all purchases. Lanes are part of the state, so that table must not change on a restart.
     """
     width = micros_in(within)
     carts = on_time_events(events, _ON_DEVICE.format("cart")).selectExpr(
@@ -49,8 +49,9 @@ def carts_with_purchases(
     if busy is not None and not busy.isEmpty():
         one_lane = F.expr("pmod(xxhash64(event_id), coalesce(lanes, 1))")
         every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
-        carts = carts.join(F.broadcast(busy), keys, "left").withColumn("lane", one_lane)
-        purchases = purchases.join(F.broadcast(busy), keys, "left").withColumn("lane", every_lane)
+        busy = F.broadcast(busy) if fits_broadcast(busy) else busy
+        carts = carts.join(busy, keys, "left").withColumn("lane", one_lane)
+        purchases = purchases.join(busy, keys, "left").withColumn("lane", every_lane)
         keys.append("lane")
 
     # With a plain "=" the optimizer would drop null devices, and so the stream's end, too early.
@@ -70,29 +71,27 @@ def carts_with_purchases(
     )
 
 
-def carts_by_category(
-    events: DataFrame, products: DataFrame, past_events: DataFrame, size: timedelta
-) -> DataFrame:
-    """Total cart events per product category in windows of ``size``; unknown ones count as null.
+def category_cart_table(path: str, products: DataFrame) -> StateTable:
+    """Return the table that totals batches of different cart events per day and product category.
 
-    A stream cannot be sampled, so where the catalog is too large to broadcast, its hot products
-    are taken from the stored ``past_events``.
+    A missing time or an unknown product counts under null. Each batch stores its own totals, so a
+    late cart corrects its day, and is looked up with its own hot products salted.
     """
-    is_cart = "event_type = 'cart'"
-    carts = skew_join(
-        on_time_events(events, is_cart),
-        products.select("product_id", "category_id"),
-        ["product_id"],
-        "left",
-        like=past_events.where(is_cart).select("product_id", "event_id"),
-    )
-    return (
-        carts.groupBy(F.window("event_time", duration(size)), "category_id")
-        .agg(F.count("*").alias("cart_count"), F.sum("amount_cents").alias("cents"))
-        .select(
-            from_instant("window.start").alias("window_start"),
-            "category_id",
-            "cart_count",
-            F.expr("coalesce(cents, 0) AS cart_cents"),
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("cart_count", "cart_cents"))
+        return totals.groupBy("window_start", "category_id").agg(*sums)
+
+    def total_batch(_: DataFrame, carts: DataFrame) -> DataFrame:
+        catalog = products.select("product_id", "category_id")
+        return add_up(
+            skew_join(carts, catalog, ["product_id"], "left").selectExpr(
+                "CAST(date(event_ts) AS timestamp_ntz) AS window_start",
+                "category_id",
+                "1L AS cart_count",
+                "coalesce(amount_cents, 0) AS cart_cents",
+            )
         )
-    )
+
+    schema = "window_start timestamp_ntz, category_id bigint, cart_count bigint, cart_cents bigint"
+    return StateTable(products.sparkSession, path, schema, add_up, total_batch)

@@ -4,25 +4,27 @@ This is how a streaming job is backfilled, and how it is checked against its bat
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillmark.session import session_settings, shuffle_partitions
+from tillmark.session import session_settings
 from tillmark.sources import folders
-from tillmark.sources.loads import MIN_LOADS, plan_loads
-from tillmark.sources.versions import VersionedFolder
+from tillmark.sources.loads import MIN_LOADS, StagedLoads
 
+STATE_PARTITIONS_SETTING = "spark.tillmark.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _REPLAY_SETTINGS = {
     # The next load follows at once and releases old state, so no batch is spent on that alone.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A hot key then sends sessions through the shuffle, not events.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_STATE_ON_DISK = {
+    # State is kept on disk, so it may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -35,14 +37,10 @@ _MOUNTED_CHECKPOINTS = {
 }
 _ATOMIC_MOVES = ("file", "hdfs")
 
-_MAX_ROWS_FOR_HEAP_STATE = 500_000
-_MIN_ROWS_PER_STATE_PARTITION = 50_000
-_MIN_STATE_PARTITIONS = 4
-
 
 def end_of_stream() -> Column:
     """Return the arrival time of the otherwise empty row which says that a stream is over."""
-    return F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'")
+    return F.expr("TIMESTAMP_NTZ '+10100-01-01'")
 
 
 class Replay:
@@ -50,17 +48,30 @@ class Replay:
 
     Loads wait in ``<folder>/waiting`` and are moved one at a time to ``<folder>/inbox``, which
     ``stream`` reads. Where a folder does not move all at once, as on object stores, the query is
-    stopped during each move. Running again with the same folder goes on where the last run ended.
+    stopped during each move. Running again with the same folder goes on where the last run ended,
+    and then with the rows that the table has gained.
+
+    New rows that the query would drop unseen raise a ``ValueError`` instead: any after the stream
+    was closed, and those that arrived over ``max_backdating`` (None: no limit) before the latest.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, folder: str, min_loads: int = MIN_LOADS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str,
+        folder: str,
+        min_loads: int = MIN_LOADS,
+        max_backdating: timedelta | None = timedelta(0),
+    ):
         self.rows = rows
         self.arrival = arrival
         self.folder = folder
         self.spark = rows.sparkSession
-        self.plan = plan_loads(rows, arrival, min_loads)
         self.inbox = f"{folder}/inbox"
         folders.make_folder(self.spark, self.inbox)
+        self.is_closed = folders.exists(self.spark, f"{folder}/closed")
+        self.loads = StagedLoads(self.spark, f"{folder}/waiting", arrival, moved_to=self.inbox)
+        self.loads.stage(rows, min_loads, max_backdating, self.is_closed)
         reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self.inbox)
 
@@ -75,39 +86,21 @@ class Replay:
         return self.spark.read.schema(results.schema).parquet(table)
 
     def for_each_batch(self, results: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch of ``results`` and its number to ``handle``, at least once."""
-        self._run(results.writeStream.foreachBatch(handle), close=False)
+        """Hand the rows that each batch updates, and its number, to ``handle``, at least once."""
+        self._run(results.writeStream.outputMode("update").foreachBatch(handle), close=False)
 
     def _run(self, writer: DataStreamWriter, close: bool) -> None:
-        waiting = self._stage(close)
-        loads = folders.matching(self.spark, f"{waiting}/load=*")
-        loads.sort(key=lambda load: int(load.rpartition("=")[2]))
+        loads = list(self.loads.paths().values())
+        if close := close or self.is_closed:
+            folders.write_marker(self.spark, f"{self.folder}/closed")
+            if loads:
+                self._ending().write.parquet(f"{loads[-1]}/{uuid4().hex}")
         with session_settings(self.spark, self._settings()):
             if folders.scheme(self.spark, self.folder) not in _ATOMIC_MOVES:
                 while len(loads) > 1:
                     self._feed(writer, [loads.pop(0)], flush=False)
             self._feed(writer, loads, flush=close)
 
-    def _stage(self, close: bool) -> str:
-        """Write the loads, unless an earlier run did, and return their folder."""
-        waiting = VersionedFolder(self.spark, f"{self.folder}/waiting")
-        if staged := waiting.current():
-            return staged.path
-        rows, plan = self.rows, self.plan
-        if plan.busiest_instant * plan.count * self._state_partitions() > plan.row_count:
-            # A stream would send a flood of copies to one task; a batch merges them on the way.
-            rows = rows.distinct()
-        rows = rows.withColumn("load", plan.load_number())
-        if close:
-            ending = self._ending().withColumn("load", F.lit(plan.count - 1))
-            rows = rows.unionByName(ending, allowMissingColumns=True)
-        if plan.count > MIN_LOADS:
-            # Unsorted input would otherwise leave a small file per task and load.
-            rows = rows.hint("rebalance", "load")
-        with waiting.publishing() as path:
-            rows.write.partitionBy("load").parquet(path)
-        return path
-
     def _feed(self, writer: DataStreamWriter, loads: list[str], flush: bool) -> None:
         """Run the query over ``loads``, of which the first is delivered before it starts."""
         if loads:
@@ -135,20 +128,16 @@ class Replay:
     def _deliver(self, load: str) -> None:
         folders.move(self.spark, load, f"{self.inbox}/{uuid4().hex}")
 
-    def _state_partitions(self) -> int:
-        """Return the session's shuffle partitions, or fewer if most would hold next to nothing."""
-        needed = max(_MIN_STATE_PARTITIONS, self.plan.row_count // _MIN_ROWS_PER_STATE_PARTITION)
-        return min(needed, shuffle_partitions(self.spark))
-
     def _settings(self) -> dict[str, str]:
-        """Return settings that suit this table and folder; the session's own choices stay."""
+        """Return settings that suit a replay in this folder; the session's own choices stay."""
+        conf = self.spark.conf
         defaults = dict(_REPLAY_SETTINGS)
-        if self.plan.row_count > _MAX_ROWS_FOR_HEAP_STATE:
-            defaults |= _STATE_ON_DISK
         if folders.scheme(self.spark, self.folder) == "file":
             defaults |= _MOUNTED_CHECKPOINTS
-        settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
-        return settings | {"spark.sql.shuffle.partitions": str(self._state_partitions())}
+        settings = {name: conf.get(name, value) for name, value in defaults.items()}
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        partitions = conf.get(STATE_PARTITIONS_SETTING, conf.get(_SHUFFLE_PARTITIONS, cores))
+        return settings | {_SHUFFLE_PARTITIONS: partitions}
 
 
 def _catch_up(query: StreamingQuery) -> None:

@@ -1,4 +1,4 @@
-"""State that never expires, kept as a table and advanced one batch at a time.
+"""State that never expires, kept as a table to which each batch adds only what it changes.
 
 Spark's per-key state functions hand all of a key's rows in a batch to one Python task, unsorted.
 A table lets each batch be reduced by ordinary, parallel operators first, and anybody can query it.
@@ -8,39 +8,75 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.sources import folders
 from tillmark.sources.scratch import discard, materialize
 from tillmark.sources.versions import VersionedFolder
 
-# Readers that started on an older version have this many batches to finish.
-_KEPT_VERSIONS = 5
+_WHOLE = "_WHOLE_TABLE"
 
 
 class StateTable:
-    """A table whose next version is ``advance(current version, batch)``; it starts empty."""
+    """A table that starts empty and gets one folder of rows per batch.
+
+    Args:
+        combine: Reduces stored rows to the current ones, such as the latest per key. It must also
+            accept its own results. Without it, rows are only ever added.
+        advance: Returns the rows to add, given the stored rows and a batch. Without it, the
+            combined batch is added.
+        compact_after: Once this many folders have to be combined, a batch stores the whole table.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        advance: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        advance: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        compact_after: int = 50,
     ):
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self.schema = schema
+        self.combine = combine or (lambda rows: rows)
         self.advance = advance
+        self.compact_after = compact_after if combine else None
 
     def read(self) -> DataFrame:
-        if self.versions.current() is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.versions.read(schema=self.schema)
+        return self.combine(self._stored())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Pass this to ``foreachBatch``. A version bears its batch's id, so none applies twice."""
-        # Stored even if already applied: the stream's own state commits only once a batch is read.
-        batch = materialize(batch, self.spark)
+        """Pass this to ``foreachBatch``. A folder bears its batch's id, so none applies twice."""
         current = self.versions.current()
-        if current is None or current.number < batch_id:
-            self.versions.publish(self.advance(self.read(), batch), number=batch_id)
-            self.versions.prune(keep=_KEPT_VERSIONS)
-        discard(batch)
+        if current and current.number >= batch_id:
+            # The stream's own state commits only once the batch has been read.
+            batch.write.format("noop").mode("append").save()
+        elif self.advance:
+            batch = materialize(batch, self.spark)
+            self._add(self.advance(self._stored(), batch), batch_id)
+            discard(batch)
+        else:
+            self._add(self.combine(batch), batch_id)
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.compact_after or len(self._live_folders()) < self.compact_after:
+            self.versions.publish(rows, batch_id)
+            return
+        with self.versions.publishing(batch_id) as path:
+            self.combine(rows.unionByName(self._stored())).write.parquet(path)
+            folders.write_marker(self.spark, f"{path}/{_WHOLE}")
+        # The folders just replaced stay until the next time, for readers that started on them.
+        self.versions.prune(keep=self.compact_after + 1)
+
+    def _stored(self) -> DataFrame:
+        if paths := self._live_folders():
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _live_folders(self) -> list[str]:
+        paths = []
+        for version in self.versions.newest_first():
+            paths.append(version.path)
+            if folders.exists(self.spark, f"{version.path}/{_WHOLE}"):
+                break
+        return paths

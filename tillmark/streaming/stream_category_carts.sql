@@ -1,9 +1,5 @@
-WITH on_time AS (
-    SELECT DISTINCT * FROM shop_events
-    WHERE received_ts BETWEEN event_ts AND event_ts + INTERVAL 2 HOURS
-)
 SELECT event_ts::DATE::TIMESTAMP AS window_start, category_id, count(*) AS cart_count,
        sum(coalesce(amount_cents, 0))::BIGINT AS cart_cents
-FROM on_time LEFT JOIN products USING (product_id)
+FROM (SELECT DISTINCT * FROM shop_events) LEFT JOIN products USING (product_id)
 WHERE event_type = 'cart'
 GROUP BY ALL

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import ColumnOrName
 from tillmark.functions.id_bits import id_bits, id_block
-from tillmark.functions.times import from_instant, micros_in
-from tillmark.streaming.events import duration, on_time_events, on_time_rows
+from tillmark.functions.times import micros_in
+from tillmark.streaming.events import (
+    duration,
+    from_stream_clock,
+    on_time_events,
+    on_time_rows,
+    time_window,
+)
 
 
 def totals_by_type(events: DataFrame, size: timedelta) -> DataFrame:
@@ -22,7 +28,7 @@ def totals_by_type(events: DataFrame, size: timedelta) -> DataFrame:
         .groupBy("window", "event_type")
         .agg(F.expr("sum(events) AS event_count"), F.expr("sum(events * amount_cents) AS cents"))
         .select(
-            from_instant("window.start").alias("window_start"),
+            from_stream_clock("window.start").alias("window_start"),
             "event_type",
             "event_count",
             F.expr("coalesce(cents, 0) AS amount_cents"),
@@ -38,14 +44,14 @@ def error_rates(events: DataFrame, size: timedelta, slide: timedelta) -> DataFra
     pane = timedelta(microseconds=math.gcd(micros_in(size), micros_in(slide)))
     return (
         _partial_counts(events, pane, F.expr("event_type <=> 'error' AS is_error"))
-        .groupBy(F.window("window", duration(size), duration(slide)))
+        .groupBy(time_window("window", size, slide))
         .agg(
             F.expr("sum(events) AS event_count"),
             F.expr("sum(if(is_error, events, 0)) AS error_count"),
         )
         .select(
-            from_instant("window.start").alias("window_start"),
-            from_instant("window.end").alias("window_end"),
+            from_stream_clock("window.start").alias("window_start"),
+            from_stream_clock("window.end").alias("window_end"),
             "event_count",
             "error_count",
             F.expr("error_count / event_count AS error_rate"),
@@ -76,7 +82,7 @@ def _partial_counts(events: DataFrame, size: timedelta, *groups: ColumnOrName) -
     """
     return (
         on_time_rows(events)
-        .groupBy(F.window("event_time", duration(size)), *groups, id_block("event_id"))
+        .groupBy(time_window("event_time", size, size), *groups, id_block("event_id"))
         .agg(id_bits("event_id"))
         .withColumn("events", F.bit_count("id_bits"))
     )
