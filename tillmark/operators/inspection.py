@@ -2,38 +2,43 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
+from tillmark.functions.numbers import finite
 from tillmark.operators.sketches import distinct_estimate
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Return one row per column, struct fields included, from one scan in fixed memory.
 
-    ``row_count`` and ``null_count`` are exact, as are ``least`` and ``greatest``, given as text.
+    The counts of rows, nulls and non-finite numbers are exact. So are ``least`` and ``greatest``,
+    which are given as text and leave out NaN and infinities.
     """
-    profiles = (
-        F.struct(
+
+    def profile(name: str, kind: DataType) -> Column:
+        ordinary = finite(name) if isinstance(kind, DoubleType | FloatType) else F.col(name)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
+            (F.count(name) - F.count(ordinary)).alias("non_finite_count"),
             distinct_estimate(name).alias("distinct_estimate"),
-            F.min(name).cast("string").alias("least"),
-            F.max(name).cast("string").alias("greatest"),
+            F.min(ordinary).cast("string").alias("least"),
+            F.max(ordinary).cast("string").alias("greatest"),
         )
-        for name in _leaf_names(rows.schema)
-    )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    profiles = F.array(*(profile(*leaf) for leaf in _leaves(rows.schema)))
+    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
-def _leaf_names(schema: StructType, prefix: str = "") -> Iterator[str]:
+def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _leaf_names(field.dataType, f"{prefix}{field.name}.")
+            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
         else:
-            yield prefix + field.name
+            yield prefix + field.name, field.dataType
 
 
 def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

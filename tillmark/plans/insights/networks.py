@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.operators.graphs import ancestors, connected_components, trace_roots
 from tillmark.operators.joins import skew_join
 from tillmark.plans.definitions import sold_lines
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import discard, materialize
 from tillmark.sources.tables import read_table
 
 
@@ -64,6 +64,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     edges = skew_join(uses, devices, ["device_id"]).select("shopper_id", "owner")
     members = materialize(connected_components(shoppers, edges, "shopper_id"))
+    discard(links, devices)
     clusters = members.groupBy("component").agg(
         F.min("shopper_id").alias("cluster_id"),
         F.count("*").alias("shopper_count"),

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.joins import skew_join
 from tillmark.plans.definitions import is_cancelled, sold_lines
-from tillmark.sources.layout import read_partitioned, replace_partitions
+from tillmark.sources.layout import read_partitioned
 from tillmark.sources.scratch import new_folder
 from tillmark.sources.tables import read_table
+from tillmark.sources.versions import VersionedFolder
 
 
 def build_revenue_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the revenue of standing purchases by date, product category and shopper segment.
 
     Lines with an unknown product or shopper stay, under a null category or segment. The table has
-    one folder per date, which a rerun replaces.
+    one folder per date. A rerun replaces all dates at once, so one that lost its sales is gone.
     """
     shoppers = read_table(spark, data_dir, "shoppers", "shopper_id", "segment")
     products = read_table(spark, data_dir, "products", "product_id", "category_id")
@@ -45,6 +46,6 @@ def build_revenue_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
         .join(categories, "category_id", "left")
         .select(*grain, "category_name", "purchase_count", "units", "revenue_cents")
     )
-    path = out_dir or new_folder(spark, "revenue-mart")
-    replace_partitions(mart, path, "placed_date")
+    with VersionedFolder(spark, out_dir or new_folder(spark, "revenue-mart")).publishing() as path:
+        mart.hint("rebalance", "placed_date").write.partitionBy("placed_date").parquet(path)
     return read_partitioned(spark, path, mart.schema)

@@ -22,15 +22,19 @@ WITH split AS (
 ), paid AS (
     SELECT order_ref, count(*) AS payments, sum(amount_cents)::BIGINT AS cents
     FROM latest GROUP BY ALL
+), owed AS (
+    SELECT order_ref, min(purchase_id) AS purchase_id,
+           if(bool_or(due IS NULL), NULL, sum(due))::BIGINT AS due_cents
+    FROM (SELECT *, if(status = 'cancelled', 0, total_cents) AS due FROM purchases) GROUP BY ALL
 )
 SELECT order_ref,
        coalesce(payments, 0) AS payment_count,
        coalesce(cents, 0) AS paid_cents,
-       CASE WHEN status = 'cancelled' THEN 0 ELSE total_cents END AS due_cents,
+       due_cents,
        CASE WHEN purchase_id IS NULL THEN 'unknown_order'
             WHEN due_cents IS NULL THEN 'unknown_total'
             WHEN paid_cents = due_cents THEN 'settled'
             WHEN payment_count = 0 THEN 'unpaid'
             WHEN paid_cents < due_cents THEN 'underpaid'
             ELSE 'overpaid' END AS outcome
-FROM paid FULL JOIN purchases USING (order_ref)
+FROM paid FULL JOIN owed USING (order_ref)

@@ -1,12 +1,14 @@
 """The carriers' JSON feed: loading its parcel scans, and checking them against the orders."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import computed_once
 from tillmark.functions.json_objects import array_at, string_at, with_json_object
-from tillmark.functions.times import parse_zoned_time
-from tillmark.sources.scratch import materialize, new_folder
+from tillmark.functions.times import micros_in, parse_zoned_time
+from tillmark.sources.scratch import discard, materialize, new_folder
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
 
@@ -16,7 +18,7 @@ SCAN_COLUMNS = ("order_ref", "scan_status", "scanned_ts")
 def parse_tracking_messages(messages: DataFrame) -> DataFrame:
     """Return one row per scan, or one numbered 0 for a message that is rejected as a whole.
 
-    ``reason`` says why a row cannot be loaded, and only such rows keep the ``payload``.
+    ``reason`` says why a row cannot be loaded.
     """
     rejection = """
         CASE WHEN NOT is_object THEN 'bad_json'
@@ -26,7 +28,6 @@ def parse_tracking_messages(messages: DataFrame) -> DataFrame:
         with_json_object(messages, "payload", "document")
         .select(
             "message_id",
-            "payload",
             F.isnotnull("document").alias("is_object"),
             string_at("document", "$.order_ref").alias("order_ref"),
             array_at("document", "$.scans").alias("scans"),
@@ -46,7 +47,6 @@ def parse_tracking_messages(messages: DataFrame) -> DataFrame:
             "if(rejection IS NULL, order_ref, NULL) AS order_ref",
             "scan_status",
             "scanned_ts",
-            "if(scanned_ts IS NULL, payload, NULL) AS payload",
         )
     )
 
@@ -54,16 +54,22 @@ def parse_tracking_messages(messages: DataFrame) -> DataFrame:
 def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the tracking feed and report what became of each message and scan.
 
-    Usable scans go to the table ``scans`` with their times in UTC, the rest to ``quarantine`` with
-    payload and reason. The two are published together. A message delivered twice counts once.
+    Usable scans go to the table ``scans`` with their times in UTC, and the rest to ``quarantine``
+    with their reason. ``quarantined_payloads`` holds each of those messages once, however many of
+    its scans are bad. The three are published together. A message delivered twice counts once.
     """
-    parsed = materialize(parse_tracking_messages(_messages(spark, data_dir)))
-    scans = parsed.where("reason IS NULL").drop("reason", "payload")
+    messages = _messages(spark, data_dir)
+    parsed = materialize(parse_tracking_messages(messages))
+    scans = parsed.where("reason IS NULL").drop("reason")
+    rejected = parsed.where("reason IS NOT NULL")
+    payloads = messages.join(rejected.select("message_id").distinct(), "message_id", "left_semi")
 
     tables = VersionedFolder(spark, out_dir or new_folder(spark, "tracking"))
     with tables.publishing() as path:
         scans.write.parquet(f"{path}/scans")
-        parsed.where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
+        rejected.write.parquet(f"{path}/quarantine")
+        payloads.write.parquet(f"{path}/quarantined_payloads")
+    discard(parsed)
 
     return (
         tables.read("scans", scans.schema)
@@ -72,16 +78,23 @@ def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, per order, the carrier's scans with the delivery that the shop has on record."""
+def reconcile_deliveries(
+    spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Compare, per order, the carrier's scans with the delivery that the shop has on record.
+
+    A delivery is confirmed only if the two times are at most ``tolerance`` apart.
+    """
     parsed = parse_tracking_messages(_messages(spark, data_dir))
     purchases = read_table(spark, data_dir, "purchases", "order_ref", "purchase_id", "delivered_ts")
-    outcome = """
+    outcome = f"""
         CASE WHEN purchase_count = 0 THEN 'unknown_order'
              WHEN last_scan IS NULL THEN 'untracked'
              WHEN carrier_delivered_ts IS NULL AND delivered_ts IS NULL THEN 'under_way'
              WHEN carrier_delivered_ts IS NULL THEN 'not_confirmed'
              WHEN delivered_ts IS NULL THEN 'not_recorded'
+             WHEN abs(carrier_delivered_ts - delivered_ts)
+                  > INTERVAL {micros_in(tolerance)} MICROSECONDS THEN 'time_mismatch'
              ELSE 'confirmed' END AS outcome"""
     return (
         parsed.select(computed_once(*SCAN_COLUMNS))
