@@ -7,12 +7,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import Stop
+from tests.building import Stop, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tillmark.operators.changes import merge_changes
-from tillmark.plans.warehouse import accounts, activity, exports, marts, payments, quality, tracking
+from tillmark.plans.warehouse import (
+    accounts,
+    activity,
+    erasure,
+    exports,
+    marts,
+    payments,
+    quality,
+    tracking,
+)
 from tillmark.session import session_settings
 from tillmark.sources import folders, formats, layout, scratch
+from tillmark.sources.loads import StagedLoads
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import VersionedFolder
 
@@ -150,7 +160,8 @@ def test_payments_are_loaded_or_quarantined_once_even_after_a_stop(
 
 def test_rejected_scans_are_quarantined_with_their_payload(spark, awkward_shop, tmp_path):
     report = tracking.ingest_tracking(spark, awkward_shop, str(tmp_path))
-    quarantine = VersionedFolder(spark, str(tmp_path)).read("quarantine")
+    tables = VersionedFolder(spark, str(tmp_path))
+    quarantine = tables.read("quarantine").join(tables.read("quarantined_payloads"), "message_id")
     messages = read_table(spark, awkward_shop, "tracking_feed").distinct()
     rejected = report.where("outcome <> 'loaded'").join(messages, "message_id")
 
@@ -248,3 +259,98 @@ def test_a_load_corrects_the_dates_it_touches_and_no_others(spark, shop, tmp_pat
             (None, None, 2, 1, 0, 0),
         ],
     )
+
+
+def event(event_id: int, at: datetime) -> dict:
+    return {"event_id": event_id, "event_ts": at, "received_ts": at}
+
+
+@pytest.mark.parametrize("is_rewritten", [False, True], ids=["new file", "rewritten table"])
+def test_one_more_event_adds_one_ledger_row_and_rewrites_one_date(
+    spark, shop, tmp_path, is_rewritten
+):
+    events = [event(n, datetime(2025, 1, 1 + n % 9)) for n in range(90)]
+    extra = event(90, datetime(2025, 1, 4, 12))
+    data_dir = shop(shop_events=events)
+    activity.refresh_daily_activity(spark, data_dir, str(tmp_path))
+    before = data_files(tmp_path / "activity")
+
+    if is_rewritten:
+        data_dir = shop(shop_events=[*events, extra])
+    else:
+        write_table(data_dir, "shop_events", [extra])
+    table = activity.refresh_daily_activity(spark, data_dir, str(tmp_path))
+
+    rewritten = {path.parent.name for path in data_files(tmp_path / "activity") ^ before}
+    assert rewritten == {"event_date=2025-01-04"}
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 91
+    assert_matches_sql(table, activity.refresh_daily_activity, data_dir)
+
+
+def test_a_stray_arrival_time_leaves_the_loads_balanced(spark, shop, tmp_path):
+    events = [event(n, datetime(2025, 1, 1, 0, n // 60, n % 60)) for n in range(899)]
+    data_dir = shop(shop_events=[*events, event(-1, datetime(2099, 1, 1))])
+    loads = StagedLoads(spark, str(tmp_path), "received_ts")
+
+    loads.stage(read_table(spark, data_dir, "shop_events"))
+
+    sizes = [spark.read.parquet(path).count() for path in loads.paths().values()]
+    assert sizes == pytest.approx([300] * 3, abs=15)
+
+
+def test_a_date_that_lost_its_only_sale_leaves_the_mart(spark, shop, tmp_path):
+    def build(second_status: str):
+        purchases = [
+            {"purchase_id": 1, "placed_ts": datetime(2025, 1, 1)},
+            {"purchase_id": 2, "placed_ts": datetime(2025, 1, 2), "status": second_status},
+        ]
+        lines = [{"purchase_id": n, "line_no": 1, "quantity": n, "unit_cents": 100} for n in (1, 2)]
+        empty = {"products": [], "categories": [], "shoppers": []}
+        data_dir = shop(purchases=purchases, purchase_lines=lines, **empty)
+        mart = marts.build_revenue_mart(spark, data_dir, str(tmp_path))
+        return mart.select("placed_date", "revenue_cents")
+
+    assert_same_rows(build("placed"), [(date(2025, 1, 1), 100), (date(2025, 1, 2), 200)])
+    assert_same_rows(build("cancelled"), [(date(2025, 1, 1), 100)])
+    assert VersionedFolder(spark, str(tmp_path)).read().count() == 1
+
+
+def test_erasure_keeps_sales_and_publishes_nothing_unverified(spark, shop, tmp_path, monkeypatch):
+    address = {"country": "NA", "city": "Sampleton", "postcode": "1"}
+    sale = {"total_cents": 5, "ship_to": address, "gift_note": "hello"}
+    returning = [change(n, kind) | {"shopper_id": 2} for n, kind in ((3, "delete"), (4, "insert"))]
+    data_dir = shop(
+        shoppers=[{"shopper_id": n, "referred_by": 1} for n in (1, 2)],
+        shopper_changes=[change(1, "delete"), change(2, "INSERT"), *returning],
+        shop_events=[{"event_id": 7, "shopper_id": 1}] * 2 + [{"event_id": 8}] * 2,
+        purchases=[sale | {"purchase_id": 10 * n, "shopper_id": n} for n in (1, 2)],
+    )
+    versions = VersionedFolder(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="still named"):
+        patch.setattr(erasure, "_cleaned", lambda rows, name: rows)
+        erasure.erase_shoppers(spark, data_dir, str(tmp_path))
+    assert versions.current() is None
+
+    audit = erasure.erase_shoppers(spark, data_dir, str(tmp_path))
+
+    def written(name: str, *columns: str):
+        return read_table(spark, versions.current().path, name, *columns)
+
+    assert_same_rows(written("shoppers", "shopper_id", "referred_by"), [(2, None)])
+    assert_same_rows(written("shopper_changes", "change_id"), [(3,), (4,)])
+    assert_same_rows(written("shop_events", "event_id"), [(8,), (8,)])
+    assert_same_rows(
+        written("purchases", "shopper_id", "total_cents", "ship_to", "gift_note"),
+        [(None, 5, None, None), (2, 5, address, "hello")],
+    )
+    assert_same_rows(
+        audit.drop("erased_id"),
+        [
+            ("shoppers", 1, "removed", 1),
+            ("shoppers", 2, "redacted", 1),
+            ("shopper_changes", 1, "removed", 1),
+            ("shopper_changes", 2, "removed", 1),
+            ("shop_events", 7, "removed", 2),
+            ("purchases", 10, "redacted", 1),
+        ],
+    )
