@@ -1,8 +1,8 @@
 """Jobs without one exact answer keep their error bounds."""
 
 import random
-from collections import defaultdict
-from datetime import datetime, timedelta
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +10,12 @@ import pytest
 from tests.comparing import assert_same_rows, query
 from tillmark.operators import sketches
 from tillmark.operators.regression import fit_linear
-from tillmark.plans.insights.models import predict_returns
+from tillmark.plans.insights.models import (
+    cluster_shoppers,
+    forecast_demand,
+    predict_returns,
+    recommend_products,
+)
 from tillmark.plans.relational import estimates
 from tillmark.plans.warehouse.quality import profile_table
 from tillmark.sources.tables import read_table
@@ -63,6 +68,13 @@ def test_column_profiles(spark, request, tables):
     assert [profiles["total_cents"][-2:]] == query(data_dir, extremes)
 
 
+def test_a_profile_counts_non_finite_numbers_apart(spark, shop):
+    weights = [None, float("nan"), float("inf"), float("-inf"), 0.5, 2.0]
+    profiles = profile_table(spark, shop(purchases=[{"weight_kg": kg} for kg in weights]))
+    weight = profiles.where("column_name = 'weight_kg'")
+    assert_same_rows(weight.drop("column_name", "distinct_estimate"), [(6, 1, 3, "0.5", "2.0")])
+
+
 def test_daily_latency_estimates_are_close_by_rank(spark, data_dir):
     sql = """SELECT received_ts::DATE, list(latency_ms) FROM shop_events
              WHERE isfinite(latency_ms) AND latency_ms >= 0 GROUP BY ALL"""
@@ -197,3 +209,122 @@ def test_every_purchase_gets_a_score_whatever_there_is_to_learn_from(spark, shop
 
     assert scores.keys() == set(range(100, 112))
     assert all(0 <= score <= 1 for score in scores.values())
+
+
+def test_returns_in_the_rarest_of_many_countries_move_its_scores(spark, shop):
+    def purchase(country: int, placed: datetime, returned: bool | None) -> dict:
+        return {"placed_ts": placed, "returned": returned, "ship_to": {"country": f"C{country}"}}
+
+    past = datetime(2025, 1, 1)
+    rows = [purchase(country, CUTOFF, None) for country in (0, 99, 100)]
+    rows += [purchase(country, past, n < 4) for country in range(99) for n in range(40)]
+    rows += [purchase(99, past, n < 27) for n in range(30)]
+    purchases = [row | {"purchase_id": number} for number, row in enumerate(rows)]
+
+    scores = dict(predict_returns(spark, shop(purchases=purchases)).collect())
+
+    assert scores[1] > 3 * scores[0]
+    assert scores[2] == pytest.approx(scores[0], abs=0.01)
+
+
+def shop_of_sales(shop, sales: list[tuple[int, datetime, int, int]], **tables) -> str:
+    """Store (shopper, time, product, quantity) as purchases of one line each."""
+    numbered = list(enumerate(sales))
+    heads = [{"purchase_id": n, "shopper_id": s[0], "placed_ts": s[1]} for n, s in numbered]
+    lines = [{"purchase_id": n, "line_no": 1, "product_id": s[2], "quantity": s[3]} for n, s in numbered]
+    return shop(purchases=heads, purchase_lines=lines * 2, **tables)
+
+
+def test_recommendations_are_new_and_beat_popularity_on_held_out_products(spark, large_shop):
+    sql = """SELECT shopper_id, list(product_id ORDER BY placed_ts, purchase_id, line_no)
+             FROM purchase_lines JOIN purchases USING (purchase_id)
+             WHERE product_id NOTNULL AND shopper_id NOTNULL AND quantity > 0
+               AND status IS DISTINCT FROM 'cancelled' GROUP BY ALL"""
+    owned = {shopper: list(dict.fromkeys(bought)) for shopper, bought in query(large_shop, sql)}
+    held_out = {shopper: bought.pop() for shopper, bought in owned.items() if len(bought) > 1}
+    counts = Counter(product for bought in owned.values() for product in bought)
+    popular = sorted(counts, key=lambda product: (-counts[product], product))
+    popular_hits = sum(
+        last in [p for p in popular[: 10 + len(owned[shopper])] if p not in owned[shopper]][:10]
+        for shopper, last in held_out.items()
+    )
+
+    rows = recommend_products(spark, large_shop).collect()
+
+    assert sorted(row[:2] for row in rows) == [(s, n) for s in sorted(owned) for n in range(1, 11)]
+    assert len({(row.shopper_id, row.product_id) for row in rows}) == len(rows)
+    for shopper, _, product, is_hit in rows:
+        assert product in counts and product not in owned[shopper]
+        assert is_hit == (held_out.get(shopper) == product)
+    assert sum(row.is_hit for row in rows) > 1.2 * popular_hits
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_held_out_products_teach_nothing_and_lists_end_when_products_run_out(spark, shop):
+    histories = {1: [1, 2, 9], 2: [1, 2, 9], 3: [1], 4: [3], 5: [3], 6: [3, 2, 1, 9]}
+    sales = [(s, CUTOFF, product, 1) for s, bought in histories.items() for product in bought]
+
+    rows = recommend_products(spark, shop_of_sales(shop, sales)).where("shopper_id IN (1, 3, 6)")
+
+    assert_same_rows(rows, [(1, 1, 3, False), (3, 1, 2, False), (3, 2, 3, False)])
+
+
+def test_forecasts_are_as_good_as_the_four_week_mean(spark, large_shop):
+    sql = """WITH demand AS (
+                 SELECT product_id, placed_ts::DATE - DATE '2025-01-13' AS n, sum(quantity) AS units
+                 FROM (SELECT DISTINCT * FROM purchase_lines) JOIN purchases USING (purchase_id)
+                 WHERE quantity > 0 AND status IS DISTINCT FROM 'cancelled' GROUP BY ALL)
+             SELECT product_id, DATE '2025-01-13' + n::INT, coalesce(mean, 0), coalesce(units, 0)
+             FROM products CROSS JOIN range(14) days(n) LEFT JOIN demand USING (product_id, n)
+             LEFT JOIN (SELECT product_id, sum(units) / 28 AS mean FROM demand
+                        WHERE n BETWEEN -28 AND -1 GROUP BY ALL) USING (product_id) ORDER BY ALL"""
+    *keys, means, actual = zip(*query(large_shop, sql))
+
+    *found_keys, forecasts, found_actual = zip(*sorted(forecast_demand(spark, large_shop).collect()))
+
+    assert (found_keys, found_actual) == (keys, actual) and min(forecasts) >= 0
+    errors = [np.sum(np.subtract(each, actual) ** 2) for each in (forecasts, means)]
+    assert errors[0] <= 1.02 * errors[1]
+
+
+def test_forecasts_learn_weekdays_and_ignore_later_sales_and_stray_dates(spark, shop):
+    monday = datetime(2025, 1, 13)
+    sales = [(1, monday + timedelta(day), 1, 800 if day % 7 == 5 else 100) for day in range(-42, 0)]
+    sales += [(1, datetime(1970, 1, 1), 1, 1), (1, monday, 1, 10**6), (1, monday, 2, 3)]
+    data_dir = shop_of_sales(shop, sales, products=[{"product_id": 1}, {"product_id": 2}])
+
+    rows = sorted(forecast_demand(spark, data_dir).collect())
+
+    week = [100] * 5 + [800, 100]
+    assert [row.forecast_units for row in rows] == pytest.approx(week * 2 + [0] * 14, rel=0.01)
+    assert rows[14] == (2, date(2025, 1, 13), 0, 3)
+
+
+def test_shopper_clusters_are_settled_and_tighter_than_octants(spark, data_dir):
+    sql = """SELECT shopper_id, max(max(placed_ts::DATE)) OVER () - max(placed_ts::DATE), count(*),
+                    sum(greatest(total_cents, 0))
+             FROM purchases WHERE shopper_id NOTNULL AND status IS DISTINCT FROM 'cancelled'
+             GROUP BY shopper_id ORDER BY shopper_id"""
+    measures = query(data_dir, sql)
+    logged = np.log1p(np.array(measures, float)[:, 1:])
+    points = (logged - logged.mean(0)) / logged.std(0)
+
+    def distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        names, own = np.unique(groups, return_inverse=True)
+        means = np.array([points[groups == name].mean(0) for name in names])
+        to_each = np.linalg.norm(points[:, None] - means, axis=2)
+        return to_each[np.arange(len(points)), own], to_each.min(1)
+
+    rows = sorted(cluster_shoppers(spark, data_dir).collect())
+
+    to_own, to_nearest = distances(np.array([row.cluster_no for row in rows]))
+    assert [row[:4] for row in rows] == measures
+    assert {row.cluster_no for row in rows} == set(range(1, 9))
+    assert [row.distance for row in rows] == pytest.approx(to_own, abs=1e-9)
+    assert np.mean(to_own == to_nearest) >= 0.99
+    assert np.sum(to_own**2) <= 0.8 * np.sum(distances((points > 0) @ [1, 2, 4])[0] ** 2)
+
+
+def test_identical_shoppers_form_one_cluster(spark, shop):
+    data_dir = shop_of_sales(shop, [(shopper, CUTOFF, 1, 1) for shopper in range(3)])
+    assert_same_rows(cluster_shoppers(spark, data_dir), [(n, 0, 1, 0, 1, 0.0) for n in range(3)])

@@ -1,7 +1,7 @@
 """Predicting a yes-or-no label from a few numeric and categorical columns."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -9,64 +9,72 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.joins import skew_join
 from tillmark.sources.scratch import discard, materialize
 
-# The most frequent categorical values get a weight of their own; the rest share the baseline.
-_MAX_LEVELS = 64
-_MIN_LEVEL_ROWS = 20
-
 # Ridge penalty times row count: it steadies small samples and fades on large ones.
 _PENALTY_ROWS = 12.0
+# A categorical value's rate is smoothed as if this many more of its rows had gone as expected.
+_PRIOR_ROWS = 60.0
 
 
 @dataclass(frozen=True)
-class Encoding:
-    """How columns become model inputs; learned from the training rows only.
+class LogisticModel:
+    """Learned from the training rows only.
 
     Attributes:
-        scales: Name, mean and standard deviation of each numeric column that varies.
-        levels: Name and value of each categorical value that has a weight.
+        base: The log-odds by the numeric columns.
+        effects: Per categorical column, a stored table of the ``_effect`` that each ``_value`` has
+            on the log-odds. It holds all values seen, null included; any other has none.
     """
 
-    scales: Sequence[tuple[str, float, float]] = ()
-    levels: Sequence[tuple[str, str]] = ()
-
-    def inputs(self) -> list[Column]:
-        """Return one double per input; a missing number counts as the mean."""
-        numbers = [(F.col(name) - mean) / spread for name, mean, spread in self.scales]
-        flags = [(F.col(name) == value).cast("double") for name, value in self.levels]
-        return [F.coalesce(value, F.lit(0.0)) for value in numbers + flags]
-
-
-@dataclass(frozen=True)
-class LogisticModel:
-    encoding: Encoding
-    intercept: float
-    weights: Sequence[float] = ()
+    base: Column
+    effects: Mapping[str, DataFrame]
 
-    def probability(self) -> Column:
-        """Return the chance that the label is true, as a plain expression that is never null."""
-        terms = (value * weight for value, weight in zip(self.encoding.inputs(), self.weights))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: the chance that the label is true, which is never null."""
+        scored = rows.withColumn(name, self.base)
+        for column, effects in self.effects.items():
+            valued, like = (each.withColumn("_value", _boxed(column)) for each in (scored, rows))
+            joined = skew_join(valued, effects, ["_value"], "left", like=like)
+            log_odds = F.col(name) + F.coalesce("_effect", F.lit(0.0))
+            scored = joined.select(*rows.columns, log_odds.alias(name))
+        return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
 
 def fit_logistic(
     training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
 ) -> LogisticModel:
-    """Fit a ridge logistic regression to the rows whose boolean ``label`` is not null.
+    """Fit a logistic model to the rows whose boolean ``label`` is not null.
 
-    Numeric columns are finite or null, categorical ones are text. Reweighted least squares needs
-    only a handful of scans. With nothing to learn from, the model answers a smoothed base rate.
+    The numeric columns, finite or null, get a ridge regression. Each categorical column in turn
+    then shifts the log-odds by how far each value's rate lies from the rate predicted so far, so it
+    may have any number of values. With nothing to learn from, the answer is a smoothed base rate.
     """
     training = training.where(F.isnotnull(label))
+    model = LogisticModel(_fit_numeric(training, numeric, label), {})
+    for column in categorical:
+        expected = F.greatest(F.least(F.avg("_chance"), F.lit(1 - 1e-9)), F.lit(1e-9))
+        seen = (F.count_if(label) + _PRIOR_ROWS * expected) / (F.count("*") + _PRIOR_ROWS)
+        effect = F.round(F.log(seen / (1 - seen)) - F.log(expected / (1 - expected)), 6)
+        values = model.score(training, "_chance").groupBy(_boxed(column).alias("_value"))
+        effects = materialize(values.agg(effect.alias("_effect")))
+        model = LogisticModel(model.base, {**model.effects, column: effects})
+    return model
+
+
+def _fit_numeric(training: DataFrame, numeric: Sequence[str], label: str) -> Column:
+    """Return the log-odds by reweighted least squares; a missing number counts as the mean."""
     row_count, positives, *moments = training.agg(
         F.count("*"), F.count_if(label), *(F.array(F.avg(name), F.stddev(name)) for name in numeric)
     ).first()
-    scales = [(name, mean, spread) for name, (mean, spread) in zip(numeric, moments) if spread]
-    encoding = Encoding(scales, _frequent_levels(training, categorical, row_count))
-    inputs = encoding.inputs()
+    inputs = [
+        F.coalesce((F.col(name) - mean) / spread, F.lit(0.0))
+        for name, (mean, spread) in zip(numeric, moments)
+        if spread
+    ]
     if positives in (0, row_count) or not inputs:
-        return LogisticModel(Encoding(), math.log((positives + 1) / (row_count - positives + 1)))
+        return F.lit(math.log((positives + 1) / (row_count - positives + 1)))
 
     examples = training.select(F.array(*inputs), F.col(label).cast("double"))
     examples = materialize(examples.toDF("inputs", "label"))
@@ -77,22 +85,10 @@ def fit_logistic(
     discard(examples)
 
     # The last digits depend on the order in which tasks finish; without them reruns agree.
-    weights = [round(float(weight), 6) for weight in fitted.coefficients]
-    return LogisticModel(encoding, round(fitted.intercept, 6), weights)
-
-
-def _frequent_levels(
-    training: DataFrame, categorical: Sequence[str], row_count: int
-) -> list[tuple[str, str]]:
-    if not categorical:
-        return []
-    levels = (
-        training.unpivot([], list(categorical), "name", "value")
-        .dropna()
-        .groupBy("name", "value")
-        .count()
-        .where(F.col("count").between(_MIN_LEVEL_ROWS, row_count - 1))
-        .orderBy(F.desc("count"), "name", "value")
-        .limit(_MAX_LEVELS)
-    )
-    return [(level.name, level.value) for level in levels.collect()]
+    terms = (value * round(float(weight), 6) for value, weight in zip(inputs, fitted.coefficients))
+    return sum(terms, F.lit(round(fitted.intercept, 6)))
+
+
+def _boxed(column: str) -> Column:
+    """Inside a struct, null joins like any other value."""
+    return F.struct(F.col(column).alias("value"))

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import is_finite, is_measurement
 from tillmark.functions.text import country_code
 from tillmark.functions.times import micros_between
+from tillmark.operators import windows
 from tillmark.operators.classification import fit_logistic
+from tillmark.operators.clustering import k_means
+from tillmark.operators.forecasting import forecast_daily
+from tillmark.operators.joins import skew_join
+from tillmark.operators.recommendation import recommend_next
 from tillmark.operators.regression import fit_linear
+from tillmark.plans.definitions import is_cancelled
+from tillmark.sources.scratch import discard, materialize
 from tillmark.sources.tables import read_table
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -47,8 +54,93 @@ def predict_returns(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-0
         "gift": F.when(F.isnotnull("gift_note"), "with note"),
     }
     purchases = read_table(spark, data_dir, "purchases").withColumns(numeric | categorical)
+    purchases = purchases.select("purchase_id", "placed_ts", "returned", *numeric, *categorical)
     is_past = F.col("placed_ts") < cutoff
     model = fit_logistic(purchases.where(is_past), list(numeric), list(categorical), "returned")
-    return purchases.where(~is_past).select(
-        "purchase_id", model.probability().alias("return_probability")
+    scored = model.score(purchases.where(~is_past), "return_probability")
+    return scored.select("purchase_id", "return_probability")
+
+
+def recommend_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Recommend new products to every buyer, and mark those that hit their held-out last product.
+
+    A buyer's products count once, in the order first bought. Of several, the last is held out.
+    """
+    first_line = F.min(F.struct("placed_ts", "purchase_id", "line_no")).alias("first_line")
+    lines = _standing_lines(spark, data_dir).where("shopper_id IS NOT NULL")
+    pairs = materialize(lines.groupBy("shopper_id", "product_id").agg(first_line))
+    numbered = windows.ordered_groups(pairs, ["shopper_id"], ["first_line"]).with_columns(
+        step=windows.row_number(), length=windows.group_size()
+    )
+    histories = materialize(numbered.rows.drop("first_line"))
+    discard(pairs)
+
+    is_held_out = F.expr("step = length AND length > 1")
+    best = recommend_next(histories.where(~is_held_out), "shopper_id", "product_id", "step", count)
+    return best.join(histories.where(is_held_out), ["shopper_id", "product_id"], "left").selectExpr(
+        "shopper_id", "place", "product_id", "step IS NOT NULL AS is_hit"
+    )
+
+
+def forecast_demand(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-13", days: int = 14
+) -> DataFrame:
+    """Forecast every product's daily units from ``cutoff`` on, beside what was really sold."""
+    products = read_table(spark, data_dir, "products", "product_id")
+    first_day = F.lit(cutoff).cast("date")
+    demand = materialize(
+        _standing_lines(spark, data_dir)
+        .groupBy("product_id", F.datediff(F.to_date("placed_ts"), first_day).alias("day"))
+        .agg(F.sum("quantity").alias("units"))
+        .where(F.col("day") < days)
+        .join(products, "product_id", "left_semi")
+    )
+    sold = F.expr("map_from_entries(collect_list(struct(day, units))) AS sold")
+    return (
+        products.join(forecast_daily(demand, "product_id", days), "product_id", "left")
+        .join(demand.where("day >= 0").groupBy("product_id").agg(sold), "product_id", "left")
+        .withColumn("day", F.expr(f"explode(sequence(0, {days - 1}))"))
+        .select(
+            "product_id",
+            F.date_add(first_day, "day").alias("forecast_date"),
+            F.expr("coalesce(forecasts[day], 0) AS forecast_units"),
+            F.expr("coalesce(sold[day], 0) AS actual_units"),
+        )
+    )
+
+
+def cluster_shoppers(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+    """Group the buyers by how recently, how often and for how much they bought.
+
+    The three measures are logged and standardized, so that each counts alike.
+    """
+    standing = read_table(spark, data_dir, "purchases").where(~is_cancelled())
+    standing = standing.where("shopper_id IS NOT NULL")
+    last_day = F.expr("date(max(placed_ts))")
+    buyers = materialize(
+        standing.groupBy("shopper_id").agg(
+            F.datediff(standing.agg(last_day).scalar(), last_day).alias("recency_days"),
+            F.count("*").alias("purchase_count"),
+            F.expr("sum(greatest(total_cents, 0)) AS spend_cents"),
+        )
+    )
+    logged = {f"scaled_{name}": F.log1p(name) for name in buyers.columns[1:]}
+    moments = buyers.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logged.values())).first()
+    # The last digits depend on the order in which tasks finish; without them reruns agree.
+    scaled = {
+        name: (value - float(f"{mean:.12g}")) / float(f"{spread:.12g}") if spread else F.lit(0.0)
+        for (name, value), (mean, spread) in zip(logged.items(), moments)
+    }
+    return k_means(buyers.withColumns(scaled), list(scaled), clusters).drop(*scaled)
+
+
+def _standing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each line with a product and units once, with its standing purchase's buyer and time."""
+    lines = read_table(spark, data_dir, "purchase_lines").drop("unit_cents")
+    purchases = read_table(spark, data_dir, "purchases").where(~is_cancelled())
+    return skew_join(
+        lines.where("quantity > 0 AND product_id IS NOT NULL"),
+        purchases.select("purchase_id", "shopper_id", "placed_ts"),
+        ["purchase_id"],
+        deduplicate=True,
     )
