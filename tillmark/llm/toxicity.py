@@ -34,6 +34,8 @@ _PRIOR_TEXTS, _PRIOR_SHARE = 1.0, 0.001
 # A token needs this likelihood-ratio statistic (p = 0.001) and these log-odds to leave the pool.
 _MIN_G_STATISTIC, _MIN_LOG_ODDS = 10.83, 1.5
 _MAX_POOLED_SCORE = -0.005
+# Evidence grows only slowly beyond this, so that one mislabelled tirade cannot bend the curve.
+_CLEAR_SURPRISE = 10.0
 _RESULT = """score double, predicted int,
     passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"""
 
@@ -75,7 +77,8 @@ class ToxicityModel:
     def evidence(self, p_values: np.ndarray) -> float:
         """Combine a text's significant passages, or its best one if none is, into one number."""
         is_counted = p_values <= max(self.significance, p_values.min(initial=1))
-        return float(np.log1p(-np.log(p_values[is_counted]).sum()))
+        surprise = -np.log(p_values[is_counted]).sum()
+        return float(_CLEAR_SURPRISE * np.arcsinh(surprise / _CLEAR_SURPRISE))
 
     def _judge_texts(self, texts: pa.Array) -> list[tuple]:
         tokens = _tokenize(texts)
@@ -210,7 +213,7 @@ def _learn_token_scores(examples: DataFrame, max_vocabulary: int) -> list[TokenS
         for kind in ("toxic", "clean")
     )
     counts = materialize(examples.mapInArrow(_count_tokens, schema).groupBy("token").agg(*sums))
-    totals = counts.selectExpr(*(f"nvl(sum({c}), 0) + 1 AS {c}" for c in counts.columns[1:])).first()
+    totals = counts.selectExpr([f"nvl(sum({c}), 0) + 1 AS {c}" for c in counts.columns[1:]]).first()
 
     def test(variant: int) -> tuple[Column, Column]:
         names = f"toxic_{variant}", f"clean_{variant}"
