@@ -40,7 +40,8 @@ def test_recall_against_brute_force(spark, shape):
     tuning = index.tune(queries, k=10)
     found = index.search(queries, 10, tuning.ratio).drop("rank").collect()
 
-    truth = {(query, n, score) for query, _, n, score in brute_force(vectors, range(0, 6_000, 10), 10)}
+    exact = brute_force(vectors, range(0, 6_000, 10), 10)
+    truth = {(query, n, score) for query, _, n, score in exact}
     recall = len(truth & set(map(tuple, found))) / len(truth)
     assert len(found) == len(truth)
     assert recall >= 0.9 and recall == pytest.approx(tuning.recall, abs=0.03)
@@ -59,6 +60,12 @@ def test_reading_every_list_is_exact_even_with_a_flood_of_copies_in_small_tiles(
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(0, 600, 4), 7)
 
 
+def test_a_query_gets_all_its_results_however_tight_the_ratio(spark):
+    vectors = clustered(np.random.default_rng(3), 400).astype("f4")
+    rows = table(spark, list(enumerate(vectors)), SCHEMA)
+    assert build_index(rows, list_size=5).search(rows, 30, ratio=1).count() == 400 * 30
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.5, 0.5, 9.0])]

@@ -35,6 +35,7 @@ _SQUARED_NORM = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
 _HITS = "query_id bigint, vec_id bigint, score double"
 _CELLS_AT_ONCE = 2_000_000
 _MIN_SHARD_ROWS = 2_048
+_WIDENING = 1.2
 
 
 class Tuning(NamedTuple):
@@ -52,11 +53,13 @@ class VectorIndex:
         rows: A stored table of ``vec_id``, ``embedding`` and the ``lists`` that hold the vector.
         graph: The centroids, with one dimension more than the vectors.
         list_sizes: How many vectors each list holds.
+        max_replicas: How many lists hold one vector at most.
     """
 
     rows: DataFrame
     graph: CentroidGraph
     list_sizes: np.ndarray
+    max_replicas: int
 
     def tune(
         self, queries: DataFrame, k: int, min_recall: float = 0.96, sample_size: int = 200
@@ -102,16 +105,22 @@ class VectorIndex:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
         The score is the inner product in double precision, ties go to the smaller id, and a query
-        never finds the row with its own id. The lists are laid end to end and cut into equal
-        shards, so a crowded list spans several. A task scores one shard against one block of the
-        queries that read it, about ``tile_rows`` of each at most.
+        never finds the row with its own id. Where the ratio gives too few vectors, it is widened.
+
+        The lists are laid end to end and cut into equal shards, so a crowded list spans several. A
+        task scores one shard against one block of its queries, about ``tile_rows`` of each at most.
         """
         spark = self.rows.sparkSession
         even_share = ceil(self.list_sizes.sum() / shuffle_partitions(spark))
         shard_rows = min(tile_rows, max(_MIN_SHARD_ROWS, even_share))
         queries = _usable(queries)
         route = partial(
-            _route, graph=self.graph, ratio=ratio, sizes=self.list_sizes, shard_rows=shard_rows
+            _route,
+            graph=self.graph,
+            ratio=ratio,
+            min_postings=min(self.max_replicas * (k + 1), self.list_sizes.sum()),
+            sizes=self.list_sizes,
+            shard_rows=shard_rows,
         )
         schema = f"{queries.schema.toDDL()}, shard bigint, lists array<int>"
         visits = materialize(queries.mapInArrow(route, schema))
@@ -181,7 +190,7 @@ def build_index(
     sizes = np.zeros(len(graph.centroids), np.int64)
     for number, size in rows.select(F.explode("lists")).groupBy("col").count().collect():
         sizes[number] = size
-    return VectorIndex(rows, graph, sizes)
+    return VectorIndex(rows, graph, sizes, max_replicas)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -218,6 +227,7 @@ def _route(
     batches: Iterator[pa.RecordBatch],
     graph: CentroidGraph,
     ratio: float,
+    min_postings: int,
     sizes: np.ndarray,
     shard_rows: int,
 ) -> Iterator[pa.RecordBatch]:
@@ -227,8 +237,12 @@ def _route(
     shard_count = sizes.sum() // shard_rows + 1
     for batch in batches:
         for run in slices_by_count(len(batch), _CELLS_AT_ONCE // (len(sizes) + 64 * shard_count)):
-            queries = _unpack(batch[run], graph.centroids.shape[1] - 1)[1]
-            rows, lists = np.nonzero(graph.select(_query_points(queries), ratio))
+            points = _query_points(_unpack(batch[run], graph.centroids.shape[1] - 1)[1])
+            is_read, wider = graph.select(points, ratio), max(ratio, 1)
+            while (is_short := is_read @ sizes < min_postings).any():
+                wider *= _WIDENING
+                is_read[is_short] = graph.select(points[is_short], wider)
+            rows, lists = np.nonzero(is_read)
             spans = shards_spanned[lists]
             shards = concatenated_ranges(first_shard[lists], spans)
             visits, list_counts = np.unique_counts(np.repeat(rows, spans) * shard_count + shards)
