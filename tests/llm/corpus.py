@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 _SYLLABLES = ("ta", "ren", "mo", "li", "sun", "ka", "por", "vé", "ni", "gul", "ost", "e")
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", *_SYLLABLES[:5])]
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "İ\u00a0É\u2003😀 \x00 x\x1fy", "\n\na\n\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "İ\u00a0É\u2003😀 \x00 x\x1fy"]
+ODD_TEXTS += ["\n\na\n\n"]
 
 
 def prose(seed: int, word_count: int) -> str:

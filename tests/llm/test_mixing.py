@@ -63,7 +63,8 @@ def test_long_and_short_documents_have_the_same_chance(spark):
 
 
 def test_applying_a_plan_repeats_and_drops_whole_rows(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x"), (None, "c", None), (4, "d " * 99, "y")]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x")]
+    rows += [(None, "c", None), (4, "d " * 99, "y")]
     docs = table(spark, rows, SCHEMA).selectExpr("*", "7 AS copies", "8 AS key")
 
     mixed = apply_mix(docs, plan_mix(docs, named_weights({"y": 0}, others=1)))

@@ -68,6 +68,7 @@ def test_no_link_is_lost_however_the_shards_are_cut(spark, distance, shard_size)
 
 def test_one_row_of_each_group_stays(spark):
     rows = [("x", 7, prose(0, 30)), ("y", 3, prose(0, 30)), *[("z", 5, prose(1, 30))] * 2]
-    docs = table(spark, [*rows, ("n", 8, None), ("e", 9, "")], "count string, doc_id int, text string")
+    rows += [("n", 8, None), ("e", 9, "")]
+    docs = table(spark, rows, "count string, doc_id int, text string")
 
     assert_same_rows(near_duplicates.drop_near_duplicates(docs), [*rows[1:3], ("n", 8, None)])

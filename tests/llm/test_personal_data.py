@@ -22,13 +22,14 @@ def plain_spans(text: str) -> list[tuple]:
     def digits(match: str) -> list[int]:
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
-    def passes_luhn(number: list[int]) -> bool:
-        return sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(number[::-1])) % 10 == 0
+    def is_card(match: str) -> bool:
+        terms = [sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(digits(match)[::-1])]
+        return 13 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(n := digits(m)) <= 19 and passes_luhn(n)),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [
@@ -125,5 +126,6 @@ def test_pattern_spans_stay_and_everything_is_redacted_to_the_end_of_a_long_text
     spans = in_id_order(find_personal_data(docs, tagger))[0].spans
     redacted = [row.text for row in in_id_order(redact_personal_data(docs, tagger, "#"))]
 
-    assert [(s.kind, s.by_pattern) for s in spans] == [("email", True), ("ip", True), ("phone", False)]
+    assert [span.kind for span in spans] == ["email", "ip", "phone"]
+    assert [span.by_pattern for span in spans] == [True, True, False]
     assert redacted == [prose(0, 100_000) + tail.format(*"###"), None]

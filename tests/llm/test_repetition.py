@@ -39,11 +39,13 @@ def plain_measures(text: str | None) -> dict:
 
 def test_measures_match_comparing_words(spark):
     dice = random.Random(0)
-    pieces = ["a ", "a ", "é😀 ", "<b>\t", "\n", "\r\n", " ", "a_long_word_of_many_bytes ", prose(0, 9)]
+    pieces = ["a ", "a ", "é😀 ", "<b>\t", "\n", "\r\n", " ", "a_word_of_many_bytes ", prose(0, 9)]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(120))) for _ in range(300)]
     texts += [*ODD_TEXTS, prose(1, 60_000) + " end " * 20, *[prose(2, 30)] * 3]
 
-    for row, text in zip(in_id_order(judge_repetition(documents(spark, texts))), texts, strict=True):
+    rows = in_id_order(judge_repetition(documents(spark, texts)))
+
+    for row, text in zip(rows, texts, strict=True):
         expected = plain_measures(text)
         assert {name: row[name] for name in expected} == pytest.approx(expected)
 

@@ -54,8 +54,9 @@ def test_p_values_match_the_textbook_and_are_uniform_for_random_tokens(spark):
     tokens += ["0123456789abcdef" * 4, "0f1e2d3c4b5a6978" * 4, "7788" * 16]
     tests = randomness.p_values(F.col("text"), randomness.inferred_encoding(F.col("text")))
 
-    found = np.array([row[1] for row in in_id_order(documents(spark, tokens).select("doc_id", tests))])
+    rows = in_id_order(documents(spark, tokens).select("doc_id", tests))
 
+    found = np.array([row[1] for row in rows])
     for token, p_values in zip(tokens[:50], found):
         values = (np.array([int(digit, 16) for digit in token]) - 7.5) / math.sqrt(255 / 12)
         chi_squared = sum((Counter(token)[digit] - 4) ** 2 / 4 for digit in "0123456789abcdef")
@@ -76,7 +77,7 @@ def test_random_keys_are_found_among_identifiers_at_the_stated_rate(spark):
     keys = [random_token(dice, name, 40) for name in randomness.ALPHABETS for _ in range(20)]
     names = [prose(n, dice.randrange(4, 12)).title().replace(" ", "") for n in range(1_500)]
     names = [name.replace("é", "") for name in names]
-    texts = [f"{prose(n, 30).title()} {word} {prose(-n, 30)}" for n, word in enumerate(keys + names)]
+    texts = [f"{prose(n, 30).title()} {w} {prose(-n, 30)}" for n, w in enumerate(keys + names)]
     docs = documents(spark, texts)
 
     found = {

@@ -1,7 +1,7 @@
 """Finding personal data with patterns and a semi-Markov conditional random field.
 
 The patterns' spans always stand. The field scores whole candidate spans by their shape, checksums
-and context, picks the best division of each passage, and so adds what the patterns miss: spelled-out
+and context, picks the best division of each passage, and so adds what the patterns miss: disguised
 email addresses, local phone numbers, mistyped card numbers, identity numbers, addresses and names.
 
     tagger = fit_tagger(weak_examples(docs))
@@ -80,6 +80,7 @@ def _lattices(example: Example) -> Iterator[tuple[list[Candidates], list[Entity]
             for last, ending_here in enumerate(candidates)
             for first in ending_here
         }
-        inside = [s for s in example.spans if passage.starts[0] < s.end and s.start < passage.end(-1)]
+        start, end = passage.starts[0], passage.end(-1)
+        inside = [span for span in example.spans if start < span.end and span.start < end]
         if all(span[1:] in by_position for span in inside):
             yield candidates, [Entity(*by_position[s[1:]], KINDS.index(s.kind) + 1) for s in inside]

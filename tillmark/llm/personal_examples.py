@@ -75,7 +75,8 @@ def weak_examples(docs: DataFrame, sample_size: int = 200, surrogates: int = 900
     random = Random(0)
     prose = [passage.split() for passage in _sample_passages(docs, r"\S", sample_size)]
     words = [word for passage in prose for word in passage if not re.search(r"[\d@]", word)]
-    labelled = filter(None, map(_labelled_by_patterns, _sample_passages(docs, "[0-9]", sample_size)))
+    with_digits = _sample_passages(docs, "[0-9]", sample_size)
+    labelled = filter(None, map(_labelled_by_patterns, with_digits))
     return [*labelled, *(_surrogate(random, words) for _ in range(surrogates))]
 
 

@@ -7,7 +7,7 @@ import numpy as np
 
 
 class Segment(NamedTuple):
-    """From position ``first`` through ``last``, the running total rises from ``low`` to ``high``."""
+    """From ``first`` through ``last``, the running total rises from ``low`` to ``high``."""
 
     first: int
     last: int
@@ -43,7 +43,7 @@ def maximal_segments(rises: Sequence[Segment]) -> list[Segment]:
 
 
 class ExtremeValueLaw(NamedTuple):
-    """By chance, ``n`` elements hold ``rate * n * exp(-decay * s)`` segments that score ``s`` or more.
+    """By chance, n elements hold ``rate * n * exp(-decay * s)`` segments that score s or more.
 
     The best score of a sequence then has a Gumbel distribution (Karlin and Altschul, 1990).
     """

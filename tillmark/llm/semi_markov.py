@@ -127,7 +127,8 @@ def train(
         np.zeros((label_count + 1, label_count + 1)),
     )
     prepared = [(list(map(model._step, lattice)), entities) for lattice, entities in examples]
-    weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    weight_squares = np.ones_like(model.weights)
+    transition_squares = np.ones_like(model.transitions)
     for epoch in range(epochs):
         Random(epoch).shuffle(prepared)
         for steps, entities in prepared:
