@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
-is the data folder, with ``documents.parquet`` and ``labels.parquet``. All stages but the last return
-the columns that they were given, extra ones included. Null and empty texts are not toxic, count as
-copies of each other and, having no words, leave in the mix. An empty table stays empty.
+is the data folder, with ``documents.parquet`` and ``labels.parquet``. All stages but the last
+return the columns that they were given, extra ones included. Texts of any length are handled whole.
+Null and empty texts are not toxic, count as copies of each other and, having no words, leave in the
+mix. Of repeated rows one stays, a null source is a source of its own, and an empty table stays so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, through a Parquet table in the shared folder after each."""
+    """Apply all stages to the documents, each through a Parquet table in the shared folder."""
     docs = source = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
