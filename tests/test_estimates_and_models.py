@@ -229,9 +229,10 @@ def test_returns_in_the_rarest_of_many_countries_move_its_scores(spark, shop):
 
 def shop_of_sales(shop, sales: list[tuple[int, datetime, int, int]], **tables) -> str:
     """Store (shopper, time, product, quantity) as purchases of one line each."""
-    numbered = list(enumerate(sales))
-    heads = [{"purchase_id": n, "shopper_id": s[0], "placed_ts": s[1]} for n, s in numbered]
-    lines = [{"purchase_id": n, "line_no": 1, "product_id": s[2], "quantity": s[3]} for n, s in numbered]
+    heads, lines = [], []
+    for n, (shopper, placed, product, quantity) in enumerate(sales):
+        heads.append({"purchase_id": n, "shopper_id": shopper, "placed_ts": placed})
+        lines.append({"purchase_id": n, "line_no": 1, "product_id": product, "quantity": quantity})
     return shop(purchases=heads, purchase_lines=lines * 2, **tables)
 
 
@@ -280,8 +281,9 @@ def test_forecasts_are_as_good_as_the_four_week_mean(spark, large_shop):
                         WHERE n BETWEEN -28 AND -1 GROUP BY ALL) USING (product_id) ORDER BY ALL"""
     *keys, means, actual = zip(*query(large_shop, sql))
 
-    *found_keys, forecasts, found_actual = zip(*sorted(forecast_demand(spark, large_shop).collect()))
+    rows = sorted(forecast_demand(spark, large_shop).collect())
 
+    *found_keys, forecasts, found_actual = zip(*rows)
     assert (found_keys, found_actual) == (keys, actual) and min(forecasts) >= 0
     errors = [np.sum(np.subtract(each, actual) ** 2) for each in (forecasts, means)]
     assert errors[0] <= 1.02 * errors[1]

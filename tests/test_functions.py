@@ -215,8 +215,8 @@ def test_summaries_of_short_runs_are_merged_in_order(weighted_rows):
     result = user_functions.aggregate_weighted(
         weighted_rows, ["key"], "price", "units", listed, "array<bigint>", values_per_call=4
     )
-    expected = weighted_rows.groupBy("key").agg(F.sum("units"), F.sort_array(F.collect_set("price")))
-    assert_same_rows(result, expected)
+    prices = F.sort_array(F.collect_set("price"))
+    assert_same_rows(result, weighted_rows.groupBy("key").agg(F.sum("units"), prices))
 
 
 @pytest.mark.usefixtures("at_scale")

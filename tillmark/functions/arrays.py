@@ -30,7 +30,7 @@ def top_position(values: ColumnOrName) -> Column:
 
 
 def with_repeat_flags(values: ColumnOrName) -> Column:
-    """Return structs of ``value``, ``position`` from 1, and ``is_repeat`` if an earlier one equals it.
+    """Return each ``value``, its ``position`` from 1, and whether it ``is_repeat`` of one before.
 
     They come sorted by value, which finds the repeats without a search per element.
     """

@@ -62,11 +62,12 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _cut_into_tiles(members: DataFrame, items: DataFrame, tile_items: int) -> DataFrame:
     """Return the ``members`` of each ``tile``: a basket's items in one range of their hashes."""
+    rests = F.expr("array_contains(rests_in, basket) AS rests")
     return (
         skew_join(members, items.drop("baskets"), ["item"])
         .withColumn("tiles", F.expr(f"ceil(size / {tile_items})"))
         .groupBy("basket", "tiles", F.expr(f"floor({_FRACTION.format('item')} * tiles) AS tile"))
-        .agg(F.expr("collect_list(struct(item, array_contains(rests_in, basket) AS rests)) members"))
+        .agg(F.collect_list(F.struct("item", rests)).alias("members"))
     )
 
 
@@ -78,10 +79,11 @@ def _pair_tiles(tiles: DataFrame) -> DataFrame:
     serves one range of item hashes, so equal pairs of large baskets combine before the shuffle.
     """
     active = F.expr("filter(members, member -> NOT member.rests).item AS visitors")
+    other_tiles = "explode(array_remove(sequence(0, tiles - 1), home)) AS tile"
     travelling = (
         tiles.where("tiles > 1 AND exists(members, member -> NOT member.rests)")
         .select("basket", "tiles", F.col("tile").alias("home"), active)
-        .selectExpr("basket", "visitors", "explode(array_remove(sequence(0, tiles - 1), home)) tile")
+        .selectExpr("basket", "visitors", other_tiles)
     )
     hosts = tiles.where("tiles > 1").join(travelling, ["basket", "tile"])
     tasks = shuffle_partitions(tiles.sparkSession)

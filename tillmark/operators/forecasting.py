@@ -47,7 +47,9 @@ def _level(start: int, end: int, half_life: float) -> Column:
     return F.sum(F.when(F.col("day") < end, weighted).otherwise(0)) / total_weight
 
 
-def _weekday_factors(totals: dict[int, int], start: int, days: range, strength: float) -> list[float]:
+def _weekday_factors(
+    totals: dict[int, int], start: int, days: range, strength: float
+) -> list[float]:
     """Return how each of ``days`` compares with a mean day, by the whole weeks before them."""
     weeks = (days.start - start) // 7
     history = [totals.get(day, 0) for day in range(days.start - 7 * weeks, days.start)]

@@ -42,7 +42,8 @@ def recommend_next(
         "user", "item", "strength * chance AS score"
     )
     # Among the most popular k and as many more as a user has, k are sure to be new to them.
-    ranks = rows.selectExpr("user", f"explode(sequence(if(step = 1, 1, step + {k}), step + {k})) rank")
+    added_ranks = f"sequence(if(step = 1, 1, step + {k}), step + {k})"
+    ranks = rows.selectExpr("user", f"explode({added_ranks}) AS rank")
     fillers = skew_join(ranks, popular, ["rank"]).selectExpr("user", "item", "share AS score")
     candidates = (
         voted.unionByName(fillers)

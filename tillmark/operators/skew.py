@@ -29,6 +29,7 @@ _USABLE_FACTOR = 3
 # What a stored row typically takes, as a share of the width that the planner assumes for it.
 _COMPRESSION = 0.25
 _ROW_OVERHEAD_BYTES = 8
+_UNKNOWN_BYTES = 2**60
 
 
 @dataclass(frozen=True)
@@ -88,13 +89,14 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     row_bytes = _COMPRESSION * (_ROW_OVERHEAD_BYTES + rows._jdf.schema().defaultSize())
-    if 0 < (size := planned_bytes(rows)) < 2**60:
-        guess = math.ceil(size / row_bytes)
-        wanted = min(guess, share_count(spark, guess) * _SAMPLED_PER_SHARE)
-        estimated_shares = _shares_sql(spark, f"floor(sampled * {guess / wanted}D)")
-        limit = share_count(spark, guess) * _SAMPLED_PER_SHARE * _USABLE_FACTOR
-        hot, sampled = _profile(rows, keys, position, wanted / guess, limit, estimated_shares)
-        if sampled < limit and (wanted == guess or sampled * _USABLE_FACTOR > wanted):
+    size = planned_bytes(rows)
+    guess = math.ceil(size / row_bytes)
+    if size < _UNKNOWN_BYTES and (shares := share_count(spark, guess)) > 1:
+        wanted = min(guess, shares * _SAMPLED_PER_SHARE)
+        corrected_shares = _shares_sql(spark, f"floor(sampled * {guess / wanted}D)")
+        limit = wanted * _USABLE_FACTOR
+        hot, sampled = _profile(rows, keys, position, wanted / guess, limit, corrected_shares)
+        if wanted / _USABLE_FACTOR < sampled < limit:
             return hot
     row_count = rows.count()
     return cut_into_shares(rows, keys, position, row_count, share_count(spark, row_count))

@@ -28,7 +28,7 @@ _ENTRIES = "sort_array(collect_list(struct(value, weight))) AS entries"
 
 
 class RankSelection(NamedTuple):
-    """An aggregate that, like any quantile, picks a value by the weight below and above it alone."""
+    """An aggregate that, like any quantile, picks a value only by the weight on either side."""
 
     pick: WeightedFunction
 
@@ -148,7 +148,9 @@ def _apply(
     return gathered.select(*groups, "weight", apply("entries").alias("result"))
 
 
-def _select(histogram: DataFrame, pick: WeightedFunction, result_type: str, limit: int) -> DataFrame:
+def _select(
+    histogram: DataFrame, pick: WeightedFunction, result_type: str, limit: int
+) -> DataFrame:
     """Apply ``pick`` to the groups within the limit, and to the others once they are narrowed."""
     oversize = histogram.groupBy("key").count().where(F.col("count") > limit)
     if oversize.isEmpty():

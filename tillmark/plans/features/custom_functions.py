@@ -57,7 +57,7 @@ def url_parameters(
     parse_query: Callable[[str], Iterable[tuple]] = query_parameters,
     schema: str = "param_name string, param_value string",
 ) -> DataFrame:
-    """List the decoded parameters of each event's URL, or whatever ``parse_query`` yields for it."""
+    """List the decoded parameters of each event's URL, or whatever ``parse_query`` yields."""
     events = read_table(spark, data_dir, "shop_events", "event_id", "url")
     if parse_query is query_parameters:
         # This parser yields nothing without a query, so those URLs need not reach Python.

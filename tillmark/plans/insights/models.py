@@ -135,7 +135,7 @@ def cluster_shoppers(spark: SparkSession, data_dir: str, clusters: int = 8) -> D
 
 
 def _standing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each line with a product and units once, with its standing purchase's buyer and time."""
+    """Return, once and with buyer and time, each line of a standing purchase that sold units."""
     lines = read_table(spark, data_dir, "purchase_lines").drop("unit_cents")
     purchases = read_table(spark, data_dir, "purchases").where(~is_cancelled())
     return skew_join(

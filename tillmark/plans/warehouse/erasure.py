@@ -32,9 +32,9 @@ _MENTIONS = {
 def erase_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish accounts, changes, events and purchases without the deleted accounts, and audit it.
 
-    An account is deleted if its last change says so. Its own rows go; its purchases and the accounts
-    that it invited stay, without what points to it. The sources are not touched. The cleaned tables
-    and the ``audit`` are published together, and only after they have been read back and verified.
+    An account is deleted if its last change says so. Its own rows go. Its purchases and the
+    accounts that it invited stay, without what points to it. The sources are not touched. The
+    cleaned tables and the ``audit`` are published together, once read back and verified.
     """
     changes = account_changes(read_table(spark, data_dir, "shopper_changes"))
     changes = changes.select("shopper_id", "last_change_id", "is_deleted")
@@ -54,7 +54,7 @@ def erase_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _mark(spark: SparkSession, folder: str, name: str, erased: DataFrame) -> DataFrame:
-    """Read a table and add the ``erased_id`` that a row names first, and the ``action`` it needs."""
+    """Read a table, with the first ``erased_id`` that a row names and the ``action`` it needs."""
     rows = table = read_table(spark, folder, name, "*", ROW_IN_FILE)
     findings = []
     for column, blanked in _MENTIONS[name]:
@@ -62,7 +62,8 @@ def _mark(spark: SparkSession, folder: str, name: str, erased: DataFrame) -> Dat
         names = erased.selectExpr(f"shopper_id AS {column}", f"shopper_id AS {found}")
         rows = skew_join(rows, names, [column], "left", like=table.select(column, "row_index"))
         action = F.lit("redacted" if blanked else "removed").alias("action")
-        findings.append(F.when(F.isnotnull(found), F.struct(action, F.col(found).alias("erased_id"))))
+        finding = F.struct(action, F.col(found).alias("erased_id"))
+        findings.append(F.when(F.isnotnull(found), finding))
     rows = rows.withColumn("finding", F.coalesce(*findings))
     return rows.select(*table.drop("row_index").columns, "finding.*")
 
@@ -88,7 +89,7 @@ def _audit(marked: dict[str, DataFrame]) -> DataFrame:
 
 
 def _verify(data_dir: str, written_dir: str, erased: DataFrame, audit: DataFrame) -> None:
-    """Raise unless no written row names an erased account, and all but the removed rows are there."""
+    """Raise if a written row names an erased account, or the row counts do not add up."""
     spark = erased.sparkSession
     if not _audit({name: _mark(spark, written_dir, name, erased) for name in _MENTIONS}).isEmpty():
         raise RuntimeError(f"an erased account is still named in {written_dir}")

@@ -42,7 +42,8 @@ class StagedLoads:
 
     def progress(self) -> Progress:
         if current := self.versions.current():
-            return Progress(**json.loads(folders.read_text(self.spark, f"{current.path}/{_PROGRESS}")))
+            noted = folders.read_text(self.spark, f"{current.path}/{_PROGRESS}")
+            return Progress(**json.loads(noted))
         return Progress()
 
     def paths(self) -> dict[str, str]:
@@ -99,12 +100,12 @@ class StagedLoads:
         """Return the first arrival, the quantiles that part the loads, and the last arrival."""
         loads = max(min_loads, math.ceil(count / _ROWS_PER_TASK / shuffle_partitions(self.spark)))
         micros = epoch_micros(self.arrival)
-        quantiles = F.percentile_approx(micros, [load / loads for load in range(loads)], 100 * loads)
+        quantiles = F.percentile_approx(micros, [n / loads for n in range(loads)], 100 * loads)
         first, starts, last = rows.agg(F.min(micros), quantiles, F.max(micros)).first()
         return [first, *starts[1:], last]
 
     def _without_staged(self, rows: DataFrame, latest: int) -> DataFrame:
-        """Compare only the rows that are old enough to have been staged, and only with their time."""
+        """Leave out the staged rows. Only those old enough to be among them are compared."""
         arrival = F.col(self.arrival)
         is_old = arrival <= _time(latest)
         oldest = rows.where(is_old).agg(epoch_micros(F.min(arrival))).first()[0]

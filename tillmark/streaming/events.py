@@ -65,8 +65,8 @@ def on_time_rows(events: DataFrame, condition: str = "true") -> DataFrame:
     """Pass each row that meets ``condition`` and arrived within the lateness bound.
 
     Adds the watermarked column ``event_time``, on the stream clock. Lateness is judged from the
-    row's own two times, not by the watermark, so results do not depend on where batches end. It also
-    keeps a device whose clock runs ahead from pushing the watermark past everybody else's events.
+    row's own two times, not by the watermark, so results do not depend on where batches end. It
+    also keeps a device whose clock runs ahead from pushing the watermark past all other events.
 
     Filter through ``condition`` and not afterwards: the optimizer would move such a filter in
     front of the watermark, where it would drop the row that ends the stream.
