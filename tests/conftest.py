@@ -13,6 +13,7 @@ def spark():
     # The suite runs thousands of jobs, so little of their history is kept on the heap.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.tillmark.statePartitions": "4",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.retainedJobs": "50",
         "spark.ui.retainedStages": "50",

@@ -88,11 +88,7 @@ def test_state_as_the_session_sets_it_and_a_store_without_atomic_moves(
     spark, small_shop, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(replay, "_ATOMIC_MOVES", ())
-    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    chosen = {
-        "spark.sql.streaming.stateStore.providerClass": on_heap,
-        replay.STATE_PARTITIONS_SETTING: "3",
-    }
+    chosen = replay.STATE_ON_DISK | {replay.STATE_PARTITIONS_SETTING: "3"}
 
     with session_settings(spark, chosen):
         before = spark.conf.getAll
@@ -100,7 +96,7 @@ def test_state_as_the_session_sets_it_and_a_store_without_atomic_moves(
         assert spark.conf.getAll == before
 
     assert_matches_sql(sessions, jobs.stream_sessions, small_shop)
-    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.delta"))) == 3
+    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))) == 3
 
 
 def test_a_batch_that_is_handed_over_again_is_not_applied_twice(
@@ -261,7 +257,7 @@ def test_an_open_stream_takes_added_rows_once_even_from_before_1970(spark, shop,
     data_dir = shop(shop_events=old, shopper_changes=[change(1, MIDNIGHT)], products=[])
     stay_open = {"close": False} if "close" in inspect.signature(job).parameters else {}
 
-    with session_settings(spark, {replay.STATE_PARTITIONS_SETTING: "2"}):
+    with session_settings(spark, replay.STATE_ON_DISK | {replay.STATE_PARTITIONS_SETTING: "1"}):
         job(spark, data_dir, str(tmp_path), **stay_open)
         write_table(data_dir, "shop_events", added)
         write_table(data_dir, "shopper_changes", [change(2, minute(-DAY))])

@@ -1,11 +1,11 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.session import is_single_machine
 from tillmark.sources import folders
 
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
     return context.getCheckpointDir()

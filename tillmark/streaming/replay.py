@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillmark.session import session_settings
+from tillmark.session import is_single_machine, session_settings
 from tillmark.sources import folders
 from tillmark.sources.loads import MIN_LOADS, StagedLoads
 
@@ -24,7 +24,9 @@ _REPLAY_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A hot key then sends sessions through the shuffle, not events.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # State is kept on disk, so it may outgrow the heap.
+}
+# The default on a cluster, where state may outgrow the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -131,7 +133,7 @@ class Replay:
     def _settings(self) -> dict[str, str]:
         """Return settings that suit a replay in this folder; the session's own choices stay."""
         conf = self.spark.conf
-        defaults = dict(_REPLAY_SETTINGS)
+        defaults = _REPLAY_SETTINGS | ({} if is_single_machine(self.spark) else STATE_ON_DISK)
         if folders.scheme(self.spark, self.folder) == "file":
             defaults |= _MOUNTED_CHECKPOINTS
         settings = {name: conf.get(name, value) for name, value in defaults.items()}
