@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import bind, nulls_last
 from tillmark.llm.expressions import uniform_draw
+from tillmark.llm.selection import select_by_id
 from tillmark.operators import windows
 from tillmark.operators.joins import skew_join
 from tillmark.sources.scratch import discard, materialize
@@ -62,14 +63,16 @@ def plan_mix(
     reduction tree holds about ``fan_in`` documents, however large its source is.
 
     Null is a source of its own. A null or blank text has size 0 and no copies. Rows with the same
-    id and source are one document, whose sizes add up. An empty table gives no rows.
+    id are one document, of the least of their sources, and their sizes add up. An empty table
+    gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).alias("size")
     # Inside a struct, a null source joins like any other.
     sized = docs.select("doc_id", F.struct("source").alias("key"), words)
-    sized = materialize(sized.groupBy("doc_id", "key").agg(F.sum("size").alias("size")))
+    sized = sized.groupBy("doc_id").agg(F.min("key").alias("key"), F.sum("size").alias("size"))
+    sized = materialize(sized)
     totals = F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     sources = materialize(sized.groupBy("key", "key.source").agg(*totals))
     all_words, node_count = sources.selectExpr("sum(source_size)", "max(leaves)").first()
@@ -98,10 +101,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each row of ``docs`` as often as the result of :func:`plan_mix` says, or drop it."""
-    key = F.struct("doc_id", "source").alias("key")
-    rows = docs.select(key, F.struct("*").alias("row"))
-    taken = rows.join(plan.where("copies > 0").select(key, "copies"), "key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return select_by_id(docs, plan, F.col("copies"))
 
 
 def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:

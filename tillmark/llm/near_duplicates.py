@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tillmark.functions.columns import ColumnOrName
 from tillmark.llm.batches import concatenated_ranges, slices_by_count, slices_by_size, text_function
+from tillmark.llm.selection import select_by_id
 from tillmark.operators.graphs import connected_components
 from tillmark.operators.joins import skew_join
 from tillmark.sources.scratch import discard, materialize
@@ -81,10 +82,11 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count())
-    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi").select(docs["*"])
-    if (repeated := kept.where("count > 1")).isEmpty():
-        return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())
+    single = select_by_id(docs, kept.where("count = 1"))
+    if not (repeated := kept.where("count > 1")).isEmpty():
+        single = single.unionByName(select_by_id(docs, repeated).distinct())
+    discard(kept)
+    return single
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
