@@ -16,6 +16,7 @@ from tillmark.llm.perplexity import judge_perplexity
 from tillmark.llm.personal_data import find_personal_data, fit_tagger
 from tillmark.llm.personal_examples import weak_examples
 from tillmark.llm.repetition import judge_repetition
+from tillmark.llm.selection import select_by_id
 from tillmark.llm.tables import read_corpus_table
 from tillmark.llm.tokens import TextEncoder, cut_into_pieces
 from tillmark.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -49,7 +50,7 @@ def rate_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(
     spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
 ) -> DataFrame:
-    """Find, among all vectors, the ``k`` nearest to each whose id is divisible by ``query_every``."""
+    """Find the ``k`` nearest of all vectors to each whose id is a multiple of ``query_every``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % query_every == 0)
     index = build_index(vectors)
@@ -103,7 +104,7 @@ def rate_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a model of all those labelled good, and say whether to keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
-    return judge_perplexity(docs, train_ngram_model(docs.join(good, "doc_id", "left_semi")))
+    return judge_perplexity(docs, train_ngram_model(select_by_id(docs, good)))
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:

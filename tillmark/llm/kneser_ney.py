@@ -4,7 +4,7 @@ Bytes need no tokenizer for any language and leave nothing out of vocabulary. An
 exactly one integer, oldest byte highest: its context is ``gram >> 8``, and a mask drops old bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import slices_by_size
+from tillmark.llm.hashing import GOLDEN_RATIO
 from tillmark.sources.scratch import discard, materialize
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _START, _END = b"\xfe", b"\xff"
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 400_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
@@ -46,7 +47,7 @@ class NgramModel:
 
 
 def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
-    """Count every n-gram in the ``text`` of all rows; with no texts, all bytes are equally likely."""
+    """Count every n-gram in the ``text`` of all rows; without any, all bytes are equally likely."""
     if not 3 <= order <= 7:
         raise ValueError("order must be from 3 to 7")
     texts = trusted.select(F.col("text").cast("binary")).dropna()
@@ -113,15 +114,23 @@ def interpolate(
         totals = np.bincount(context_of, times)
 
         ending = grams & (256**n - 1)
-        own = look_up(seen, (times - taken_off) / totals[context_of], ending, 0)
-        freed = look_up(contexts, np.bincount(context_of, taken_off) / totals, ending >> 8, 1)
-        probabilities = own + freed * probabilities
+        own = lookup(seen, (times - taken_off) / totals[context_of], 0)
+        freed = lookup(contexts, np.bincount(context_of, taken_off) / totals, 1)
+        probabilities = own(ending) + freed(ending >> 8) * probabilities
     return probabilities
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    """Return the value of each wanted key, or ``default`` if it is not among the unique keys."""
-    return np.append(values, default)[pd.Index(keys).get_indexer(wanted)]
+def lookup(
+    grams: np.ndarray, values: np.ndarray, default: float
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Return a function from these different grams to their values, and from others to a default."""
+
+    def spread(keys: np.ndarray) -> np.ndarray:
+        # Grams are too much alike for the index's own hash. This mixes them one to one.
+        return (keys.view(np.uint64) * GOLDEN_RATIO).byteswap()
+
+    index, values = pd.Index(spread(grams)), np.append(values.astype(float), default)
+    return lambda wanted: values[index.get_indexer(spread(wanted))]
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

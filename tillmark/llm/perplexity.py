@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillmark.llm.batches import as_lists, text_function
-from tillmark.llm.kneser_ney import NgramModel, count_ngrams, interpolate, ngrams
+from tillmark.llm.kneser_ney import NgramModel, count_ngrams, interpolate, lookup, ngrams
 from tillmark.operators.aggregates import exact_quantiles
 from tillmark.operators.joins import skew_join
 from tillmark.session import shuffle_partitions
@@ -128,12 +128,12 @@ def _answers(
 
 
 def _perplexities(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
-    answered = pd.Index(pc.list_flatten(answers["grams"]).to_numpy())
-    costs = pc.list_flatten(answers["costs"]).to_numpy()
+    answered, costs = (pc.list_flatten(answers[name]).to_numpy() for name in ("grams", "costs"))
+    cost_of = lookup(answered, costs, np.nan)
     parts = []
     for grams, lengths in ngrams(_texts(block), order):
         starts = np.cumsum(lengths) - lengths
-        totals = np.add.reduceat(costs[answered.get_indexer(grams)].astype(float), starts)
+        totals = np.add.reduceat(cost_of(grams), starts)
         parts.append((lengths - 1, np.exp(totals / lengths)))
     n_bytes, perplexities = map(np.concatenate, zip(*parts))
     scored = block.select(["doc_id", "lang"]).append_column("n_bytes", pa.array(n_bytes))
