@@ -65,8 +65,9 @@ def test_plans_come_close_to_the_least_possible(hot_length):
 def test_the_sequences_hold_exactly_the_tokens_of_the_documents(spark, name, by_word):
     path = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
     texts = [*ODD_TEXTS, "It's e\u0301 \u0301 ΟΔΟΣ x<|endoftext|>y 1.5", "a " * 63, "a " * 64]
+    texts += ["Stop... NOW!? a.b x's e\u0301. <|ENDOFTEXT|>"]
     texts += [prose(0, 5_000), *[prose(1, 9)] * 30, *(prose(n, n) for n in range(40))]
-    encoder = TextEncoder.from_file(path, end_id=0, drops_white_space=by_word)
+    encoder = TextEncoder.from_file(path, end_id=0, by_word=by_word)
 
     packed = pack_pieces(cut_into_pieces(documents(spark, texts), encoder, 64), 64)
 

@@ -119,7 +119,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder = TextEncoder.from_file(path, end_id=0, drops_white_space=True)
+    encoder = TextEncoder.from_file(path, end_id=0, by_word=True)
     pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillmark.llm.batches import as_lists, slices_by_count, text_function
+from tillmark.llm.batches import slices_by_count, text_function
 
 # Large, because each different word is encoded once per chunk.
 _CHUNK_BYTES = 48 << 20
-_WORDS_AT_ONCE = 200
+_WORDS_AT_ONCE = 500
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?#$%&*]*)$"
 
 
 @dataclass
@@ -25,22 +27,23 @@ class TextEncoder:
     Attributes:
         definition: The content of its JSON file.
         end_id: The id that closes every document.
-        drops_white_space: Promises that a text's ids are those of its words in turn. Each different
-            word is then encoded once, which is several times faster.
+        by_word: Promises that the tokenizer lower-cases, drops white space and hands each run of
+            letters to its model alone. Each different word is then encoded once, which is several
+            times faster.
     """
 
     definition: str = field(repr=False)
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, drops_white_space: bool = False) -> "TextEncoder":
+    def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "TextEncoder":
         """Read the definition here, so that executors need not see the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, drops_white_space)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each text, closed by ``end_id``."""
-        if self.drops_white_space:
+        if self.by_word:
             bodies = self._encode_by_word(texts)
         else:
             encode = self._tokenizer.encode
@@ -51,19 +54,32 @@ class TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition)
 
-    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         text_ends, words = split.offsets.to_numpy()[1:-1].copy(), split.values.dictionary_encode()
         del split
-        ids, id_counts = [], []
-        for run in slices_by_count(len(words.dictionary), _WORDS_AT_ONCE):
-            some = words.dictionary[run].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            id_counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        ids_by_word = as_lists(np.concatenate(id_counts), np.concatenate(ids))
+        plain = pc.extract_regex(words.dictionary, _PLAIN_WORD)
+        letters = pc.ascii_lower(pc.struct_field(plain, "letters")).fill_null("")
+        rest = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary)
+        parts = pa.concat_arrays([letters, rest]).dictionary_encode()
+        halves = self._encode_each(parts.dictionary).take(parts.indices)
+        paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        ids_by_word = pa.ListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
         by_text = np.split(words.indices.to_numpy(), text_ends)
-        return [ids_by_word.take(numbers).flatten().to_numpy() for numbers in by_text]
+        return (ids_by_word.take(numbers).flatten().to_numpy() for numbers in by_text)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        encode, tokenize = self._tokenizer.encode, self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            # Small ASCII letters need no normalizing or splitting and go straight to the model.
+            if word.isascii() and word.isalpha() and word.islower():
+                return [token.id for token in tokenize(word)]
+            return encode(word, add_special_tokens=False).ids
+
+        runs = slices_by_count(len(words), _WORDS_AT_ONCE)
+        encoded = (list(map(ids_of, words[run].to_numpy(zero_copy_only=False))) for run in runs)
+        return pa.concat_arrays([pa.array(ids, pa.list_(pa.uint32())) for ids in encoded])
 
 
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, max_length: int) -> DataFrame:
