@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import quotient
-from tillmark.functions.times import epoch_micros, micros_in
+from tillmark.functions.times import micros_in
 from tillmark.operators.joins import fits_broadcast, salt_count, skew_join
-from tillmark.streaming.events import duration, on_time_events
+from tillmark.streaming.events import on_time_events, to_stream_clock
 from tillmark.streaming.state import StateTable
 
 _ON_DEVICE = "event_type = '{}' AND device_id IS NOT NULL"
@@ -16,7 +16,7 @@ _ON_DEVICE = "event_type = '{}' AND device_id IS NOT NULL"
 
 def busy_device_buckets(past_events: DataFrame, within: timedelta, share_rows: int) -> DataFrame:
     """Return the ``lanes`` for each device and time bucket with over ``share_rows`` carts."""
-    bucket = quotient(epoch_micros("event_ts"), micros_in(within)).alias("bucket")
+    bucket = quotient(F.unix_micros(to_stream_clock("event_ts")), micros_in(within)).alias("bucket")
     return (
         past_events.where(_ON_DEVICE.format("cart"))
         .groupBy("device_id", bucket)
