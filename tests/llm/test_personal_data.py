@@ -42,7 +42,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_patterns_match_a_plain_scan():
     dice = random.Random(0)
-    pieces = [*"..@@+ -(_é\n٣", "a", "b.c", "0", "1.", "255", "256.", "007.", "4111", "1111 ", "+49"]
+    pieces = [*"..@@+ -(_é\n٣", "a", "b.c", "0", "1.", "255", "256.", "007.", "4111"]
+    pieces += ["1111 ", "+49"]
     found_kinds = set()
     for _ in range(20_000):
         text = "".join(dice.choices(pieces, k=dice.randrange(25)))

@@ -2,14 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.operators.skew import planned_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+_BYTES_WORTH_A_TASK = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the file or folder ``<data_dir>/<name>.parquet``.
+
+    One small file is typically one row group, which a scan cannot split. It is dealt to the cores,
+    because the work on its texts costs far more than that shuffle.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    size = planned_bytes(table)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    if tasks > 1 and size < _ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
+        return table.repartition(tasks)
+    return table
