@@ -4,9 +4,10 @@ Bytes need no tokenizer for any language and leave nothing out of vocabulary. An
 exactly one integer, oldest byte highest: its context is ``gram >> 8``, and a mask drops old bytes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import slices_by_size
 from tillmark.llm.hashing import GOLDEN_RATIO
 from tillmark.sources.scratch import discard, materialize
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _START, _END = b"\xfe", b"\xff"
 _BYTES_AT_ONCE = 400_000
+_RUNS_MERGED = 8
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
@@ -73,26 +74,29 @@ def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
     return NgramModel(counts, int(tallies.sum()), discounts, bigrams)
 
 
-def ngrams(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngrams(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, for a run of texts at a time, their n-grams end to end and how many each has.
 
     There is one for every byte, and one for the end of the text.
     """
-    lengths = np.array([len(text) + 1 for text in texts], np.int64)
-    for run in slices_by_size(lengths, _BYTES_AT_ONCE):
-        data = bytes(7) + b"".join(_START * (order - 1) + text + _END for text in texts[run])
+    for run in _runs(texts):
+        lengths = np.array([len(text) + 1 for text in run], np.int64)
+        data = bytes(7) + b"".join(_START * (order - 1) + text + _END for text in run)
         ending_here = np.ndarray(len(data) - 7, ">i8", data, strides=1) & (256**order - 1)
-        stretches = np.column_stack([np.full_like(lengths[run], order - 1), lengths[run]])
-        is_predicted = np.repeat(np.tile([False, True], len(stretches)), stretches.ravel())
-        yield ending_here[is_predicted], lengths[run]
+        stretches = np.column_stack([np.full_like(lengths, order - 1), lengths])
+        is_predicted = np.repeat(np.tile([False, True], len(run)), stretches.ravel())
+        yield ending_here[is_predicted], lengths
 
 
-def count_ngrams(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+def count_ngrams(texts: Iterable[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the different n-grams of the texts, ascending, and how often each occurs."""
-    parts = [np.unique_counts(grams) for grams, _ in ngrams(texts, order)]
-    grams, counts = map(np.concatenate, zip(*parts))
-    grams, same = np.unique(grams, return_inverse=True)
-    return grams, np.bincount(same, counts).astype(np.int64)
+    grams = counts = np.zeros(0, np.int64)
+    for parts in batched((np.unique_counts(run) for run, _ in ngrams(texts, order)), _RUNS_MERGED):
+        grams, counts = map(np.concatenate, zip((grams, counts), *parts))
+        merged = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(np.diff(grams[merged], prepend=-1))
+        grams, counts = grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
+    return grams, counts
 
 
 def interpolate(
@@ -123,7 +127,7 @@ def interpolate(
 def lookup(
     grams: np.ndarray, values: np.ndarray, default: float
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """Return a function from these different grams to their values, and from others to a default."""
+    """Return a function from these different grams to their values; others get ``default``."""
 
     def spread(keys: np.ndarray) -> np.ndarray:
         # Grams are too much alike for the index's own hash. This mixes them one to one.
@@ -133,9 +137,22 @@ def lookup(
     return lambda wanted: values[index.get_indexer(spread(wanted))]
 
 
+def _runs(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    run, size = [], 0
+    for text in texts:
+        if size >= _BYTES_AT_ONCE:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text) + 1
+    if run:
+        yield run
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([*count_ngrams(batch["text"].to_pylist(), order)], ["gram", "count"])
+        texts = (text.as_py() for text in batch["text"])
+        yield pa.record_batch([*count_ngrams(texts, order)], ["gram", "count"])
 
 
 def _discounts(tallies: np.ndarray) -> Sequence[float]:

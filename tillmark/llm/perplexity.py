@@ -6,6 +6,7 @@ holds all counts whose context ends in certain pairs of bytes. These are all tha
 three up need for such an n-gram, so one join answers a request completely.
 """
 
+from collections.abc import Iterator
 from math import ceil
 from typing import TypeVar
 
@@ -96,8 +97,9 @@ def _compress(texts: pa.Array) -> list[bytes]:
     return list(map(ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()))
 
 
-def _texts(block: pa.Table) -> list[bytes]:
-    return list(map(ZstdDecompressor().decompress, block["packed"].to_pylist()))
+def _texts(block: pa.Table) -> Iterator[bytes]:
+    decompress = ZstdDecompressor().decompress
+    return (decompress(packed.as_py()) for packed in block["packed"])
 
 
 def _requests(block: pa.Table, order: int, shard_count: int, copies: int) -> pa.Table:
