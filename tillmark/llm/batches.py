@@ -1,24 +1,31 @@
 """Working on Arrow batches inside a task, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillmark.functions.columns import ColumnOrName
+from tillmark.session import session_settings
 
 # Small enough for the arrays derived from it to stay in the processor's cache.
-CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 18
 _ALLOCATOR_BYTES = 30 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make the jobs inside the block send Python a few megabytes of texts at a time."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into runs whose sizes, the first of each run aside, total under ``limit``."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
@@ -42,25 +49,25 @@ def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Yield runs of whole texts of about ``chunk_bytes``, with nulls as empty texts."""
+def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Yield short runs of whole texts, with nulls as empty texts."""
     # Freeing one large block teaches the C allocator to keep that much between chunks. It would
     # otherwise return each chunk's arrays to the system, which takes as long as computing them.
     np.empty(_ALLOCATOR_BYTES, np.uint8)
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    for run in slices_by_size(sizes, chunk_bytes):
+    for run in slices_by_size(sizes, _CHUNK_BYTES):
         yield texts[run].fill_null("")
 
 
 def text_function(
-    function: Callable[[pa.Array], Any], result_type: str, chunk_bytes: int = CHUNK_BYTES
+    function: Callable[[pa.Array], Any], result_type: str
 ) -> Callable[[ColumnOrName], Column]:
     """Make a column function of one that maps :func:`text_chunks` to one result per text."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def over_chunks(texts: pa.Array) -> pa.Array:
-        results = map(function, text_chunks(texts, chunk_bytes))
+        results = map(function, text_chunks(texts))
         return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     return over_chunks

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.llm.batches import small_batches
 from tillmark.llm.packing_plan import Pattern, plan_patterns
 from tillmark.operators import windows
 from tillmark.sources.scratch import materialize
@@ -26,7 +27,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS row"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:

@@ -1,23 +1,44 @@
 """Turning documents into pieces of token ids."""
 
-from collections.abc import Iterator
+import struct
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillmark.llm.batches import slices_by_count, text_function
 
-# Large, because each different word is encoded once per chunk.
-_CHUNK_BYTES = 48 << 20
-_WORDS_AT_ONCE = 500
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?#$%&*]*)$"
+_ID_BYTES = 4
+_REMEMBERED_WORDS = 500_000
+_CLOSING_MARKS = b".,;:!?#$%&*"
+
+
+class _WordIds(dict[bytes, bytes]):
+    """The packed ids of each word, encoded when it is first met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+
+    def encode(self, text: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_CLOSING_MARKS).lower()
+        if stem != word and stem[-1:].isalpha() and b"<" not in word:
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():
+            # Small ASCII letters need no normalizing or splitting and go straight to the model.
+            ids = _packed([token.id for token in self.tokenize(word.decode())])
+        else:
+            ids = self.encode(word)
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
 
 
 @dataclass
@@ -27,9 +48,9 @@ class TextEncoder:
     Attributes:
         definition: The content of its JSON file.
         end_id: The id that closes every document.
-        by_word: Promises that the tokenizer lower-cases, drops white space and hands each run of
-            letters to its model alone. Each different word is then encoded once, which is several
-            times faster.
+        by_word: Promises that the tokenizer lower-cases, drops white space, hands each run of
+            letters to its model alone and has no special token without a ``<``. A task then encodes
+            each different word once, which is several times faster.
     """
 
     definition: str = field(repr=False)
@@ -41,45 +62,15 @@ class TextEncoder:
         """Read the definition here, so that executors need not see the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Return the ids of each text, closed by ``end_id``."""
-        if self.by_word:
-            bodies = self._encode_by_word(texts)
-        else:
-            encode = self._tokenizer.encode
-            bodies = (encode(text.as_py(), add_special_tokens=False).ids for text in texts)
-        return [np.append(body, self.end_id).astype("<u4") for body in bodies]
+    def encode(self, text: bytes) -> bytes:
+        """Return the packed ids of a UTF-8 text, closed by ``end_id``."""
+        words = self._words
+        parts = map(words.__getitem__, text.split()) if self.by_word else [words.encode(text)]
+        return b"".join(parts) + _packed([self.end_id])
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        text_ends, words = split.offsets.to_numpy()[1:-1].copy(), split.values.dictionary_encode()
-        del split
-        plain = pc.extract_regex(words.dictionary, _PLAIN_WORD)
-        letters = pc.ascii_lower(pc.struct_field(plain, "letters")).fill_null("")
-        rest = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary)
-        parts = pa.concat_arrays([letters, rest]).dictionary_encode()
-        halves = self._encode_each(parts.dictionary).take(parts.indices)
-        paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
-        ids_by_word = pa.ListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
-        by_text = np.split(words.indices.to_numpy(), text_ends)
-        return (ids_by_word.take(numbers).flatten().to_numpy() for numbers in by_text)
-
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        encode, tokenize = self._tokenizer.encode, self._tokenizer.model.tokenize
-
-        def ids_of(word: str) -> list[int]:
-            # Small ASCII letters need no normalizing or splitting and go straight to the model.
-            if word.isascii() and word.isalpha() and word.islower():
-                return [token.id for token in tokenize(word)]
-            return encode(word, add_special_tokens=False).ids
-
-        runs = slices_by_count(len(words), _WORDS_AT_ONCE)
-        encoded = (list(map(ids_of, words[run].to_numpy(zero_copy_only=False))) for run in runs)
-        return pa.concat_arrays([pa.array(ids, pa.list_(pa.uint32())) for ids in encoded])
+    def _words(self) -> _WordIds:
+        return _WordIds(Tokenizer.from_str(self.definition))
 
 
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, max_length: int) -> DataFrame:
@@ -90,13 +81,21 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, max_length: int) -> D
     Repeated rows give repeated pieces, and an empty table gives none.
     """
 
-    def pieces(texts: pa.Array) -> list[list[memoryview]]:
+    def pieces(texts: pa.Array) -> list[list[bytes]]:
         return [
-            [ids[run].data.cast("B") for run in slices_by_count(len(ids), max_length)]
-            for ids in encoder.encode(texts)
+            [ids[run] for run in slices_by_count(len(ids), max_length * _ID_BYTES)]
+            for ids in map(encoder.encode, texts.cast(pa.binary()).to_pylist())
         ]
 
-    cut = text_function(pieces, "array<binary>", _CHUNK_BYTES)
+    cut = text_function(pieces, "array<binary>")
     return docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids")).selectExpr(
-        "doc_id", "piece", f"piece * {max_length}L AS start", "length(ids) div 4 AS length", "ids"
+        "doc_id",
+        "piece",
+        f"piece * {max_length}L AS start",
+        f"length(ids) div {_ID_BYTES} AS length",
+        "ids",
     )
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
