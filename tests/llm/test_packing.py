@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tillmark.llm import tokens
 from tillmark.llm.packing import assemble_sequences, pack_pieces
 from tillmark.llm.packing_plan import plan_patterns
 from tillmark.llm.tokens import TextEncoder, cut_into_pieces
@@ -83,6 +84,23 @@ def test_the_sequences_hold_exactly_the_tokens_of_the_documents(spark, name, by_
     assert max(map(len, sequences.values())) == 64
 
 
+@pytest.mark.parametrize("remembered_words", [0, 50, 10**6])
+def test_encoding_by_word_equals_the_tokenizer_however_much_is_remembered(
+    monkeypatch, remembered_words
+):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", remembered_words)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    parts = [*"abSTtséÉßÿ×÷µª.,'!#<>|İΣ1😀 \n\t\x0b\x1c\x85\xa0\u0301\u0338"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "'re", "</w>"]
+    dice = random.Random(0)
+    encoder, tokenizer = TextEncoder.from_file(path, 0, by_word=True), Tokenizer.from_file(path)
+
+    for _ in range(4_000):
+        text = "".join(dice.choices(parts, k=dice.randrange(12)))
+        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0], text
+
+
 def test_repeated_rows_each_get_a_place_and_other_columns_are_carried(spark):
     pieces = table(spark, [(1, 0, 4, "mine", 9)] * 4, f"{PIECES}, rank string, offset int")
     packed = sorted(pack_pieces(pieces, 8).select("sequence_id", "offset", "rank").collect())
