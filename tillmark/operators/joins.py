@@ -86,8 +86,10 @@ def skew_join(
         left = left.withColumn("_salt", F.coalesce(salt, F.lit(0)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on = [*keys, "_salt"]
+        # Without a fixed count, adaptive execution merges salts by their bytes, not by their work.
+        left = left.repartition(shuffle_partitions(left.sparkSession), *on)
     if deduplicate:
-        left = left.repartition(*on).distinct()
+        left = (left if hot else left.repartition(*on)).distinct()
     if not (hot and keeps_right):
         return left.join(right, on, how).drop("_salt")
 
